@@ -73,7 +73,11 @@ def without(tokens: Column, words: list[str]) -> Column:
 
 
 def bigrams(tokens: Column) -> Column:
-    """Adjacent token pairs joined by one space; none when there are fewer than two tokens."""
+    """Adjacent token pairs joined by one space; none when there are fewer than two tokens.
+
+    ``tokens`` should be a column reference: an inline expression would be
+    evaluated again for every pair.
+    """
     n = F.size(tokens)
     return F.when(
         n >= 2,

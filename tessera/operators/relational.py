@@ -65,3 +65,40 @@ def subtract_all(left: DataFrame, right: DataFrame) -> DataFrame:
         e = left[c].eqNullSafe(right[c])
         cond = e if cond is None else cond & e
     return left.join(right, cond, "left_anti")
+
+
+def union_tagged(frames: dict[str, DataFrame], tag_col: str = "source") -> DataFrame:
+    """Stack tables by column name, each row tagged with the name of the table it came from."""
+    out = None
+    for tag, df in frames.items():
+        t = df.withColumn(tag_col, F.lit(tag))
+        out = t if out is None else out.unionByName(t, allowMissingColumns=True)
+    return out
+
+
+def repeated_keys(df: DataFrame, key_cols: Sequence[str], min_count: int = 2) -> DataFrame:
+    """Keys seen at least ``min_count`` times, with their count (a GROUP BY ... HAVING)."""
+    return df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("count")).where(F.col("count") >= min_count)
+
+
+def cast_columns(df: DataFrame, types: dict[str, str], strip_names: bool = False) -> DataFrame:
+    """Cast many columns in one projection with ``try_cast`` (bad input becomes NULL).
+
+    With ``strip_names`` spaces are removed from every column name.
+    """
+    cols = []
+    for c in df.columns:
+        e = F.col(f"`{c}`")
+        if c in types:
+            e = e.try_cast(types[c])
+        cols.append(e.alias(c.replace(" ", "") if strip_names else c))
+    return df.select(*cols)
+
+
+def exclude_values(df: DataFrame, col: str, values: Sequence, keep_null: bool = True) -> DataFrame:
+    """Rows whose ``col`` is not one of ``values``; NULLs are kept unless ``keep_null`` is False.
+
+    A bare NOT IN drops NULL rows because the comparison is unknown.
+    """
+    cond = ~F.col(col).isin(*values)
+    return df.where((cond | F.col(col).isNull()) if keep_null else cond)

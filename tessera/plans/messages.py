@@ -187,7 +187,8 @@ LEXICON_MAP_MAX = 100_000
 def _scores_from_map(msgs: DataFrame, lexicon: DataFrame) -> DataFrame:
     rows = lexicon.collect()
     lex = F.create_map(*[x for r in rows for x in (F.lit(r.word), F.struct(F.lit(r.polarity).alias("p"), F.lit(r.subjectivity).alias("s")))])
-    tok = tx.letter_tokens("text")
+    msgs = msgs.select("id", tx.letter_tokens("text").alias("tok"))
+    tok = F.col("tok")
     pairs = F.transform(tok, lambda t, i: F.struct(F.element_at(lex, t).alias("hit"), F.get(tok, i - 1).alias("prev")))
     hits = F.filter(pairs, lambda x: x["hit"].isNotNull())
     pol = F.transform(

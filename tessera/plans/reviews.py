@@ -233,8 +233,10 @@ GROUP BY bigram HAVING count(*) >= 5
 def review_bigram_counts(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
     """Word pairs occurring at least ``min_count`` times across all review texts."""
     r = unique_reviews(spark, data_dir, "review_text").where(F.col("review_text").isNotNull())
+    # Tokens are materialised once per review: the pair expression reads them by index.
     per_review = (
-        r.select("review_id", F.explode(tx.bigrams(tx.word_tokens("review_text"))).alias("bigram"))
+        r.select("review_id", tx.word_tokens("review_text").alias("tokens"))
+        .select("review_id", F.explode(tx.bigrams(F.col("tokens"))).alias("bigram"))
         .groupBy("review_id", "bigram")
         .agg(F.count(F.lit(1)).alias("c"))
     )
