@@ -6,6 +6,8 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import lookup_join
+
 
 def baskets(lines: DataFrame, order_col: str = "order_id", item_col: str = "product_id") -> DataFrame:
     """One row per order: its distinct non-NULL items ascending, and their number.
@@ -46,24 +48,74 @@ def itemsets(model: FPGrowthModel, basket_count: int) -> DataFrame:
     )
 
 
-def rules(model: FPGrowthModel) -> DataFrame:
-    """Association rules X -> {c} with support, confidence and lift."""
-    return model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"),
-        F.col("support").cast("double").alias("support"),
-        F.col("confidence").cast("double").alias("confidence"),
-        F.col("lift").cast("double").alias("lift"),
+def bracketed(c: str) -> F.Column:
+    """An int array as text: '[' + ascending values joined by ', ' + ']' ('[]' when empty)."""
+    return F.concat(F.lit("["), F.array_join(F.array_sort(F.col(c)), ", "), F.lit("]"))
+
+
+def rules_from_itemsets(frequent: DataFrame, basket_count: int, min_confidence: float) -> DataFrame:
+    """Association rules X -> {c} derived from a frequent-itemset table by joins.
+
+    For each frequent S with at least two items and each c in S, X = S - {c}
+    (frequent too, since every subset of a frequent set is); confidence =
+    freq(S) / freq(X), lift = confidence / support({c}). Everything stays
+    distributed: nothing is collected to the driver.
+    Input columns: items (ascending), freq. Output: antecedent, consequent,
+    support, confidence, lift.
+    """
+    n = F.lit(float(basket_count))
+    sets = frequent.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
+    heads = sets.where(F.size("items") >= 2).select("items", "freq", F.explode("items").alias("consequent"))
+    heads = heads.select(
+        F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", F.col("freq").alias("freq_s")
+    )
+    bodies = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("freq_x"))
+    singles = sets.where(F.size("items") == 1).select(
+        F.col("items")[0].alias("consequent"), F.col("freq").alias("freq_c")
     )
+    r = heads.join(bodies, "antecedent").join(singles, "consequent")
+    conf = F.col("freq_s") / F.col("freq_x")
+    return r.where(conf >= F.lit(min_confidence)).select(
+        "antecedent",
+        "consequent",
+        (F.col("freq_s") / n).alias("support"),
+        conf.alias("confidence"),
+        (conf / (F.col("freq_c") / n)).alias("lift"),
+    )
+
 
+def suggest(basket_df: DataFrame, rule_df: DataFrame, item_freq: DataFrame, key_col: str = "order_id") -> DataFrame:
+    """Per basket, the consequents of rules whose antecedent it holds, less its own items, ascending.
 
-def suggestions(model: FPGrowthModel, basket_df: DataFrame, key_col: str = "order_id") -> DataFrame:
-    """Consequents of every rule whose antecedent the basket holds, less what it already holds."""
-    return model.transform(basket_df).select(
-        key_col, "items", F.array_sort(F.array_distinct("suggestions")).alias("suggestions")
+    Each rule is keyed by the rarest item of its antecedent (``item_freq``:
+    item, freq) and joined only to the baskets holding that item, then
+    checked for the rest; a hot item therefore meets only the rules where it
+    is the rarest item. The rule table is broadcast when its checked size
+    allows, and never collected to the driver. Baskets with no suggestion get [].
+    """
+    items = basket_df.select(key_col, "items")
+    # One row per distinct antecedent with all its consequents, keyed by its rarest item.
+    bodies = rule_df.groupBy("antecedent").agg(F.collect_set("consequent").alias("consequents"))
+    keyed = (
+        bodies.select("antecedent", "consequents", F.explode("antecedent").alias("item"))
+        .join(item_freq.select("item", "freq"), "item")
+        .groupBy("antecedent")
+        .agg(F.min(F.struct("freq", "item"))["item"].alias("item"), F.first("consequents").alias("consequents"))
+    )
+    held = lookup_join(items.select(key_col, "items", F.explode("items").alias("item")), keyed, "item", "inner").where(
+        F.size(F.array_except("antecedent", "items")) == 0
+    )
+    hits = (
+        held.select(key_col, "items", F.explode("consequents").alias("c"))
+        .where(~F.array_contains("items", F.col("c")))
+        .groupBy(key_col)
+        .agg(F.array_sort(F.collect_set("c")).alias("suggestions"))
+    )
+    return items.join(hits, key_col, "left").select(
+        key_col, "items", F.coalesce("suggestions", F.array().cast("array<int>")).alias("suggestions")
     )
 
 
-def bracketed(c: str) -> F.Column:
-    """An int array as text: '[' + ascending values joined by ', ' + ']' ('[]' when empty)."""
-    return F.concat(F.lit("["), F.array_join(F.array_sort(F.col(c)), ", "), F.lit("]"))
+def item_frequencies(frequent: DataFrame) -> DataFrame:
+    """(item, freq) of the frequent single items."""
+    return frequent.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")

@@ -40,20 +40,30 @@ def build_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model(spark: SparkSession, data_dir: str):
-    """Baskets written once to the shared checkpoint folder, their count, and the fitted model.
+    """Baskets and frequent itemsets, each written once to the shared checkpoint folder.
 
-    FP-growth scans the baskets several times; the checkpoint keeps every pass
-    from re-reading and re-grouping the order lines, and survives lost executors.
+    FP-growth scans the baskets several times and its itemset table is
+    recomputed on every use unless saved; the checkpoints keep each pass from
+    re-reading the order lines and survive lost executors. Returns the
+    baskets, their count and the itemsets (items, size, freq, support).
     """
     work_root(spark)
-    b = build_baskets(spark, data_dir).select("order_id", "items").checkpoint()
-    return b, b.count(), bk.fit_fpgrowth(b, MIN_SUPPORT, MIN_CONFIDENCE)
+    # Spread the baskets over every core: matching them against the rules is CPU work.
+    parts = max(spark.sparkContext.defaultParallelism, 1)
+    b = build_baskets(spark, data_dir).select("order_id", "items").repartition(parts, "order_id").checkpoint()
+    n = b.count()
+    model = bk.fit_fpgrowth(b, MIN_SUPPORT, MIN_CONFIDENCE)
+    return b, n, bk.itemsets(model, n).checkpoint()
+
+
+def _rules(frequent: DataFrame, n: int) -> DataFrame:
+    return bk.rules_from_itemsets(frequent, n, MIN_CONFIDENCE)
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All product sets bought together in at least 0.3% of baskets (FP-growth)."""
-    b, n, model = _model(spark, data_dir)
-    return bk.itemsets(model, n)
+    b, n, frequent = _model(spark, data_dir)
+    return frequent
 
 
 def basket_association_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,10 +74,10 @@ def basket_association_rules(spark: SparkSession, data_dir: str, out_dir: str |
     the shared work area by default). Returns the rules as written.
     """
     out = out_dir or run_folder(spark, "basket_rules")
-    b, n, model = _model(spark, data_dir)
-    bk.itemsets(model, n).write.mode("overwrite").parquet(f"{out}/itemsets")
-    bk.rules(model).write.mode("overwrite").parquet(f"{out}/rules")
-    sugg = bk.suggestions(model, b)
+    b, n, frequent = _model(spark, data_dir)
+    frequent.write.mode("overwrite").parquet(f"{out}/itemsets")
+    _rules(frequent, n).write.mode("overwrite").parquet(f"{out}/rules")
+    sugg = bk.suggest(b, spark.read.parquet(f"{out}/rules"), bk.item_frequencies(frequent))
     sugg.select("order_id", bk.bracketed("items").alias("items"), bk.bracketed("suggestions").alias("suggestions")) \
         .write.mode("overwrite").option("header", True).csv(f"{out}/baskets_csv")
     return spark.read.parquet(f"{out}/rules")
@@ -75,8 +85,8 @@ def basket_association_rules(spark: SparkSession, data_dir: str, out_dir: str |
 
 def basket_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each basket, the products the rules suggest that it does not already hold."""
-    b, n, model = _model(spark, data_dir)
-    return bk.suggestions(model, b).select("order_id", "suggestions")
+    b, n, frequent = _model(spark, data_dir)
+    return bk.suggest(b, _rules(frequent, n), bk.item_frequencies(frequent)).select("order_id", "suggestions")
 
 
 def basket_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,8 +95,8 @@ def basket_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     The folder must not exist yet: the write fails rather than overwrite.
     """
     out = out_dir or f"{run_folder(spark, 'basket_csv')}/baskets"
-    b, n, model = _model(spark, data_dir)
-    rows = bk.suggestions(model, b).select(
+    b, n, frequent = _model(spark, data_dir)
+    rows = bk.suggest(b, _rules(frequent, n), bk.item_frequencies(frequent)).select(
         "order_id", bk.bracketed("items").alias("items"), bk.bracketed("suggestions").alias("suggestions")
     )
     rows.write.mode("errorifexists").option("header", True).csv(out)
