@@ -213,7 +213,10 @@ def correlation_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for i, a in enumerate(cols):
         aggs.append(F.stddev_pop(F.col(a).cast("double")).alias(f"s{i}"))
         for j in range(i + 1, len(cols)):
-            aggs.append(F.corr(F.col(a).cast("double"), F.col(cols[j]).cast("double")).alias(f"c{i}_{j}"))
+            x, y = F.col(a).cast("double"), F.col(cols[j]).cast("double")
+            # corr() divides by zero on a constant column under ANSI mode; covariance over the
+            # product of deviations with try_divide gives NULL instead.
+            aggs.append(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias(f"c{i}_{j}"))
     wide = complete.agg(*aggs)
     rows = []
     for i, a in enumerate(cols):

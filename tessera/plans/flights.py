@@ -28,9 +28,14 @@ def delay_minutes(c: str = "dep_delay") -> F.Column:
 
 
 def unique_flights(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    """The flight records, one per flight_id, with only ``cols`` (plus the id) kept."""
+    """The flight records, one per flight_id, with only ``cols`` (plus the id) kept.
+
+    Records sharing a flight_id are whole copies, so DISTINCT over the kept
+    columns is exact; it plans as a hash aggregate on those columns (partial
+    per task, no sort), cheaper than keeping a first value per id.
+    """
     keep = ["flight_id"] + [c for c in cols if c != "flight_id"]
-    return load(spark, data_dir, "flights").select(*keep).dropDuplicates(["flight_id"])
+    return load(spark, data_dir, "flights").select(*keep).distinct()
 
 
 def timed_flights(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -442,7 +447,7 @@ def flight_selection(
         & ~F.col("carrier").isin(*excluded_carriers)
         & (F.col("tailnum").isNull() | ~F.col("tailnum").startswith(excluded_prefix))
     )
-    return f.where(keep).dropDuplicates(["flight_id"])
+    return f.where(keep).distinct()
 
 
 FLIGHT_SAMPLE_CHECK = """
@@ -454,7 +459,7 @@ WHERE CAST(('0x' || substr(md5('42:' || CAST(flight_id AS VARCHAR)), 1, 8)) AS B
 def flight_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible sample of flights chosen by a hash of the key, independent of partitioning."""
     f = load(spark, data_dir, "flights").select("flight_id", "carrier", "origin", "dest", "dep_delay", "distance")
-    return f.where(key_uniform(seed, "flight_id") < fraction).dropDuplicates(["flight_id"])
+    return f.where(key_uniform(seed, "flight_id") < fraction).distinct()
 
 
 FLIGHT_SPLIT_PROFILE_CHECK = """
@@ -512,7 +517,7 @@ def clean_flights(checked: DataFrame) -> DataFrame:
     d = strip("dep_delay")
     return (
         checked.where(F.col("reason").isNull())
-        .dropDuplicates(["flight_id"])
+        .distinct()
         .select(
             "flight_id",
             "flight_date",
@@ -552,3 +557,34 @@ def flight_feed_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/clean").select(*FEED_COLUMNS)
 
+
+
+# --------------------------------------------------------------------------- delay by departure hour
+
+DELAY_BY_HOUR_CHECK = f"""
+WITH f AS (SELECT DISTINCT flight_id, carrier, depart, {_DUCK_DELAY} AS delay FROM flights)
+SELECT carrier, CAST(floor(depart) AS INTEGER) AS hour, count(*) AS flights, count(delay) AS timed,
+       avg(delay) AS mean_delay,
+       count(*) FILTER (WHERE delay >= 15) / count(delay) AS late_fraction
+FROM f GROUP BY 1, 2 HAVING count(delay) > 0
+"""
+
+
+def delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier and scheduled departure hour: flights, timed departures, mean delay and late share.
+
+    The hour is the whole part of the local departure time (9.5 is 9:30, hour
+    9). Only (carrier, hour) cells with at least one timed departure appear;
+    late_fraction = departures 15+ minutes late / timed departures.
+    """
+    f = timed_flights(spark, data_dir, "carrier", "depart")
+    return (
+        f.groupBy("carrier", F.floor("depart").cast("int").alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.count("delay").alias("timed"),
+            F.avg("delay").alias("mean_delay"),
+            F.try_divide(F.count_if(F.col("delay") >= LATE_MINUTES), F.count("delay")).alias("late_fraction"),
+        )
+        .where(F.col("timed") > 0)
+    )

@@ -21,7 +21,8 @@ MIN_CONFIDENCE = 0.003
 
 def unique_lines(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     keep = ["order_id", "add_to_cart_order"] + [c for c in cols if c not in ("order_id", "add_to_cart_order")]
-    return load(spark, data_dir, "order_lines").select(*keep).dropDuplicates(["order_id", "add_to_cart_order"])
+    # Lines sharing (order_id, add_to_cart_order) are whole copies: DISTINCT is exact and hash-based.
+    return load(spark, data_dir, "order_lines").select(*keep).distinct()
 
 
 # --------------------------------------------------------------------------- baskets
@@ -237,3 +238,21 @@ def reorder_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_id", "product_name", "price", "lines", "reorders",
         (F.col("reorders") / F.col("lines")).alias("fraction"),
     )
+
+
+REORDER_RATE_BY_CART_POSITION_CHECK = """
+WITH l AS (SELECT DISTINCT order_id, add_to_cart_order, reordered FROM order_lines)
+SELECT add_to_cart_order AS position, count(*) AS lines, count(*) FILTER (WHERE reordered = 1) AS reorders,
+       count(*) FILTER (WHERE reordered = 1) / count(*) AS fraction
+FROM l GROUP BY 1
+"""
+
+
+def reorder_rate_by_cart_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of reorders at each add-to-cart position: are habitual items put in the cart first?"""
+    return (
+        unique_lines(spark, data_dir, "reordered")
+        .groupBy(F.col("add_to_cart_order").alias("position"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reordered") == 1).alias("reorders"))
+        .withColumn("fraction", F.col("reorders") / F.col("lines"))
+    )

@@ -21,7 +21,8 @@ from tessera.sources.tables import load
 
 def unique_reviews(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     keep = ["review_id"] + [c for c in cols if c != "review_id"]
-    return load(spark, data_dir, "reviews").select(*keep).dropDuplicates(["review_id"])
+    # Rows sharing a review_id are whole copies: DISTINCT over the kept columns is exact and hash-based.
+    return load(spark, data_dir, "reviews").select(*keep).distinct()
 
 
 def _duck_tokens(col: str) -> str:
@@ -505,3 +506,31 @@ def review_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly (UTC) review volume, mean stars and recommend share per department, by SQL over a view."""
     load(spark, data_dir, "reviews").createOrReplaceTempView("reviews_view")
     return spark.sql(REVIEW_SQL_REPORT_SQL.format(tz=session_time_zone(spark)))
+
+
+REVIEW_LENGTH_BY_STARS_CHECK = f"""
+WITH r AS (SELECT DISTINCT review_id, overall, len({_duck_tokens('review_text')}) AS words FROM reviews
+           WHERE review_text IS NOT NULL)
+SELECT overall AS stars, count(*) AS reviews, avg(words) AS mean_words,
+       quantile_cont(words, 0.25) AS q1_words, quantile_cont(words, 0.5) AS median_words,
+       quantile_cont(words, 0.75) AS q3_words
+FROM r GROUP BY overall
+"""
+
+
+def review_length_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review length in words per star rating: count, mean and exact quartiles.
+
+    Quartiles come from the (stars, length) count table, so a rating holding
+    most reviews is never sorted row by row in one task.
+    """
+    from tessera.operators.stats import exact_quantiles
+
+    r = unique_reviews(spark, data_dir, "overall", "review_text").where(F.col("review_text").isNotNull())
+    r = r.select(F.col("overall").alias("stars"), F.size(tx.word_tokens("review_text")).alias("words"))
+    q = exact_quantiles(r, ["stars"], "words", (0.25, 0.5, 0.75))
+    means = r.groupBy("stars").agg(F.count(F.lit(1)).alias("reviews"), F.avg("words").alias("mean_words"))
+    return means.join(q, "stars").select(
+        "stars", "reviews", "mean_words",
+        F.col("q_0_25").alias("q1_words"), F.col("q_0_5").alias("median_words"), F.col("q_0_75").alias("q3_words"),
+    )
