@@ -102,3 +102,37 @@ def exclude_values(df: DataFrame, col: str, values: Sequence, keep_null: bool =
     """
     cond = ~F.col(col).isin(*values)
     return df.where((cond | F.col(col).isNull()) if keep_null else cond)
+
+
+def index_rows(df: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """Number rows consecutively from ``start`` in partition order, in parallel.
+
+    Each partition numbers its rows locally (``monotonically_increasing_id``);
+    one count per partition, collected to the driver (a row per partition),
+    gives each partition's offset. ``df`` should be materialised (written to
+    the checkpoint folder) so that its partitions do not change between passes.
+    """
+    local = df.select("*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
+    counts = sorted((r["_p"], r["count"]) for r in local.groupBy("_p").count().collect())
+    offsets, run = {}, start
+    for p, c in counts:
+        offsets[p] = run
+        run += c
+    if not offsets:
+        return df.withColumn(name, F.lit(None).cast("bigint"))
+    off = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
+    pos = F.element_at(off, F.col("_p")) + (F.col("_m") - F.shiftleft(F.col("_p").cast("bigint"), 33))
+    return local.withColumn(name, pos.cast("bigint")).drop("_p", "_m")
+
+
+def ordered_positions(df: DataFrame, order: Sequence[Column], name: str = "rank", start: int = 1) -> DataFrame:
+    """Global positions (from ``start``) under a total ``order``, without a single-partition window.
+
+    The sort range-partitions the rows, so partition order follows the sort
+    order; the sorted rows are saved to the checkpoint folder and then
+    numbered per partition with offsets.
+    """
+    from tessera.session import work_root
+
+    work_root(df.sparkSession)
+    return index_rows(df.orderBy(*order).checkpoint(), name, start)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import work_root
+
 
 def _q_name(p: float) -> str:
     return "q_" + f"{p:g}".replace(".", "_")
@@ -86,8 +88,13 @@ def closest_rank_values(
 
 
 def box_summary(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
-    """Tukey box-plot figures per group: quartiles, 1.5 IQR fences, whiskers, outliers."""
-    vc = value_counts(df, group_cols, value_col)
+    """Tukey box-plot figures per group: quartiles, 1.5 IQR fences, whiskers, outliers.
+
+    The (group, value) count table is used twice, so it is saved to the
+    checkpoint folder once instead of being recomputed from the input.
+    """
+    work_root(df.sparkSession)
+    vc = value_counts(df, group_cols, value_col).checkpoint()
     q = exact_quantiles_from_counts(vc, group_cols, value_col, (0.25, 0.5, 0.75))
     q = (
         q.withColumn("iqr", F.col("q_0_75") - F.col("q_0_25"))
@@ -141,10 +148,15 @@ def equal_width_histogram(df: DataFrame, value_col: str, bins: int = 20) -> Data
 
     Bin b covers [lo + (b-1) w, lo + b w); the maximum goes in the last bin, and
     every value goes in bin 1 when all values are equal. All bins are returned.
+    The input is reduced once to a (value, count) table, saved to the
+    checkpoint folder; the range and the bins are both read from that table,
+    so the input (and any shuffle behind it) is evaluated a single time.
     """
     spark = df.sparkSession
+    work_root(spark)
     v = F.col(value_col).cast("double")
-    lo, hi = df.agg(F.min(v), F.max(v)).first()
+    vc = df.where(v.isNotNull()).groupBy(v.alias("x")).agg(F.count(F.lit(1)).alias("cnt")).checkpoint()
+    lo, hi = vc.agg(F.min("x"), F.max("x")).first()
     if lo is None:
         return spark.range(1, bins + 1).select(
             F.col("id").cast("int").alias("bin"),
@@ -156,8 +168,8 @@ def equal_width_histogram(df: DataFrame, value_col: str, bins: int = 20) -> Data
     if width == 0:
         b = F.lit(1)
     else:
-        b = F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
-    counts = df.where(v.isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("cnt"))
+        b = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+    counts = vc.groupBy(b.alias("bin")).agg(F.sum("cnt").alias("cnt"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return grid.join(counts, "bin", "left").select(
         "bin",

@@ -7,7 +7,7 @@ that pair. Basket jobs need no such step: a basket is a set.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import baskets as bk
@@ -185,8 +185,11 @@ def product_line_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     per_product = per_order.groupBy("product_id").agg(
         F.sum("n").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("orders")
     )
-    total = F.sum("lines").over(Window.partitionBy())
-    return per_product.select("product_id", "lines", (F.col("lines") / total).alias("share"), "orders")
+    # One row per product: saved once, so the grand total is a cheap pass over it.
+    work_root(spark)
+    per_product = per_product.checkpoint()
+    total = per_product.agg(F.sum("lines")).first()[0] or 0
+    return per_product.select("product_id", "lines", F.try_divide(F.col("lines"), F.lit(total)).alias("share"), "orders")
 
 
 ORDER_SIZE_STATS_CHECK = """

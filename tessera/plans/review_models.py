@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, IDF, StopWordsRemover, StringIndexer, Tokenizer
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import key_uniform
@@ -14,6 +14,7 @@ from tessera.functions.parsing import strip
 from tessera.operators import evaluation as ev
 from tessera.operators import models as md
 from tessera.operators.quality import oversample_minority
+from tessera.operators.relational import index_rows, ordered_positions
 from tessera.plans.reviews import unique_reviews
 from tessera.session import work_root
 
@@ -25,27 +26,17 @@ SEED = 42
 def dense_ids(keys: DataFrame, key_col: str, id_col: str) -> DataFrame:
     """Consecutive integer ids 0..n-1 for the distinct values of ``key_col``, computed in parallel.
 
-    Each partition numbers its rows locally (``monotonically_increasing_id``);
-    a per-partition row count (one small row per partition) gives each
-    partition's offset. The result is written to the checkpoint folder so
-    every later use sees the same numbering.
+    The distinct values are saved to the checkpoint folder and numbered per
+    partition with offsets (``operators.relational.index_rows``), so no index
+    is built on the driver and every later use sees the same numbering.
     """
     work_root(keys.sparkSession)
     distinct = keys.select(key_col).where(F.col(key_col).isNotNull()).distinct().checkpoint()
-    local = distinct.select(
-        key_col, F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m")
-    )
-    counts = sorted((r["_p"], r["count"]) for r in local.groupBy("_p").count().collect())
-    offsets, run = {}, 0
-    for p, c in counts:
-        offsets[p] = run
-        run += c
-    if run >= 2**31:
+    ids = index_rows(distinct, id_col, 0)
+    top = ids.agg(F.max(id_col)).first()[0]
+    if top is not None and top >= 2**31:
         raise ValueError(f"{key_col} has more values than integer ids")
-    off = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]) if offsets else None
-    in_part = F.col("_m") - F.shiftleft(F.col("_p").cast("bigint"), 33)
-    idx = (F.element_at(off, F.col("_p")) + in_part) if off is not None else F.lit(0)
-    return local.select(key_col, idx.cast("int").alias(id_col)).checkpoint()
+    return ids.select(key_col, F.col(id_col).cast("int").alias(id_col)).checkpoint()
 
 
 # --------------------------------------------------------------------------- ratings and ALS
@@ -128,7 +119,8 @@ def review_rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     cands = rm.items.withColumn("user", F.lit(user))
     scored = rm.model.transform(cands).select("asin", F.col("prediction").cast("double").alias("score"))
     order = [F.col("score").desc(), F.col("asin").asc()]
-    return scored.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "asin", "score")
+    ranked = ordered_positions(scored, order, "rank", start=1)
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "asin", "score")
 
 
 # --------------------------------------------------------------------------- text classifiers

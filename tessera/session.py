@@ -30,15 +30,20 @@ def work_root(spark: SparkSession) -> str:
     reach. Only when the session names none (a local run or a test) is a fresh
     local folder made and registered as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
         root = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        _LOCAL_ROOTS[sc.applicationId] = root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+# Local fallback folders, one per application, made only when the session names none.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A folder for one run of one job, unique so that runs never collide."""
     return f"{work_root(spark)}/tessera/{job}/{uuid.uuid4().hex}"
