@@ -354,8 +354,10 @@ def review_top_terms_by_class(
     r = unique_reviews(spark, data_dir, "review_text", "class_name").where(
         F.col("review_text").isNotNull() & F.col("class_name").isNotNull()
     )
+    # Stop words are dropped after the explode: a long IN list becomes a hash-set test.
     counts = (
-        r.select("class_name", F.explode(tx.without(tx.word_tokens("review_text"), words)).alias("term"))
+        r.select("class_name", F.explode(tx.word_tokens("review_text")).alias("term"))
+        .where(~F.col("term").isin(*words))
         .groupBy("class_name", "term")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
