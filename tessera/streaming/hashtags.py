@@ -85,7 +85,14 @@ class TopHashtags:
             fresh.unpersist()
         mine = spark.read.parquet(f"{self.counts}/batch={batch_id}")
         touched = mine.select("window_start").distinct()
-        everything = spark.read.parquet(self.counts).where(F.col("batch") <= batch_id)
+        first = mine.agg(F.min("window_start")).first()[0]
+        if first is None:
+            return
+        # Only windows this batch touched are re-ranked; the range filter reaches the
+        # Parquet reader, so older count files are skipped rather than scanned.
+        everything = spark.read.parquet(self.counts).where(
+            (F.col("batch") <= batch_id) & (F.col("window_start") >= F.lit(first))
+        )
         totals = (
             everything.join(touched, "window_start", "left_semi")
             .groupBy("window_start", "window_end", "tag")
