@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from tessera.operators.joins import lookup_join
 
 
+# Rule tables up to this many distinct antecedents are broadcast to the basket tasks.
+RULES_BROADCAST_ROWS = 200_000
+
+
 def baskets(lines: DataFrame, order_col: str = "order_id", item_col: str = "product_id") -> DataFrame:
     """One row per order: its distinct non-NULL items ascending, and their number.
 
@@ -69,11 +73,12 @@ def rules_from_itemsets(frequent: DataFrame, basket_count: int, min_confidence:
     heads = heads.select(
         F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", F.col("freq").alias("freq_s")
     )
-    bodies = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("freq_x"))
+    # The itemset table grows steeply as support falls: never let it be broadcast.
+    bodies = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("freq_x")).hint("merge")
     singles = sets.where(F.size("items") == 1).select(
         F.col("items")[0].alias("consequent"), F.col("freq").alias("freq_c")
     )
-    r = heads.join(bodies, "antecedent").join(singles, "consequent")
+    r = lookup_join(heads.join(bodies, "antecedent"), singles, "consequent", "inner")
     conf = F.col("freq_s") / F.col("freq_x")
     return r.where(conf >= F.lit(min_confidence)).select(
         "antecedent",
@@ -97,12 +102,18 @@ def suggest(basket_df: DataFrame, rule_df: DataFrame, item_freq: DataFrame, key_
     # One row per distinct antecedent with all its consequents, keyed by its rarest item.
     bodies = rule_df.groupBy("antecedent").agg(F.collect_set("consequent").alias("consequents"))
     keyed = (
-        bodies.select("antecedent", "consequents", F.explode("antecedent").alias("item"))
-        .join(item_freq.select("item", "freq"), "item")
+        # The item frequencies are the small side (checked); the antecedents must not be broadcast.
+        lookup_join(
+            bodies.select("antecedent", "consequents", F.explode("antecedent").alias("item")),
+            item_freq.select("item", "freq"),
+            "item",
+            "inner",
+        )
         .groupBy("antecedent")
         .agg(F.min(F.struct("freq", "item"))["item"].alias("item"), F.first("consequents").alias("consequents"))
     )
-    held = lookup_join(items.select(key_col, "items", F.explode("items").alias("item")), keyed, "item", "inner").where(
+    exploded = items.select(key_col, "items", F.explode("items").alias("item"))
+    held = lookup_join(exploded, keyed, "item", "inner", max_rows=RULES_BROADCAST_ROWS).where(
         F.size(F.array_except("antecedent", "items")) == 0
     )
     hits = (

@@ -5,16 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are shipped to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
+# Lookups within both bounds are shipped to every task instead of shuffled.
+BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The planner's size estimate of ``df`` in bytes (an upper bound for derived tables)."""
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # an estimate is optional; the row count alone still bounds the broadcast
+        return None
+    # Estimates of derived tables multiply through joins and stop meaning anything.
+    return size if size < (1 << 60) else None
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and is estimated below ``max_bytes``.
 
     Counting stops early: only ``max_rows + 1`` rows are read, so the check
-    stays cheap even when the table turns out to be large.
+    stays cheap even when the table turns out to be large. Wide rows (arrays,
+    long text) are caught by the byte estimate.
     """
+    size = estimated_bytes(df)
+    if size is not None and size > max_bytes:
+        return False
     return df.limit(max_rows + 1).count() <= max_rows
 
 
@@ -24,11 +39,12 @@ def lookup_join(
     on: str | list[str] | object,
     how: str = "left",
     max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Join ``facts`` to a lookup, broadcasting the lookup when it is provably small.
 
     Beyond ``max_rows`` the plain join is left to the planner (sort-merge with
     adaptive skew handling), so the job still runs when a lookup grows.
     """
-    side = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
+    side = F.broadcast(lookup) if fits_broadcast(lookup, max_rows, max_bytes) else lookup
     return facts.join(side, on, how)
