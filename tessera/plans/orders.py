@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.parsing import strip
 from tessera.operators import baskets as bk
 from tessera.operators.joins import lookup_join
 from tessera.session import run_folder, work_root
@@ -111,7 +112,8 @@ def basket_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 NAMED_BASKETS_CHECK = """
 WITH b AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE product_id IS NOT NULL),
 p AS (SELECT product_id,
-             trim(replace(flavor, '''', '')) || ' - ' || trim(replace(food, '''', '')) AS name FROM products)
+             regexp_replace(replace(flavor, '''', ''), '^\\s+|\\s+$', '', 'g') || ' - ' ||
+             regexp_replace(replace(food, '''', ''), '^\\s+|\\s+$', '', 'g') AS name FROM products)
 SELECT b.order_id, list(p.name ORDER BY b.product_id) AS names,
        CAST(count(*) FILTER (WHERE p.product_id IS NULL) AS INTEGER) AS n_unknown
 FROM b LEFT JOIN p ON p.product_id = b.product_id GROUP BY b.order_id
@@ -121,7 +123,7 @@ FROM b LEFT JOIN p ON p.product_id = b.product_id GROUP BY b.order_id
 def product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """'flavor - food' per product, with single quotes and surrounding spaces removed from each part."""
     def part(c: str) -> F.Column:
-        return F.trim(F.regexp_replace(F.col(c), "'", ""))
+        return strip(F.regexp_replace(F.col(c), "'", ""))
 
     return load(spark, data_dir, "products").select(
         "product_id", F.concat(part("flavor"), F.lit(" - "), part("food")).alias("name")
