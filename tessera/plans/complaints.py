@@ -161,3 +161,29 @@ def complaint_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     single task is needed; it is a row label, never a join key.
     """
     return complaints(spark, data_dir).select("complaint_id", F.monotonically_increasing_id().alias("row_id"))
+
+
+COMPLAINT_CHANNEL_MONTH_CHECK = f"""
+WITH d AS (SELECT DISTINCT * FROM complaints),
+c AS (SELECT CAST({_DUCK_RECEIVED} AS DATE) AS received, submitted_via FROM d),
+g AS (SELECT CAST(year(received) AS INTEGER) AS year, CAST(month(received) AS INTEGER) AS month, submitted_via,
+             count(*) AS complaints FROM c WHERE received IS NOT NULL GROUP BY 1, 2, 3)
+SELECT year, month, submitted_via, complaints, complaints / sum(complaints) OVER (PARTITION BY year, month) AS share
+FROM g
+"""
+
+
+def complaint_channel_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints per submission channel and calendar month, with each channel's share of the month.
+
+    Same cleaning as complaint_record_cleaning: whole-row repeats once, rows
+    whose date cannot be read are left out.
+    """
+    cleaned = clean_complaints(complaints(spark, data_dir)).where(F.col("received").isNotNull())
+    counts = cleaned.groupBy(
+        F.year("received").alias("year"), F.month("received").alias("month"), "submitted_via"
+    ).agg(F.count(F.lit(1)).alias("complaints"))
+    totals = counts.groupBy("year", "month").agg(F.sum("complaints").alias("_t"))
+    return counts.join(totals, ["year", "month"]).select(
+        "year", "month", "submitted_via", "complaints", (F.col("complaints") / F.col("_t")).alias("share")
+    )

@@ -588,3 +588,40 @@ def delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("timed") > 0)
     )
+
+
+# --------------------------------------------------------------------------- hub dependence
+
+CARRIER_HUB_SHARE_CHECK = """
+WITH f AS (SELECT DISTINCT flight_id, carrier, origin, dest FROM flights),
+t AS (SELECT carrier, flight_id, origin AS airport FROM f UNION SELECT carrier, flight_id, dest FROM f),
+c AS (SELECT carrier, airport, count(*) AS n FROM t GROUP BY 1, 2),
+b AS (SELECT carrier, airport, n FROM c
+      QUALIFY row_number() OVER (PARTITION BY carrier ORDER BY n DESC, airport COLLATE "C") = 1),
+tot AS (SELECT carrier, count(*) AS flights FROM f GROUP BY 1)
+SELECT b.carrier, b.airport AS hub, tot.flights, b.n AS hub_flights, b.n / tot.flights AS hub_share
+FROM b JOIN tot USING (carrier)
+"""
+
+
+def carrier_hub_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's busiest airport (as origin or destination) and the share of its flights touching it.
+
+    A flight touches both of its airports; a round trip on one airport counts
+    once. Ties go to the smallest airport code. Arg-max by aggregation, as in
+    busiest_route_per_origin.
+    """
+    f = unique_flights(spark, data_dir, "carrier", "origin", "dest")
+    touches = f.select("carrier", "flight_id", F.explode(F.array_distinct(F.array("origin", "dest"))).alias("airport"))
+    per_airport = touches.groupBy("carrier", "airport").agg(F.count(F.lit(1)).alias("n"))
+    best = per_airport.groupBy("carrier").agg(
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("airport").alias("airport"))).alias("top")
+    )
+    totals = f.groupBy("carrier").agg(F.count(F.lit(1)).alias("flights"))
+    return best.join(totals, "carrier").select(
+        "carrier",
+        F.col("top.airport").alias("hub"),
+        "flights",
+        (-F.col("top.neg")).alias("hub_flights"),
+        ((-F.col("top.neg")) / F.col("flights")).alias("hub_share"),
+    )
