@@ -66,3 +66,23 @@ def test_fake_news(spark, sf001, tmp_path):
     rows = nm.fake_news_classifier(spark, sf001, str(tmp_path / "fn")).collect()
     assert [r.model for r in rows] == nm.NEWS_MODELS
     assert all(0 <= r.accuracy <= 1 for r in rows)
+
+
+def test_fake_news_beats_majority_class(spark, sf001, tmp_path):
+    rows = nm.fake_news_classifier(spark, sf001, str(tmp_path / "fn2")).collect()
+    test = nm.labelled_articles(spark, sf001).where("split = 'test'")
+    share = test.agg(F.avg("label")).first()[0]
+    majority = max(share, 1 - share)
+    assert max(r.accuracy for r in rows) > majority
+
+
+def test_als_scores_are_factor_dot_products(spark, sf001):
+    fitted = rm.fit_ratings(spark, sf001)
+    users = {r.id: r.features for r in fitted.model.userFactors.collect()}
+    items = {r.id: r.features for r in fitted.model.itemFactors.collect()}
+    recs = fitted.model.recommendForAllUsers(3).collect()
+    assert recs
+    for r in recs[:20]:
+        for rec in r.recommendations:
+            dot = sum(a * b for a, b in zip(users[r.user], items[rec.item]))
+            assert math.isclose(dot, rec.rating, rel_tol=1e-4, abs_tol=1e-5)
