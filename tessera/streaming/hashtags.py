@@ -69,20 +69,20 @@ class TopHashtags:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = first_deliveries(parse_messages(batch)).select("id", "seq", "received_at", "text")
-        seen = self._earlier(spark, self.seen, batch_id)
-        if seen is not None:
-            latest = seen.agg(F.max("received_at")).first()[0]
-            if latest is not None:
-                horizon = F.lit(latest) - F.make_interval(secs=F.lit(self.watermark_seconds))
-                seen = seen.where(F.col("received_at") >= horizon)
-            fresh = fresh.join(seen.select("id"), "id", "left_anti")
-        fresh = fresh.persist()
+        candidates = first_deliveries(parse_messages(batch)).select("id", "seq", "received_at", "text").persist()
         try:
+            fresh = candidates
+            seen = self._earlier(spark, self.seen, batch_id)
+            earliest = candidates.agg(F.min("received_at")).first()[0]
+            if seen is not None and earliest is not None:
+                # Ids first seen more than the watermark before this batch's arrivals are forgotten;
+                # the filter reaches the Parquet reader, so old state is skipped, not scanned.
+                horizon = F.lit(earliest) - F.make_interval(secs=F.lit(self.watermark_seconds))
+                fresh = candidates.join(seen.where(F.col("received_at") >= horizon).select("id"), "id", "left_anti")
             fresh.select("id", "received_at").write.mode("overwrite").parquet(f"{self.seen}/batch={batch_id}")
             windowed_tag_counts(fresh).write.mode("overwrite").parquet(f"{self.counts}/batch={batch_id}")
         finally:
-            fresh.unpersist()
+            candidates.unpersist()
         mine = spark.read.parquet(f"{self.counts}/batch={batch_id}")
         touched = mine.select("window_start").distinct()
         first = mine.agg(F.min("window_start")).first()[0]
