@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text as tx
 from tessera.operators.joins import fits_broadcast
-from tessera.session import run_folder
+from tessera.session import run_folder, work_root
 from tessera.sources.tables import load
 
 # created_at as sent, e.g. 'Fri Jun 14 08:01:11 +0000 2024'; the weekday is dropped before parsing.
@@ -324,3 +324,42 @@ SELECT tk.id, CAST(count(h.p) AS INTEGER) AS hits, coalesce(avg(h.p), 0.0) AS po
        coalesce(avg(h.s), 0.0) AS subjectivity
 FROM tk LEFT JOIN h ON h.id = tk.id GROUP BY tk.id
 """
+
+
+MESSAGE_ACCOUNT_ACTIVITY_CHECK = _DUCK_MSG + r""",
+tk AS (SELECT id, screen_name, text, list_filter(regexp_split_to_array(lower(text), '[^\p{L}]+'), lambda x: x <> '') AS t FROM u),
+x AS (SELECT id, t[i] AS w, CASE WHEN i > 1 THEN t[i - 1] END AS prev FROM tk, range(1, len(t) + 1) g(i)),
+h AS (SELECT x.id, CASE WHEN x.prev = 'not' THEN l.polarity * -0.5 ELSE l.polarity END AS p
+      FROM x JOIN lexicon l ON l.word = x.w),
+s AS (SELECT tk.id, any_value(tk.screen_name) AS screen_name,
+             len(list_filter(string_split(any_value(tk.text), ' '), lambda y: starts_with(y, '#'))) AS tags,
+             coalesce(avg(h.p), 0.0) AS polarity
+      FROM tk LEFT JOIN h ON h.id = tk.id GROUP BY tk.id),
+a AS (SELECT screen_name, count(*) AS messages, sum(tags)::BIGINT AS hashtags, avg(polarity) AS mean_polarity
+      FROM s GROUP BY screen_name)
+SELECT *, messages / sum(messages) OVER () AS share FROM a
+"""
+
+
+def message_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: messages, hashtag occurrences, mean polarity, and its share of all messages.
+
+    Messages are counted once (first delivery); messages without a screen name
+    are grouped under NULL. All three figures come from one aggregation by
+    account after a per-message projection, so the busiest account (a large
+    share of messages) is combined map-side like any other.
+    """
+    msgs = unique_messages(spark, data_dir)
+    lexicon = load(spark, data_dir, "lexicon").select("word", "polarity", "subjectivity")
+    scores = sentiment_scores(msgs, lexicon).select("id", "polarity")
+    per_msg = msgs.select("id", "screen_name", F.size(hashtags(F.col("text"))).alias("tags")).join(scores, "id")
+    per_account = per_msg.groupBy("screen_name").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum("tags").cast("bigint").alias("hashtags"),
+        F.avg("polarity").alias("mean_polarity"),
+    )
+    # One row per account, saved once: the grand total is then a cheap pass over it.
+    work_root(spark)
+    per_account = per_account.checkpoint()
+    total = per_account.agg(F.sum("messages")).first()[0] or 0
+    return per_account.withColumn("share", F.try_divide(F.col("messages"), F.lit(total)))
