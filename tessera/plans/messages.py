@@ -39,20 +39,27 @@ def with_parsed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     integer and whose ``text`` is a string. Parsing uses the variant type, so
     field types are checked rather than coerced.
     """
-    v = F.try_parse_json(F.col(line_col))
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    id_ = _field(v, "$.id", "BIGINT")
-    text = _field(v, "$.text", "STRING")
-    created = _field(v, "$.created_at", "STRING")
-    return lines.withColumn("_v", v).select(
+    # Parse once into a column; every field is read from it. A path like $.id only
+    # resolves on an object, so a found id also proves the line is a JSON object.
+    parsed = lines.withColumn("_v", F.try_parse_json(F.col(line_col)))
+    v = F.col("_v")
+    fields = parsed.select(
         "*",
-        (v.isNotNull() & is_object & id_.isNotNull() & text.isNotNull()).alias("is_message"),
-        id_.alias("id"),
-        F.try_to_timestamp(F.substring(created, 5, 1 << 20), F.lit(CREATED_AT_PATTERN)).alias("created_at"),
+        _field(v, "$.id", "BIGINT").alias("id"),
+        _field(v, "$.created_at", "STRING").alias("_created"),
         _field(v, "$.user.screen_name", "STRING").alias("screen_name"),
         _field(v, "$.lang", "STRING").alias("lang"),
-        text.alias("text"),
+        _field(v, "$.text", "STRING").alias("text"),
     ).drop("_v")
+    return fields.select(
+        *[c for c in lines.columns],
+        (F.col("id").isNotNull() & F.col("text").isNotNull()).alias("is_message"),
+        "id",
+        F.try_to_timestamp(F.substring("_created", 5, 1 << 20), F.lit(CREATED_AT_PATTERN)).alias("created_at"),
+        "screen_name",
+        "lang",
+        "text",
+    )
 
 
 MESSAGE_COLUMNS = ["seq", "received_at", "id", "created_at", "screen_name", "lang", "text"]
