@@ -34,7 +34,12 @@ def labelled_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_pipeline(model: str) -> Pipeline:
-    """TF-IDF (vocabulary of 1,000 per column) of title and text, one-hot subject and year, a classifier.
+    """The feature stages followed by one classifier."""
+    return Pipeline(stages=news_features().getStages() + [md.classifier(model)])
+
+
+def news_features() -> Pipeline:
+    """TF-IDF (vocabulary of 1,000 per column) of title and text, and one-hot subject and year.
 
     The year is indexed as a category (a missing year is its own level), so it
     takes one slot per year seen rather than one per possible number.
@@ -51,7 +56,6 @@ def news_pipeline(model: str) -> Pipeline:
         StringIndexer(inputCols=["subject", "year"], outputCols=["idx_subject", "idx_year"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["idx_subject", "idx_year"], outputCols=["oh_subject", "oh_year"], handleInvalid="keep"),
         VectorAssembler(inputCols=["title_idf", "text_idf", "oh_subject", "oh_year"], outputCol="features"),
-        md.classifier(model),
     ]
     return Pipeline(stages=stages)
 
@@ -67,10 +71,12 @@ def fake_news_classifier(spark: SparkSession, data_dir: str, out_dir: str | None
     train, test = ex.where("split = 'train'"), ex.where("split = 'test'")
     n_train, n_test = train.count(), test.count()
     root = out_dir or f"{work_root(spark)}/tessera/models/fake_news"
+    features, (train_f, test_f) = md.fit_features_once(news_features(), train, test)
     rows = []
     for name in NEWS_MODELS:
-        model = md.fit_and_save(news_pipeline(name), train, f"{root}/{name}")
-        m = ev.binary_metrics(model.transform(test), "label", "prediction", positive=1.0).first()
+        clf = md.classifier(name).fit(train_f)
+        md.with_classifier(features, clf).write().overwrite().save(f"{root}/{name}")
+        m = ev.binary_metrics(clf.transform(test_f), "label", "prediction", positive=1.0).first()
         rows.append((name, n_train, n_test, float(m.accuracy) if m.accuracy is not None else None,
                      float(m.f1) if m.f1 is not None else None))
     return spark.createDataFrame(rows, "model string, n_train bigint, n_test bigint, accuracy double, f1_fake double")

@@ -156,10 +156,11 @@ def review_recommend_classifier(spark: SparkSession, data_dir: str, out_dir: str
     test = r.where("split = 'test'")
     n_train, n_test = train.count(), test.count()
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction")
+    features, (train_f, test_f) = md.fit_features_once(Pipeline(stages=text_stages()), train, test)
     rows, best = [], None
     for name in TEXT_MODELS:
-        model = Pipeline(stages=text_stages() + [md.classifier(name)]).fit(train)
-        scored = model.transform(test)
+        model = md.with_classifier(features, md.classifier(name).fit(train_f))
+        scored = model.stages[-1].transform(test_f)
         acc = evaluator.setMetricName("accuracy").evaluate(scored)
         f1 = evaluator.setMetricName("f1").evaluate(scored)
         rows.append((name, n_train, n_test, float(acc), float(f1)))
