@@ -64,13 +64,13 @@ def complaint_record_cleaning(spark: SparkSession, data_dir: str, out_dir: str |
     out = out_dir or run_folder(spark, "complaint_cleaning")
     raw = complaints(spark, data_dir)
     cleaned = clean_complaints(raw)
-    cleaned.where(F.col("received").isNotNull()).write.mode("overwrite").parquet(f"{out}/cleaned")
+    cleaned.where(F.col("received").isNotNull()).write.parquet(f"{out}/cleaned")
     kept = spark.read.parquet(f"{out}/cleaned")
     report = cleaned.agg(
         F.count(F.lit(1)).alias("rows_deduplicated"),
         F.count_if(F.col("received").isNull()).alias("dropped_unreadable_date"),
     ).withColumn("rows_read", F.lit(raw.count()))
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    report.write.parquet(f"{out}/report")
     return kept.groupBy(
         F.year("received").alias("year"), F.month("received").alias("month"), "product"
     ).agg(
@@ -137,7 +137,7 @@ def complaint_sparse_columns(
     df = complaints(spark, data_dir)
     report, dropped = q.sparse_columns(df, threshold)
     out = out_dir or run_folder(spark, "complaint_sparse")
-    df.drop(*dropped).write.mode("overwrite").parquet(f"{out}/kept_columns")
+    df.drop(*dropped).write.parquet(f"{out}/kept_columns")
     return report
 
 

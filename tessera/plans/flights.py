@@ -16,7 +16,7 @@ from tessera.functions.parsing import calendar_date, strip, whole_number
 from tessera.operators.joins import lookup_join
 from tessera.operators.relational import zero_filled_long
 from tessera.operators.stats import box_summary, closest_rank_values, equal_width_histogram
-from tessera.session import work_root
+from tessera.session import run_folder
 from tessera.sources.tables import load, register_views
 
 LATE_MINUTES = 15
@@ -548,10 +548,12 @@ def flight_feed_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Load the raw export into a clean flight table, quarantining invalid rows with a reason.
 
     Writes ``<out_dir>/clean`` (Parquet, partitioned by month) and
-    ``<out_dir>/quarantine``; a rerun overwrites both, so the same input always
-    leaves the same tables. Returns the clean table as read back.
+    ``<out_dir>/quarantine``. Given the same ``out_dir`` again, a rerun replaces
+    both tables rather than appending, so the same input always leaves the same
+    tables; without ``out_dir`` each run writes a fresh folder in the shared
+    work area. Returns the clean table as read back.
     """
-    out = (out_dir or f"{work_root(spark)}/tessera/flight_feed").rstrip("/")
+    out = (out_dir or run_folder(spark, "flight_feed")).rstrip("/")
     checked = validate_flights(_raw_flights(spark, data_dir))
     clean_flights(checked).write.mode("overwrite").partitionBy("month").parquet(f"{out}/clean")
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")

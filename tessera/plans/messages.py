@@ -74,7 +74,7 @@ def message_json_extract(spark: SparkSession, data_dir: str, out_dir: str | None
     """Parse raw lines into typed messages; non-message lines are written aside with their seq."""
     parsed = with_parsed(messages(spark, data_dir))
     out = out_dir or run_folder(spark, "message_extract")
-    parsed.where(~F.col("is_message")).select("seq", "received_at", "line").write.mode("overwrite").parquet(
+    parsed.where(~F.col("is_message")).select("seq", "received_at", "line").write.parquet(
         f"{out}/quarantine"
     )
     return parsed.where("is_message").select(*MESSAGE_COLUMNS)
@@ -180,7 +180,7 @@ def message_log_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None
     line = F.col("line")
     cleaned = messages(spark, data_dir).where(is_relay_line(line)).select("seq", relay_text(line).alias("text"))
     out = out_dir or f"{run_folder(spark, 'message_log')}/texts"
-    cleaned.select("text").write.mode("overwrite").text(out)
+    cleaned.select("text").write.text(out)
     return cleaned
 
 

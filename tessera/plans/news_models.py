@@ -12,7 +12,7 @@ from tessera.functions.parsing import strip
 from tessera.operators import evaluation as ev
 from tessera.operators import models as md
 from tessera.plans.news import news, recovered_year
-from tessera.session import work_root
+from tessera.session import model_folder, work_root
 
 NEWS_MODELS = ["linear_svc", "logistic_regression", "naive_bayes", "decision_tree", "random_forest"]
 VOCAB = 1000
@@ -70,12 +70,12 @@ def fake_news_classifier(spark: SparkSession, data_dir: str, out_dir: str | None
     ex = labelled_articles(spark, data_dir).checkpoint()
     train, test = ex.where("split = 'train'"), ex.where("split = 'test'")
     n_train, n_test = train.count(), test.count()
-    root = out_dir or f"{work_root(spark)}/tessera/models/fake_news"
+    root = out_dir or model_folder(spark, "fake_news")
     features, (train_f, test_f) = md.fit_features_once(news_features(), train, test)
     rows = []
     for name in NEWS_MODELS:
         clf = md.classifier(name).fit(train_f)
-        md.with_classifier(features, clf).write().overwrite().save(f"{root}/{name}")
+        md.with_classifier(features, clf).write().save(f"{root}/{name}")
         m = ev.binary_metrics(clf.transform(test_f), "label", "prediction", positive=1.0).first()
         rows.append((name, n_train, n_test, float(m.accuracy) if m.accuracy is not None else None,
                      float(m.f1) if m.f1 is not None else None))

@@ -77,11 +77,11 @@ def basket_association_rules(spark: SparkSession, data_dir: str, out_dir: str |
     """
     out = out_dir or run_folder(spark, "basket_rules")
     b, n, frequent = _model(spark, data_dir)
-    frequent.write.mode("overwrite").parquet(f"{out}/itemsets")
-    _rules(frequent, n).write.mode("overwrite").parquet(f"{out}/rules")
+    frequent.write.parquet(f"{out}/itemsets")
+    _rules(frequent, n).write.parquet(f"{out}/rules")
     sugg = bk.suggest(b, spark.read.parquet(f"{out}/rules"), bk.item_frequencies(frequent))
     sugg.select("order_id", bk.bracketed("items").alias("items"), bk.bracketed("suggestions").alias("suggestions")) \
-        .write.mode("overwrite").option("header", True).csv(f"{out}/baskets_csv")
+        .write.option("header", True).csv(f"{out}/baskets_csv")
     return spark.read.parquet(f"{out}/rules")
 
 

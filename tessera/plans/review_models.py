@@ -16,7 +16,7 @@ from tessera.operators import models as md
 from tessera.operators.quality import oversample_minority
 from tessera.operators.relational import index_rows, ordered_positions
 from tessera.plans.reviews import unique_reviews
-from tessera.session import work_root
+from tessera.session import model_folder, work_root
 
 SEED = 42
 
@@ -77,10 +77,10 @@ def fit_ratings(spark: SparkSession, data_dir: str, model_dir: str | None = None
         userCol="user", itemCol="item", ratingCol="rating", implicitPrefs=False,
     )
     model = als.fit(enc)
-    root = model_dir or f"{work_root(spark)}/tessera/models/review_als"
-    model.write().overwrite().save(f"{root}/als")
-    users.write.mode("overwrite").parquet(f"{root}/users")
-    items.write.mode("overwrite").parquet(f"{root}/items")
+    root = model_dir or model_folder(spark, "review_als")
+    model.write().save(f"{root}/als")
+    users.write.parquet(f"{root}/users")
+    items.write.parquet(f"{root}/items")
     return RatingModel(model, users, items, pairs)
 
 
@@ -166,8 +166,8 @@ def review_recommend_classifier(spark: SparkSession, data_dir: str, out_dir: str
         rows.append((name, n_train, n_test, float(acc), float(f1)))
         if best is None or f1 > best[0]:
             best = (f1, model)
-    root = out_dir or f"{work_root(spark)}/tessera/models/review_recommend"
-    best[1].write().overwrite().save(f"{root}/best")
+    root = out_dir or model_folder(spark, "review_recommend")
+    best[1].write().save(f"{root}/best")
     return spark.createDataFrame(rows, "model string, n_train bigint, n_test bigint, accuracy double, weighted_f1 double")
 
 
@@ -187,8 +187,8 @@ def review_star_classifier(spark: SparkSession, data_dir: str, out_dir: str | No
     test = r.where("split = 'test'")
     labels = StringIndexer(inputCol="class", outputCol="label", handleInvalid="keep")
     model = Pipeline(stages=[labels] + text_stages() + [md.classifier("logistic_regression")]).fit(train)
-    root = out_dir or f"{work_root(spark)}/tessera/models/review_stars"
-    model.write().overwrite().save(root)
+    root = out_dir or model_folder(spark, "review_stars")
+    model.write().save(root)
     names = model.stages[0].labels
     scored = model.transform(test).withColumn(
         "predicted_class", F.element_at(F.array(*[F.lit(n) for n in names]), F.col("prediction").cast("int") + 1)

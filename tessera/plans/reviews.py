@@ -288,7 +288,7 @@ FROM tf JOIN df USING (term), n
 def fit_idf(terms: DataFrame, docs: int, out_dir: str) -> DataFrame:
     """Document frequency per term plus the document count, saved as the reusable weighting."""
     weights = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df")).withColumn("docs", F.lit(docs).cast("bigint"))
-    weights.write.mode("overwrite").parquet(out_dir)
+    weights.write.parquet(out_dir)
     return terms.sparkSession.read.parquet(out_dir)
 
 

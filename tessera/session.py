@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import tempfile
 import uuid
 
@@ -51,3 +52,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone", None) or os.environ.get("TZ", "UTC")
+
+
+def model_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one saved version of a model; versions sort by creation time."""
+    return f"{work_root(spark)}/tessera/models/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_model_folder(spark: SparkSession, name: str) -> str | None:
+    """The most recently saved version of a model, or None when there is none."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(f"{work_root(spark)}/tessera/models/{name}")
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
+    versions = sorted(s.getPath().toString() for s in fs.listStatus(base) if s.isDirectory())
+    return versions[-1] if versions else None
