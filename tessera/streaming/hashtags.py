@@ -7,8 +7,10 @@ Each micro-batch is handled in ``foreachBatch`` with ordinary DataFrame work:
 2. drop ids already seen in earlier batches, looking back only as far as the
    watermark horizon on arrival time, which bounds the dedup state;
 3. count hashtags per (window, tag) for the new messages;
-4. re-rank only the windows the batch touched, and publish the current top 10
-   as a table and as the SQL view ``global_temp.trending_hashtags``.
+4. re-rank only the windows the batch touched, merge them with the open windows
+   of the previous batch, move windows closed for longer than the watermark to an
+   append-only final table, and publish final plus open windows as the SQL view
+   ``global_temp.trending_hashtags``.
 
 Every write of batch ``b`` goes to a folder named for ``b`` and is an
 overwrite, and reads see only batches before ``b``; so when a restart replays a
@@ -58,7 +60,8 @@ class TopHashtags:
         self.out = out
         self.seen = f"{out}/state/seen"
         self.counts = f"{out}/state/counts"
-        self.top10 = f"{out}/top10"
+        self.current = f"{out}/top10/current"
+        self.final = f"{out}/top10/final"
         self.watermark_seconds = watermark_seconds
         self.top = top
 
@@ -70,6 +73,7 @@ class TopHashtags:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         candidates = first_deliveries(parse_messages(batch)).select("id", "seq", "received_at", "text").persist()
+        earliest = None
         try:
             fresh = candidates
             seen = self._earlier(spark, self.seen, batch_id)
@@ -98,22 +102,65 @@ class TopHashtags:
             .groupBy("window_start", "window_end", "tag")
             .agg(F.sum("occurrences").cast("bigint").alias("occurrences"))
         )
-        rank_windows(totals, self.top).write.mode("overwrite").parquet(f"{self.top10}/batch={batch_id}")
+        ranks = rank_windows(totals, self.top)
+        # Merge with the open windows of the previous batch: re-ranked windows replace their old rows.
+        prev = latest_batch(spark, self.current, below=batch_id)
+        if prev is not None:
+            still = spark.read.parquet(f"{self.current}/batch={prev}").join(touched, "window_start", "left_anti")
+            ranks = still.unionByName(ranks)
+        ranks = ranks.persist()
+        try:
+            # Windows that closed more than the watermark before this batch's arrivals can no longer
+            # change: they move to the append-only final table, so the open table stays bounded.
+            cutoff = F.lit(earliest) - F.make_interval(secs=F.lit(self.watermark_seconds))
+            closed = F.col("window_end") < cutoff
+            ranks.where(closed).write.mode("overwrite").parquet(f"{self.final}/batch={batch_id}")
+            ranks.where(~closed).write.mode("overwrite").parquet(f"{self.current}/batch={batch_id}")
+        finally:
+            ranks.unpersist()
         publish(spark, self.out)
 
 
-def current_top(spark: SparkSession, out: str) -> DataFrame:
-    """The latest ranking of every window: rows from the last batch that touched it."""
-    top = spark.read.parquet(f"{out}/top10")
-    latest = F.max("batch").over(Window.partitionBy("window_start"))
-    return top.withColumn("_latest", latest).where(F.col("batch") == F.col("_latest")).select(
-        "window_start", "window_end", "rank", "tag", "occurrences"
-    )
+def latest_batch(spark: SparkSession, path: str, below: int | None = None) -> int | None:
+    """The largest batch id with a folder ``batch=<id>`` under ``path`` (below ``below`` if given)."""
+    if not path_exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("batch="):
+            n = int(name.split("=", 1)[1])
+            if below is None or n < below:
+                ids.append(n)
+    return max(ids) if ids else None
+
+
+COLUMNS = ["window_start", "window_end", "rank", "tag", "occurrences"]
+
+
+def current_top(spark: SparkSession, out: str) -> DataFrame | None:
+    """The ranking of every window: closed windows from the final table, open ones from the latest batch."""
+    last = latest_batch(spark, f"{out}/top10/current")
+    parts = []
+    if last is not None:
+        parts.append(spark.read.parquet(f"{out}/top10/current/batch={last}").select(*COLUMNS))
+    if path_exists(spark, f"{out}/top10/final"):
+        parts.append(spark.read.parquet(f"{out}/top10/final").select(*COLUMNS))
+    if not parts:
+        return None
+    top = parts[0]
+    for p in parts[1:]:
+        top = top.unionByName(p)
+    return top
 
 
 def publish(spark: SparkSession, out: str) -> None:
-    if path_exists(spark, f"{out}/top10"):
-        current_top(spark, out).createOrReplaceGlobalTempView(VIEW)
+    top = current_top(spark, out)
+    if top is not None:
+        top.createOrReplaceGlobalTempView(VIEW)
 
 
 def trending_hashtags_stream(
@@ -134,9 +181,10 @@ def trending_hashtags_stream(
         .start()
     )
     query.awaitTermination()
-    if not path_exists(spark, f"{out}/top10"):
+    top = current_top(spark, out)
+    if top is None:
         return spark.createDataFrame(
             [], "window_start timestamp, window_end timestamp, rank int, tag string, occurrences bigint"
         )
-    publish(spark, out)
-    return current_top(spark, out)
+    top.createOrReplaceGlobalTempView(VIEW)
+    return top
