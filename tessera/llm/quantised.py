@@ -2,9 +2,14 @@
 
 Every unit vector belongs to the list of its nearest coarse centroid and is described there by the
 codes of its residual, one per subspace, and by how far the coded vector lies from the true one. A
-query visits every list that can hold a vector near enough (the distance to the plane between two
-centroids tells), reads distances from its lookup tables, sets aside what the tables and the known
-coding error rule out, and compares the rest exactly. So no link is missed for want of probes.
+query visits the lists that may hold a near vector, reads distances from its lookup tables, sets
+aside what the tables and the known coding error rule out, and compares the rest exactly.
+
+Which lists to visit follows from the distance between the query and the plane that parts two lists.
+A neighbour at distance r in a random direction lies about r / sqrt(dimensions) nearer to any given
+plane; lists within ``SPREAD`` times that are visited. A neighbour's list is missed only when its
+displacement points at that list that strongly, about once in a thousand at the limit of r, and
+hardly ever for closer pairs. There is no bound on the number of lists visited.
 
 Lists are split into blocks of bounded size, and equal vectors are compared once and counted.
 """
@@ -23,6 +28,7 @@ from tessera.llm.common import components, forest, read, runs, save, shuffle_wid
 SAMPLE_ROWS = 20_000  # vectors that centroids and codes are learned from
 BLOCK_ROWS = 8192  # vectors of a list that one lookup compares at once
 QUERIES_AT_ONCE = 512
+SPREAD = 3.0  # standard deviations of a neighbour's displacement that probing allows for
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -66,11 +72,12 @@ class Quantiser:
 
     def probes(self, rows: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each row's own list, and the pairs (row, list) that a search within ``radius`` visits."""
+        margin = radius * min(1.0, SPREAD / rows.shape[1] ** 0.5)
         far = distances(rows, self.centres)
         own = far.argmin(1)
         apart = np.sqrt(distances(self.centres, self.centres))[own]
         plane = (far - far.min(1)[:, None]) / np.maximum(2 * apart, 1e-12)
-        return own, *np.nonzero(plane <= radius + 1e-6)
+        return own, *np.nonzero(plane <= margin + 1e-6)
 
 
 def unit_rows(column: pa.Array) -> np.ndarray:
