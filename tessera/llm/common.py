@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.session import run_folder
 
@@ -98,3 +99,19 @@ def runs(*keys: np.ndarray) -> Iterator[slice]:
         change = np.any([k[1:] != k[:-1] for k in keys], axis=0)
         cuts = [0, *(np.flatnonzero(change) + 1).tolist(), n]
         yield from (slice(i, j) for i, j in zip(cuts, cuts[1:]))
+
+
+def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows (all of a smaller table, never over twice as many), chosen by a hash of ``key``."""
+    share = min(1.0, rows / max(df.count(), 1))
+    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))).limit(2 * rows)
+
+
+def key_share(key: str, parts: int, part: int):
+    """True for the rows whose key, as text, has a CRC-32 that leaves ``part`` when divided by ``parts``."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % parts == part, F.lit(False))
+
+
+def wider(df: DataFrame, more: str) -> StructType:
+    """The schema of ``df`` with more columns at its end."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(more).fields])
