@@ -39,16 +39,18 @@ def running_total(df: DataFrame, order: list[str], value: str, name: str) -> Dat
     """
     ranges = df.repartitionByRange(shuffle_width(df), *order)
     ranges = save(ranges.withColumn("_range", F.spark_partition_id()), "ranges")
-    totals = ranges.groupBy("_range").agg(F.sum(value).alias("_sum"))
-    before = F.sum("_sum").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select("_range", F.coalesce(before, F.lit(0)).alias("_offset"))
-    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranges.withColumn(name, F.coalesce(F.sum(value).over(earlier), F.lit(0)))
-    return (
-        local.join(F.broadcast(offsets), "_range")
-        .withColumn(name, (F.col(name) + F.col("_offset")).cast("bigint"))
-        .drop("_range", "_offset")
-    )
+    return total_over_ranges(ranges, "_range", order, value, name).drop("_range")
+
+
+def total_over_ranges(df: DataFrame, range_col: str, order: list[str], value: str, name: str) -> DataFrame:
+    """The same for a saved table whose ``range_col`` already numbers consecutive ranges of the order."""
+    totals = df.groupBy(range_col).agg(F.sum(value).alias("_sum"))
+    before = F.sum("_sum").over(Window.orderBy(range_col).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(range_col, F.coalesce(before, F.lit(0)).alias("_offset"))
+    earlier = Window.partitionBy(range_col).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn(name, F.coalesce(F.sum(value).over(earlier), F.lit(0)))
+    joined = local.join(F.broadcast(offsets), range_col)
+    return joined.withColumn(name, (F.col(name) + F.col("_offset")).cast("bigint")).drop("_offset")
 
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

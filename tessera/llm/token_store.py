@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.common import read, running_total, shuffle_width
+from tessera.llm.common import read, save, shuffle_width, total_over_ranges
 from tessera.session import run_folder
 
 END_ID = 2
@@ -35,6 +35,7 @@ UNEVEN = re.compile(rf" (?:(?<={SPACE} )|(?={SPACE}))")
 WORD = re.compile(rf"{SPACE}*{OTHER}+|{SPACE}+")
 # How the vocabulary's tokenizer splits text before it merges bytes.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+STOPS = (".", ",")  # always a part of their own at the end of a word
 # The printable stand-ins that byte-level vocabularies use for the 256 bytes.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 STAND_IN = dict(zip([*PRINTABLE, *(b for b in range(256) if b not in PRINTABLE)], [*PRINTABLE, *range(256, 324)]))
@@ -51,10 +52,13 @@ class WordIds(dict):
         super().__init__()
         vocabulary = Tokenizer.from_file(tokenizer)
         self.size, self.plain = vocabulary.get_vocab_size(), vocabulary.model
+        self.stops = {mark: self.part(mark) for mark in STOPS}
 
     def __missing__(self, word: str) -> bytes:
         if word.isalpha():  # a space and letters are one part
             ids = self.part(" " + word)
+        elif word[-1:] in STOPS and word[:-1].isalpha():
+            ids = self[word[:-1]] + self.stops[word[-1]]
         else:
             first, *more = SPLIT.findall(" " + word)
             ids = (self[first[1:]] if first[1:].isalpha() else self.part(first)) + b"".join(map(self.part, more))
@@ -64,7 +68,7 @@ class WordIds(dict):
         return ids
 
     def part(self, text: str) -> bytes:
-        letters = text.encode().decode("latin-1").translate(STAND_IN)
+        letters = text.encode().decode("latin-1").translate(STAND_IN) if not text.isascii() else text.translate(STAND_IN)
         return array("I", [t.id for t in self.plain.tokenize(letters)]).tobytes()
 
     def encode(self, text: str) -> bytes:
@@ -98,19 +102,20 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, digits: int) -> WaveletMatrix:
         planes, ids = [], ids.astype(np.uint16 if digits <= 16 else np.uint32)
         for digit in range(digits - 1, -1, -1):
-            ones = (ids >> digit & 1).view(np.uint16 if digits <= 16 else np.uint32).astype(bool)
+            ones = (ids & (1 << digit)) != 0
             planes.append(np.packbits(ones, bitorder="little").tobytes())
             ids = np.concatenate([ids[~ones], ids[ones]])
         return cls(len(ids), planes)
 
     def tokens(self) -> np.ndarray:
         """The whole sequence."""
-        ids = np.zeros(self.size, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        ids = np.zeros(self.size, kind)
         for digit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
-            ones = np.unpackbits(plane, count=self.size, bitorder="little").astype(bool)
+            ones = np.unpackbits(plane, count=self.size, bitorder="little").view(bool)
             above = np.empty_like(ids)
             above[~ones] = ids[:zeros]
-            above[ones] = ids[zeros:] | np.uint32(1 << digit)
+            above[ones] = ids[zeros:] | kind(1 << digit)
             ids = above
         return ids
 
@@ -252,7 +257,7 @@ def token_index(docs: DataFrame, tokenizer: str, path: str | None = None, id_col
     path = path or run_folder(spark, "llm/token_shards")
     write_shards(docs, path, tokenizer, id_col, text_col)
     found = read_documents(spark, path).select("part", "shard", "place", "id", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
-    placed = running_total(found, ["part", "shard", "place"], "n_tokens", "start")
+    placed = total_over_ranges(save(found, "documents_in_shards"), "part", ["shard", "place"], "n_tokens", "start")
     return placed.select(F.col("id").alias(id_col), "start", "n_tokens", "ids_crc32")
 
 
