@@ -31,6 +31,8 @@ RUN_CHARS = 64  # longer runs without a space are cut into parts of this many ch
 WORD = re.compile(f"{SPACE}*[^{SPACE}]{{1,{RUN_CHARS}}}|{SPACE}{{1,{RUN_CHARS}}}")
 SCALE = 1000.0  # keeps products of small piece probabilities in range
 BATCH_CHARS = 5_000_000  # characters whose words are worked out together
+SLOT_BITS = 18
+SLOT_MASK = np.uint64((1 << SLOT_BITS) - 1)
 STEP = np.uint64(0x9E3779B97F4A7C15)  # multiplier of the rolling hash that finds pieces
 
 
@@ -57,15 +59,36 @@ class Lattices:
         marks = np.array([self._mark(name) for name in names], np.uint64)
         order = np.argsort(marks)
         self.marks, self.ids, self.shares = marks[order], np.array(plain, np.int32)[order], shares[:-1][order]
+        self.slots, rest, shift = [], np.arange(len(marks)), 64 - SLOT_BITS
+        while len(rest):  # pieces that share a slot move on to the next table
+            slots = np.zeros(1 << SLOT_BITS, np.int32)
+            at = self.marks[rest] >> np.uint64(shift) & SLOT_MASK
+            slots[at] = rest
+            self.slots.append((np.uint64(shift), slots))
+            rest, shift = rest[slots[at] != rest], shift - 11
         self.longest = max(map(len, names))
 
     @staticmethod
     def _mark(name: str) -> int:
         mark = 0
         for c in name:
-            mark = (mark * int(STEP) + ord(c) + 1) & (1 << 64) - 1
+            mark = (mark + ord(c) + 1) * int(STEP) & (1 << 64) - 1
         return mark
 
+    def find(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the strings with these marks that are pieces, and of those pieces."""
+        where, which, open_ = [], [], None
+        for shift, slots in self.slots:
+            some = marks if open_ is None else marks[open_]
+            piece = slots[some >> shift & SLOT_MASK]
+            hit = self.marks[piece] == some
+            here = np.flatnonzero(hit)
+            where.append(here if open_ is None else open_[here])
+            which.append(piece[here])
+            full = np.flatnonzero(~hit & (piece > 0))
+            open_ = full if open_ is None else open_[full]
+        return np.concatenate(where), np.concatenate(which)
+
     def load(self, words: list[str]) -> np.ndarray:
         """Work out the lattices of these words, in place of any before; returns each word's state."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -76,69 +99,67 @@ class Lattices:
         counts = [len(words), *(int((sizes >= d).sum()) for d in range(1, most + 1))]
         offsets = np.concatenate([[0, 1], 1 + np.cumsum(counts[1:])]).astype(np.int64)
         letters, mass = [None], [np.ones(len(words))]
-        upto, piece, to, first, likely, low, high = [np.zeros(0)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [[0]], [[0]], [[0.0]], [[0.0]]
+        upto, piece, to, first, likely, low, high, chance = [np.zeros(0)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [[0]], [[0]], [[0.0]], [[0.0]], [[]]
         made = 0
         for d in range(1, most + 1):
             n = counts[d]
             letters.append(codes[ends[:n] - d])
             reach = min(d, self.longest)
-            shares, ids = np.zeros((n, reach)), np.zeros((n, reach), np.int32)
+            shares, ids = np.zeros((reach, n)), np.zeros((reach, n), np.int32)
             mark = np.zeros(n, np.uint64)
             for k in range(reach):
-                mark = mark * STEP + letters[d - k][:n] + np.uint64(1)
-                found = np.minimum(np.searchsorted(self.marks, mark), len(self.marks) - 1)
-                known = self.marks[found] == mark
-                ids[:, k] = self.ids[found]
-                shares[:, k] = np.where(known, self.shares[found], 0) * SCALE ** (k + 1) * mass[d - k - 1][:n]
-            bytes_only = shares[:, 0] == 0
-            ids[bytes_only, 0] = -letters[d][bytes_only].astype(np.int32)
-            shares[bytes_only, 0] = self.rare * SCALE * mass[d - 1][:n][bytes_only]
+                mark = (mark + letters[d - k][:n] + np.uint64(1)) * STEP
+                where, found = self.find(mark)
+                ids[k, where] = self.ids[found]
+                shares[k, where] = self.shares[found] * SCALE ** (k + 1) * mass[d - k - 1][where]
+            bytes_only = np.flatnonzero(shares[0] == 0)
+            ids[0, bytes_only] = -letters[d][bytes_only].astype(np.int32)
+            shares[0, bytes_only] = self.rare * SCALE * mass[d - 1][bytes_only]
+            best, every = shares.argmax(0), np.arange(n)
+            shares, ids = shares.T.copy(), ids.T
             sums = np.cumsum(shares, axis=1)
             mass.append(sums[:, -1].copy())
+            shares /= sums[:, -1:]
             sums /= sums[:, -1:]
             at, k = np.nonzero(shares)
+            chance.append(shares[at, k])
             upto.append(offsets[d] + at + sums[at, k])
             piece.append(ids[at, k])
             to.append(np.where(k + 1 < d, offsets[d - k - 1] + at, 0))
-            number = np.cumsum((shares > 0).sum(1))
+            number = np.bincount(at, minlength=n).cumsum()
             starts = np.concatenate([[0], number[:-1]]) + made
-            best = shares.argmax(1)
-            every = np.arange(n)
             first.append(starts)
-            likely.append(starts + (shares > 0).cumsum(1)[every, best] - 1)
+            likely.append(np.flatnonzero(k == best[at]) + made)
             high.append(sums[every, best])
             low.append(np.where(best > 0, sums[every, best - 1], 0.0))
             made += len(at)
-        self.upto, self.piece, self.next = np.concatenate(upto), np.concatenate(piece), np.concatenate(to)
-        self.first, self.likely = np.concatenate([*first, [made]]).astype(np.int64), np.concatenate(likely).astype(np.int64)
-        self.low, self.high = np.concatenate(low), np.concatenate(high)
+        self.upto, self.piece, self.next = np.concatenate(upto), np.concatenate(piece), np.concatenate(to).astype(np.int64)
+        self.first, self.likely = np.concatenate([*first, [made]]).astype(np.int32), np.concatenate(likely).astype(np.int64)
+        self.low, self.high, self.chance = (np.concatenate(v).astype(np.float32) for v in (low, high, chance))
         states = np.empty(len(words), np.int64)
         states[order] = offsets[sizes[order]] + np.arange(len(words))
         return states
 
-    def chance(self, choice: np.ndarray, state: np.ndarray) -> np.ndarray:
-        """Probability of each choice in its state."""
-        below = np.where(choice == self.first[state], state, self.upto[choice - 1])
-        return self.upto[choice] - below
-
     def draw(self, states: np.ndarray, noise: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """One random path through each word: its choices and the states they were made in."""
         words, steps = np.arange(len(states)), []
         taken = np.zeros(len(states), np.int64)
         while len(words):
-            picked = noise.random(len(states))
-            choice = self.likely[states]
-            other = np.flatnonzero((picked < self.low[states]) | (picked >= self.high[states]))
-            choice[other] = np.searchsorted(self.upto, states[other] + picked[other], side="right")
+            picked = noise.random(len(states), np.float32)
+            choice = self.likely.take(states)
+            (other,) = ((picked < self.low.take(states)) | (picked >= self.high.take(states))).nonzero()
+            if len(other):
+                choice[other] = self.upto.searchsorted(states.take(other) + picked.take(other).astype(np.float64), side="right")
             steps.append((words, choice, states))
+            states = self.next.take(choice)
+            (more,) = states.nonzero()
             taken[words] += 1
-            states = self.next[choice]
-            more = states != 0
-            words, states = words[more], states[more]
-        places = np.cumsum(taken) - taken
+            words, states = words.take(more), states.take(more)
+        places = taken.cumsum() - taken
         choices, made_in = np.empty(taken.sum(), np.int64), np.empty(taken.sum(), np.int64)
         for step, (words, choice, states) in enumerate(steps):
-            choices[places[words] + step], made_in[places[words] + step] = choice, states
+            at = places.take(words) + step
+            choices[at], made_in[at] = choice, states
         return choices, made_in
 
 
@@ -157,14 +178,14 @@ def sample_paths(lattices: Lattices, words: np.ndarray, k: int, noise: np.random
     """
     found, top = [], float(-np.log(noise.exponential()))
     choices, states = lattices.draw(words, noise)
-    ends = np.flatnonzero(lattices.next[choices] == 0)  # where each word's last piece stands
+    ends = (lattices.next.take(choices) == 0).nonzero()[0]  # where each word's last piece stands
     sets = []  # unopened sets: paths that leave a found path at one of its places
 
     def add(choices, states, ends, start, before, top) -> None:
         with np.errstate(divide="ignore"):
-            chance = lattices.chance(choices[start:], states[start:])
-            passed = before + np.concatenate([[0.0], np.cumsum(np.log(chance))])
-            mass = passed[:-1] + np.log(np.maximum(1 - chance, 0) * (chance < 1 - 1e-8))
+            chance = lattices.chance.take(choices[start:])
+            passed = before + np.concatenate([[0.0], np.cumsum(np.log(chance), dtype=np.float64)])
+            mass = passed[:-1] + np.log(np.maximum(1 - chance, 0) * (chance < 1 - 1e-6))
         if len(found):  # the set it came from still holds the other ways to leave that place
             mass[0] = -np.inf
         found.append((choices, float(passed[-1])))
@@ -183,13 +204,13 @@ def sample_paths(lattices: Lattices, words: np.ndarray, k: int, noise: np.random
         left = opened["left"].setdefault(at, [int(choices[place])])  # choices already taken here
         state = int(states[place])
         options = np.arange(lattices.first[state], lattices.first[state + 1])
-        shares = lattices.chance(options, np.full(len(options), state))
+        shares = lattices.chance[options].astype(np.float64)
         shares[np.isin(options, left)] = 0
         choice = int(options[min(np.searchsorted(np.cumsum(shares), noise.random() * shares.sum(), side="right"), len(options) - 1)])
         left.append(choice)
         rest = shares.sum() - shares[options == choice].sum()
         with np.errstate(divide="ignore"):
-            mass = np.array([before + np.log(rest if rest > 1e-8 else 0.0)])
+            mass = np.array([before + np.log(rest if rest > 1e-6 else 0.0)])
         opened["sums"][at] = below(mass, top, noise)[0]
         word = int(np.searchsorted(ends, place))
         after = int(lattices.next[choice])
@@ -197,7 +218,7 @@ def sample_paths(lattices: Lattices, words: np.ndarray, k: int, noise: np.random
         new_choices, new_states = lattices.draw(tail, noise)
         choices = np.concatenate([choices[:place], [choice], new_choices])
         states = np.concatenate([states[:place], [state], new_states])
-        add(choices, states, np.flatnonzero(lattices.next[choices] == 0), place, before, top)
+        add(choices, states, (lattices.next.take(choices) == 0).nonzero()[0], place, before, top)
 
 
 @cache
