@@ -24,26 +24,30 @@ ANCHORS = (
 ).split()
 
 
-LEAST_CHAINS = 4  # a text with fewer chains,
-CHARS_PER_CHAIN = 200  # or with fewer than one for so many characters, isn't running text
+GAP = 8  # after so many content words in a row the next chain starts without a common word
 
 
-def signatures(text: Column, anchors=tuple(ANCHORS)) -> Column:
-    """Sorted set of 32-bit hashes, one for each chain of two content words after a common word.
+def add_signatures(df: DataFrame, text_col: str, name: str, anchors=tuple(ANCHORS)) -> DataFrame:
+    """Add ``name``: sorted 32-bit hashes, one for each chain of two content words after a common word.
 
-    A text with hardly any such chains, such as a list, gives all its pairs of neighbouring words, one of
-    a single word that word, and one without letters or digits its characters. NULL and empty texts give an empty set.
+    Long runs without common words, as in lists, start chains at fixed distances. A text too short for
+    a chain gives its pairs of neighbouring words, one of a single word that word, and one without
+    letters or digits its characters. NULL and empty texts give an empty set.
     """
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    marked = F.regexp_replace(words, f"(?<= )(?:{'|'.join(sorted(set(anchors)))}) ", "#")  # each leaves a mark on the next word
-    chains = F.regexp_extract_all(marked, F.lit("#(?=([^ #]+ [^ ]+))"), F.lit(1))
+    text, words, chains = F.col(text_col), F.col("_words"), F.col("_chains")
+    plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    short = f"(?=[^ ]{{1,{max(map(len, anchors))}}} )"  # passes over longer words without trying the list
+    marked = F.regexp_replace(words, f" {short}(?:{'|'.join(sorted(set(anchors)))})(?= )", "#")
     pairs = F.regexp_extract_all(words, F.lit("(?<= )(?=([^ ]+ [^ ]+))[^ ]"), F.lit(1))
+    marked = F.regexp_replace(marked, f"((?: [^ #]+){{{GAP}}})(?= )", "$1#")
     only = F.when(F.trim(words) != "", F.array(F.trim(words))).otherwise(F.array(text))
-    running = (F.size(chains) >= LEAST_CHAINS) & (F.size(chains) * CHARS_PER_CHAIN >= F.length(words))
     found = F.when(F.coalesce(F.length(text), F.lit(0)) == 0, F.array().cast("array<string>")).otherwise(
-        F.coalesce(F.when(running, chains), F.when(F.size(pairs) > 0, pairs), only)
+        F.coalesce(F.when(F.size(chains) > 0, chains), F.when(F.size(pairs) > 0, pairs), only)
     )
-    return F.array_sort(F.array_distinct(F.transform(found, lambda chain: F.hash(chain))))
+    # Steps of their own, so that each is worked out once.
+    steps = df.withColumn("_words", plain).withColumn("_chains", F.regexp_extract_all(marked, F.lit("# (?=([^ #]+#* [^ #]+))"), F.lit(1)))
+    steps = steps.withColumn("_found", found).drop("_words", "_chains")
+    return steps.withColumn(name, F.sort_array(F.array_distinct(F.transform("_found", lambda chain: F.hash(chain))))).drop("_found")
 
 
 def fingerprint(signs: Column) -> Column:
@@ -86,24 +90,23 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Columns: the id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next. NULL
     counts as an empty text. Repeated rows each get the same result.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    rows = rows.select("id", F.xxhash64("text").alias("mark"), "text", F.length("text").alias("n_chars"))
-    nexts = following(rows.select("id", "mark", "n_chars")).withColumn("cut", F.floor(F.col("n_chars") / 4).cast("int"))
-    other = rows.select(F.col("id").alias("next_id"), F.col("mark").alias("next_mark"), "text")
-    same = other["next_id"].eqNullSafe(nexts["next_id"]) & (other["next_mark"] == nexts["next_mark"])
-    heads = other.join(nexts, same).select(
-        nexts["id"].alias("of_id"), nexts["mark"].alias("of_mark"), "cut",
-        F.left("text", F.col("cut")).alias("head"), signatures(F.col("text")).alias("next_signs"),
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    none = F.lit(-(1 << 63))  # stands for a NULL id in joins
+    rows = rows.select("id", F.coalesce(F.col("id").cast("bigint"), none).alias("key"), F.xxhash64("text").alias("mark"), "text")
+    nexts = following(rows.select(F.col("key").alias("id"), "mark", F.length("text").alias("n_chars")))
+    nexts = nexts.select(
+        F.col("id").alias("of_id"), F.col("mark").alias("of_mark"), "next_id", "next_mark", F.floor(F.col("n_chars") / 4).cast("int").alias("cut")
     )
+    # Both joins deal out the same columns of the texts by the same key, so the texts are shuffled once.
+    same = (rows["key"] == nexts["next_id"]) & (rows["mark"] == nexts["next_mark"])
+    heads = add_signatures(rows.join(nexts, same).select("of_id", "of_mark", "cut", "text"), "text", "next_signs")
+    heads = heads.select("of_id", "of_mark", "cut", F.left("text", F.col("cut")).alias("head"), "next_signs")
     heads = heads.dropDuplicates(["of_id", "of_mark"])
-    both = rows.join(heads, rows["id"].eqNullSafe(heads["of_id"]) & (rows["mark"] == heads["of_mark"]))
-    edited = F.concat(F.left("text", F.col("n_chars") - F.col("cut")), F.col("head"))
-    made = both.select("id", "n_chars", "text", edited.alias("edited"), "next_signs")
-    made = made.select(
-        "id", F.col("n_chars").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        signatures(F.col("text")).alias("signs"), signatures(F.col("edited")).alias("edited_signs"), "next_signs",
-    )
+    both = rows.join(heads, (rows["key"] == heads["of_id"]) & (rows["mark"] == heads["of_mark"]))
+    edited = F.concat(F.left("text", F.length("text") - F.col("cut")), F.col("head"))
+    made = add_signatures(both.select("id", "text", edited.alias("edited"), "next_signs"), "text", "signs")
+    made = made.select("id", F.length("text").cast("bigint").alias("n_chars"), "edited", "signs", "next_signs")
+    made = add_signatures(made.withColumn("edited_sha256", F.sha2("edited", 256)), "edited", "edited_signs")
     return made.select(
         F.col("id").alias(id_col), "n_chars", "edited_sha256",
         fingerprint(F.col("signs")).alias("fingerprint"), fingerprint(F.col("edited_signs")).alias("edited_fingerprint"),
