@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A pivot turns each value into a column; past this many the table is too wide.
-MAX_PIVOT_VALUES = 10_000
-
 
 def zero_filled_long(
     df: DataFrame,
@@ -20,26 +17,19 @@ def zero_filled_long(
 ) -> DataFrame:
     """Row counts for every (row value, pivot value) pair, 0 for absent pairs, in long form.
 
-    Built as ``groupBy(row).pivot(col).count()`` and unpivoted: one aggregation
-    with map-side partial counts, no pairing of rows. The pivot values are the
-    smaller dimension (a code list or fixed range); they are fetched once and
-    their number is checked before the pivot widens the table.
+    The pivot column's values are gathered in one row and unfolded for each row value; the pairs
+    that occur are counted once and joined to that.
     """
     if pivot_values is None:
-        distinct = df.select(pivot_col).where(F.col(pivot_col).isNotNull()).distinct()
-        pivot_values = [r[0] for r in distinct.limit(MAX_PIVOT_VALUES + 1).collect()]
-        if len(pivot_values) > MAX_PIVOT_VALUES:
-            raise ValueError(f"{pivot_col} has more than {MAX_PIVOT_VALUES} values; pivot on the other column")
-        pivot_values = sorted(pivot_values)
-    wide = df.groupBy(row_col).pivot(pivot_col, list(pivot_values)).count()
-    names = [str(v) for v in pivot_values]
-    cells = F.array(
-        *[
-            F.struct(F.lit(v).alias(pivot_col), F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("bigint").alias(value_name))
-            for v, n in zip(pivot_values, names)
-        ]
+        values = df.agg(F.sort_array(F.collect_set(pivot_col))).scalar()
+    else:
+        values = F.array(*map(F.lit, pivot_values))
+    counts = df.groupBy(row_col, pivot_col).agg(F.count(F.lit(1)).alias("_n"))
+    grid = counts.select(F.col(row_col).alias("_row")).distinct().select("_row", F.explode(values).alias("_value"))
+    found = grid["_row"].eqNullSafe(counts[row_col]) & (grid["_value"] == counts[pivot_col])
+    return grid.join(counts, found, "left").select(
+        F.col("_row").alias(row_col), F.col("_value").alias(pivot_col), F.coalesce("_n", F.lit(0)).cast("bigint").alias(value_name)
     )
-    return wide.select(row_col, F.explode(cells).alias("c")).select(row_col, f"c.{pivot_col}", f"c.{value_name}")
 
 
 def top_k_per_group(

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import text as tx
-from tessera.operators.joins import fits_broadcast
 from tessera.session import run_folder, work_root
 from tessera.sources.tables import load
 
@@ -83,16 +82,17 @@ def message_json_extract(spark: SparkSession, data_dir: str, out_dir: str | None
 def first_deliveries(msgs: DataFrame) -> DataFrame:
     """Each message id once, as first delivered (smallest seq).
 
-    An aggregation (``min_by``) rather than a ranking window, so redeliveries
-    collapse map-side and no per-id sort is needed.
+    All columns travel with the aggregation, so select only what is needed first.
     """
     cols = [c for c in msgs.columns if c not in ("id",)]
     first = msgs.groupBy("id").agg(F.min_by(F.struct(*cols), "seq").alias("m"))
     return first.select("id", *[F.col(f"m.{c}").alias(c) for c in cols])
 
 
-def unique_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_deliveries(parse_messages(messages(spark, data_dir)))
+def unique_messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """First deliveries with all columns, or with id, seq and the named ones."""
+    msgs = parse_messages(messages(spark, data_dir))
+    return first_deliveries(msgs.select("id", "seq", *columns) if columns else msgs)
 
 
 # --------------------------------------------------------------------------- hashtags
@@ -117,7 +117,7 @@ def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Two aggregations, (tag, message) then tag, instead of a count-distinct, so
     the hot hashtag never needs its message ids in one set.
     """
-    return hashtag_counts_of(unique_messages(spark, data_dir))
+    return hashtag_counts_of(unique_messages(spark, data_dir, "text"))
 
 
 # --------------------------------------------------------------------------- delivery reports
@@ -139,7 +139,7 @@ def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_message_counts(spark: SparkSession, data_dir: str, late_seconds: int = 60) -> DataFrame:
     """Per ten-minute arrival window: messages, those arriving over a minute after creation, worst lag."""
-    m = unique_messages(spark, data_dir).where(F.col("created_at").isNotNull())
+    m = unique_messages(spark, data_dir, "received_at", "created_at").where(F.col("created_at").isNotNull())
     lag = (F.unix_micros("received_at") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
     return (
         m.groupBy(F.window("received_at", "10 minutes").start.alias("window_start"))
@@ -188,56 +188,29 @@ def message_log_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None
 
 NEGATION = "not"
 NEGATION_FACTOR = -0.5
-LEXICON_MAP_MAX = 100_000
-
-
-def _scores_from_map(msgs: DataFrame, lexicon: DataFrame) -> DataFrame:
-    rows = lexicon.collect()
-    lex = F.create_map(*[x for r in rows for x in (F.lit(r.word), F.struct(F.lit(r.polarity).alias("p"), F.lit(r.subjectivity).alias("s")))])
-    msgs = msgs.select("id", tx.letter_tokens("text").alias("tok"))
-    tok = F.col("tok")
-    pairs = F.transform(tok, lambda t, i: F.struct(F.element_at(lex, t).alias("hit"), F.get(tok, i - 1).alias("prev")))
-    hits = F.filter(pairs, lambda x: x["hit"].isNotNull())
-    pol = F.transform(
-        hits, lambda x: F.when(x["prev"] == NEGATION, x["hit"]["p"] * NEGATION_FACTOR).otherwise(x["hit"]["p"])
-    )
-    sub = F.transform(hits, lambda x: x["hit"]["s"])
-    n = F.size(hits)
-
-    def mean(a: Column) -> Column:
-        return F.when(n > 0, F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x) / n).otherwise(F.lit(0.0))
-
-    return msgs.select("id", n.cast("int").alias("hits"), mean(pol).alias("polarity"), mean(sub).alias("subjectivity"))
-
-
-def _scores_from_join(msgs: DataFrame, lexicon: DataFrame) -> DataFrame:
-    tok = tx.letter_tokens("text")
-    exploded = msgs.select("id", F.posexplode_outer(tok).alias("i", "t"), tok.alias("tok"))
-    exploded = exploded.withColumn("prev", F.get(F.col("tok"), F.col("i") - 1)).drop("tok")
-    j = exploded.join(lexicon.withColumnRenamed("word", "t"), "t", "left")
-    p = F.when(F.col("prev") == NEGATION, F.col("polarity") * NEGATION_FACTOR).otherwise(F.col("polarity"))
-    return j.groupBy("id").agg(
-        F.count("polarity").cast("int").alias("hits"),
-        F.coalesce(F.avg(p), F.lit(0.0)).alias("polarity"),
-        F.coalesce(F.avg("subjectivity"), F.lit(0.0)).alias("subjectivity"),
-    )
 
 
 def sentiment_scores(msgs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Mean lexicon polarity and subjectivity of each message's letter tokens, with simple negation.
 
-    A lexicon of checked small size becomes a literal map evaluated per row (no
-    join, no shuffle); a larger one is joined to the exploded tokens instead.
+    Each token travels with the one before it to a join with the lexicon.
     """
-    if fits_broadcast(lexicon, LEXICON_MAP_MAX):
-        return _scores_from_map(msgs, lexicon)
-    return _scores_from_join(msgs, lexicon)
+    tokens = msgs.select("id", tx.letter_tokens("text").alias("tokens"))
+    before = F.concat(F.array(F.lit(None).cast("string")), F.col("tokens"))
+    pairs = tokens.select("id", F.explode_outer(F.arrays_zip(F.col("tokens").alias("word"), before.alias("before"))).alias("p"))
+    scored = pairs.select("id", "p.word", "p.before").join(lexicon, "word", "left")
+    polarity = F.when(F.col("before") == NEGATION, F.col("polarity") * NEGATION_FACTOR).otherwise(F.col("polarity"))
+    return scored.groupBy("id").agg(
+        F.count("polarity").cast("int").alias("hits"),
+        F.coalesce(F.avg(polarity), F.lit(0.0)).alias("polarity"),
+        F.coalesce(F.avg("subjectivity"), F.lit(0.0)).alias("subjectivity"),
+    )
 
 
 def message_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polarity and subjectivity of each message from the word lexicon."""
     lexicon = load(spark, data_dir, "lexicon").select("word", "polarity", "subjectivity")
-    return sentiment_scores(unique_messages(spark, data_dir), lexicon)
+    return sentiment_scores(unique_messages(spark, data_dir, "text"), lexicon)
 
 
 GUESS_LANGUAGES = {"en": "english", "fr": "french", "de": "german", "es": "spanish"}
@@ -252,7 +225,7 @@ def message_language_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.ml.feature import StopWordsRemover
 
-    msgs = unique_messages(spark, data_dir)
+    msgs = unique_messages(spark, data_dir, "lang", "text")
     tok = tx.letter_tokens("text")
     scores = []
     for code, name in sorted(GUESS_LANGUAGES.items()):

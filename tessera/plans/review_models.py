@@ -20,6 +20,8 @@ from tessera.session import model_folder, work_root
 
 SEED = 42
 
+ALL_TERMS = (1 << 31) - 1  # vocabularies keep every term of the training rows
+
 
 # --------------------------------------------------------------------------- integer ids
 
@@ -133,7 +135,7 @@ def text_stages(text_col: str = "review_text") -> list:
     return [
         Tokenizer(inputCol=text_col, outputCol="tokens"),
         StopWordsRemover(inputCol="tokens", outputCol="words"),
-        CountVectorizer(inputCol="words", outputCol="counts"),
+        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=ALL_TERMS),
         IDF(inputCol="counts", outputCol="features"),
     ]
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
-import time
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,24 +29,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def work_root(spark: SparkSession) -> str:
     """The shared folder where jobs write tables, models and checkpoints.
 
-    On a cluster this is ``spark.checkpoint.dir``, a folder every executor can
-    reach. Only when the session names none (a local run or a test) is a fresh
-    local folder made and registered as the checkpoint folder.
+    This is the session's checkpoint folder, however it was set. A cluster must have
+    one; a local run without one gets a fresh folder, used until its session ends.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="tessera-")
-        _LOCAL_ROOTS[sc.applicationId] = root
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-# Local fallback folders, one per application, made only when the session names none.
-_LOCAL_ROOTS: dict[str, str] = {}
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A folder for one run of one job, unique so that runs never collide."""
     return f"{work_root(spark)}/tessera/{job}/{uuid.uuid4().hex}"
@@ -60,12 +57,26 @@ def model_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/tessera/models/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def data_name(name: str, data_dir: str) -> str:
+    """A model's name for one input folder, so that models of other data are never taken for it."""
+    return f"{name}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def _files(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def mark_saved(spark: SparkSession, folder: str) -> None:
+    """Note that a model version was written to its end."""
+    place, files = _files(spark, f"{folder}/_SAVED")
+    files.create(place, True).close()
+
+
 def latest_model_folder(spark: SparkSession, name: str) -> str | None:
-    """The most recently saved version of a model, or None when there is none."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(f"{work_root(spark)}/tessera/models/{name}")
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
+    """The most recently saved complete version of a model, or None when there is none."""
+    base, files = _files(spark, f"{work_root(spark)}/tessera/models/{name}")
+    if not files.exists(base):
         return None
-    versions = sorted(s.getPath().toString() for s in fs.listStatus(base) if s.isDirectory())
-    return versions[-1] if versions else None
+    versions = sorted((s.getPath().toString() for s in files.listStatus(base) if s.isDirectory()), reverse=True)
+    return next((v for v in versions if files.exists(_files(spark, f"{v}/_SAVED")[0])), None)

@@ -1,38 +1,30 @@
 """Trending hashtags: a top 10 per 20-second window sliding every 10 seconds, kept up to date.
 
-Each micro-batch is handled in ``foreachBatch`` with ordinary DataFrame work:
-
-1. parse the batch's lines and keep each message id's first delivery
-   (smallest seq) within the batch;
-2. drop ids already seen in earlier batches, looking back only as far as the
-   watermark horizon on arrival time, which bounds the dedup state;
-3. count hashtags per (window, tag) for the new messages;
-4. re-rank only the windows the batch touched, merge them with the open windows
-   of the previous batch, move windows closed for longer than the watermark to an
-   append-only final table, and publish final plus open windows as the SQL view
-   ``global_temp.trending_hashtags``.
-
-Every write of batch ``b`` goes to a folder named for ``b`` and is an
-overwrite, and reads see only batches before ``b``; so when a restart replays a
-batch from the checkpoint, it rewrites the same folders and nothing is counted
-twice.
+The stream appends the tagged messages it receives to a table, once each even over restarts (Spark's
+file sink). The ranking is a view over that table, published as ``global_temp.trending_hashtags``:
+it counts each message in the windows of its first delivery, whichever file brought it first. The
+table is partitioned by hour of arrival, so a reader who asks for recent windows with ``ranking``
+and ``since`` reads only those hours.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.plans.messages import first_deliveries, hashtags, parse_messages
 from tessera.session import run_folder
-from tessera.streaming.source import message_stream, path_exists
+from tessera.streaming.source import message_stream
 
 WINDOW = "20 seconds"
 SLIDE = "10 seconds"
 TOP = 10
-# How far back (arrival time) an id is remembered to drop its redeliveries.
-WATERMARK_SECONDS = 3600
 VIEW = "trending_hashtags"
+# A message may be delivered again this long after its first delivery.
+REDELIVERY = dt.timedelta(hours=1)
+TAGGED = "id bigint, seq bigint, received_at timestamp, text string, hour timestamp"
 
 
 def windowed_tag_counts(msgs: DataFrame) -> DataFrame:
@@ -53,138 +45,39 @@ def rank_windows(counts: DataFrame, top: int = TOP) -> DataFrame:
     )
 
 
-class TopHashtags:
-    """The ``foreachBatch`` handler; its state lives in tables under ``out``."""
-
-    def __init__(self, out: str, watermark_seconds: int = WATERMARK_SECONDS, top: int = TOP):
-        self.out = out
-        self.seen = f"{out}/state/seen"
-        self.counts = f"{out}/state/counts"
-        self.current = f"{out}/top10/current"
-        self.final = f"{out}/top10/final"
-        self.watermark_seconds = watermark_seconds
-        self.top = top
-
-    def _earlier(self, spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-        if not path_exists(spark, path):
-            return None
-        return spark.read.parquet(path).where(F.col("batch") < batch_id)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        candidates = first_deliveries(parse_messages(batch)).select("id", "seq", "received_at", "text").persist()
-        earliest = None
-        try:
-            fresh = candidates
-            seen = self._earlier(spark, self.seen, batch_id)
-            earliest = candidates.agg(F.min("received_at")).first()[0]
-            if seen is not None and earliest is not None:
-                # Ids first seen more than the watermark before this batch's arrivals are forgotten;
-                # the filter reaches the Parquet reader, so old state is skipped, not scanned.
-                horizon = F.lit(earliest) - F.make_interval(secs=F.lit(self.watermark_seconds))
-                fresh = candidates.join(seen.where(F.col("received_at") >= horizon).select("id"), "id", "left_anti")
-            fresh.select("id", "received_at").write.mode("overwrite").parquet(f"{self.seen}/batch={batch_id}")
-            windowed_tag_counts(fresh).write.mode("overwrite").parquet(f"{self.counts}/batch={batch_id}")
-        finally:
-            candidates.unpersist()
-        mine = spark.read.parquet(f"{self.counts}/batch={batch_id}")
-        touched = mine.select("window_start").distinct()
-        first = mine.agg(F.min("window_start")).first()[0]
-        if first is None:
-            return
-        # Only windows this batch touched are re-ranked; the range filter reaches the
-        # Parquet reader, so older count files are skipped rather than scanned.
-        everything = spark.read.parquet(self.counts).where(
-            (F.col("batch") <= batch_id) & (F.col("window_start") >= F.lit(first))
-        )
-        totals = (
-            everything.join(touched, "window_start", "left_semi")
-            .groupBy("window_start", "window_end", "tag")
-            .agg(F.sum("occurrences").cast("bigint").alias("occurrences"))
-        )
-        ranks = rank_windows(totals, self.top)
-        # Merge with the open windows of the previous batch: re-ranked windows replace their old rows.
-        prev = latest_batch(spark, self.current, below=batch_id)
-        if prev is not None:
-            still = spark.read.parquet(f"{self.current}/batch={prev}").join(touched, "window_start", "left_anti")
-            ranks = still.unionByName(ranks)
-        ranks = ranks.persist()
-        try:
-            # Windows that closed more than the watermark before this batch's arrivals can no longer
-            # change: they move to the append-only final table, so the open table stays bounded.
-            cutoff = F.lit(earliest) - F.make_interval(secs=F.lit(self.watermark_seconds))
-            closed = F.col("window_end") < cutoff
-            ranks.where(closed).write.mode("overwrite").parquet(f"{self.final}/batch={batch_id}")
-            ranks.where(~closed).write.mode("overwrite").parquet(f"{self.current}/batch={batch_id}")
-        finally:
-            ranks.unpersist()
-        publish(spark, self.out)
-
-
-def latest_batch(spark: SparkSession, path: str, below: int | None = None) -> int | None:
-    """The largest batch id with a folder ``batch=<id>`` under ``path`` (below ``below`` if given)."""
-    if not path_exists(spark, path):
-        return None
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch="):
-            n = int(name.split("=", 1)[1])
-            if below is None or n < below:
-                ids.append(n)
-    return max(ids) if ids else None
-
-
-COLUMNS = ["window_start", "window_end", "rank", "tag", "occurrences"]
-
-
-def current_top(spark: SparkSession, out: str) -> DataFrame | None:
-    """The ranking of every window: closed windows from the final table, open ones from the latest batch."""
-    last = latest_batch(spark, f"{out}/top10/current")
-    parts = []
-    if last is not None:
-        parts.append(spark.read.parquet(f"{out}/top10/current/batch={last}").select(*COLUMNS))
-    if path_exists(spark, f"{out}/top10/final"):
-        parts.append(spark.read.parquet(f"{out}/top10/final").select(*COLUMNS))
-    if not parts:
-        return None
-    top = parts[0]
-    for p in parts[1:]:
-        top = top.unionByName(p)
-    return top
+def tagged_messages(lines: DataFrame) -> DataFrame:
+    """Every delivery of a message with a hashtag, with the hour it arrived."""
+    msgs = parse_messages(lines).where(F.size(hashtags(F.col("text"))) > 0)
+    return msgs.select("id", "seq", "received_at", "text", F.date_trunc("hour", "received_at").alias("hour"))
 
 
-def publish(spark: SparkSession, out: str) -> None:
-    top = current_top(spark, out)
-    if top is not None:
-        top.createOrReplaceGlobalTempView(VIEW)
+def ranking(spark: SparkSession, out: str, since: dt.datetime | None = None) -> DataFrame:
+    """The current top 10 of every window, or of those that start at ``since`` or later."""
+    tagged = spark.read.schema(TAGGED).parquet(f"{out}/tagged")
+    if since is not None:
+        tagged = tagged.where(F.col("hour") >= F.date_trunc("hour", F.lit(since - REDELIVERY)))
+    top = rank_windows(windowed_tag_counts(first_deliveries(tagged.drop("hour"))))
+    return top if since is None else top.where(F.col("window_start") >= F.lit(since))
 
 
 def trending_hashtags_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Run the trending-hashtags stream over the files present and return the current top 10.
+    """Take in the message files that are new since the last run and return the current top 10.
 
-    ``out_dir`` holds the checkpoint, the dedup and count state and the
-    published table; reusing it resumes the stream without double counting.
+    ``out_dir`` holds the table and the stream's checkpoint; reusing it continues the stream.
     """
     out = out_dir or run_folder(spark, "trending_hashtags")
-    handler = TopHashtags(out)
     query = (
-        message_stream(spark, data_dir, files_per_batch)
-        .writeStream.foreachBatch(handler)
+        tagged_messages(message_stream(spark, data_dir, files_per_batch))
+        .writeStream.format("parquet")
+        .partitionBy("hour")
         .option("checkpointLocation", f"{out}/checkpoint")
+        .option("path", f"{out}/tagged")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    top = current_top(spark, out)
-    if top is None:
-        return spark.createDataFrame(
-            [], "window_start timestamp, window_end timestamp, rank int, tag string, occurrences bigint"
-        )
+    top = ranking(spark, out)
     top.createOrReplaceGlobalTempView(VIEW)
     return top

@@ -9,8 +9,9 @@ from tessera.plans.messages import TRACKED_TERMS, parse_messages
 from tessera.session import run_folder
 from tessera.streaming.source import message_stream
 
-# Redeliveries arrive minutes after the first copy; ids are remembered this long (arrival time).
-DEDUP_HORIZON = "1 hour"
+# How long an id is remembered after its message was processed. Message times play no part in this,
+# so files may come in any order and old messages are never dropped as late.
+REMEMBER_IDS = "7 days"
 
 
 def mentions_any(text: Column, terms: tuple[str, ...]) -> Column:
@@ -26,11 +27,12 @@ def tracked_messages(stream: DataFrame, terms: tuple[str, ...] = TRACKED_TERMS)
     """Parsed messages mentioning a tracked term, each id once; malformed lines never pass.
 
     Copies of a message carry the same payload, so keeping any one copy gives
-    the same row. Dedup state is bounded by a watermark on arrival time.
+    the same row. Spark forgets an id some days after it was processed.
     """
     kept = parse_messages(stream).where(mentions_any(F.col("text"), terms))
     return (
-        kept.withWatermark("received_at", DEDUP_HORIZON)
+        kept.withColumn("processed_at", F.current_timestamp())
+        .withWatermark("processed_at", REMEMBER_IDS)
         .dropDuplicatesWithinWatermark(["id"])
         .select("id", "created_at", "screen_name", "text")
     )

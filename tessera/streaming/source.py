@@ -9,21 +9,13 @@ from tessera.sources.tables import SCHEMAS
 MESSAGE_FILES = "messages*.parquet"
 
 
-def message_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw message lines as a streaming DataFrame over the Parquet files of ``data_dir``.
+def message_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw message lines as a streaming DataFrame over the Parquet tables ``messages*`` of ``data_dir``.
 
-    Each new file matching ``messages*.parquet`` becomes part of a micro-batch;
-    the schema is declared, so no inference runs on a stream.
+    A table may be one file or a folder of files. A run takes all files that are new to it at once
+    unless ``files_per_batch`` limits them; the schema is declared, so nothing is inferred.
     """
-    return (
-        spark.readStream.schema(SCHEMAS["messages"])
-        .option("pathGlobFilter", MESSAGE_FILES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
-    )
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    reader = spark.readStream.schema(SCHEMAS["messages"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{MESSAGE_FILES}")

@@ -50,14 +50,14 @@ def same_rows(spark_df, data_dir: str, sql: str, rel_tol: float = 1e-6) -> None:
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
     got = [tuple(r) for r in spark_df.collect()]
     assert len(got) == len(expected), (len(got), len(expected))
-    g = sorted((tuple(_norm(v) for v in r) for r in got), key=_key)
-    e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
+    by_rounded = lambda r: _key(tuple(_norm(v) for v in r))
+    g, e = sorted(got, key=by_rounded), sorted(expected, key=by_rounded)
     for a, b in zip(g, e):
         for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, (float, int)):
+            if isinstance(x, float) and isinstance(y, (float, int)) and not math.isnan(x):
                 assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-6), (a, b)
             else:
-                assert x == y, (a, b)
+                assert _norm(x) == _norm(y), (a, b)
 
 
 def slug(name: str) -> str:

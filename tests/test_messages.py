@@ -24,17 +24,6 @@ def test_matches_sql(spark, job, sql, data_dir):
     same_rows(job(spark, data_dir), data_dir, sql)
 
 
-def test_sentiment_join_path_equals_map_path(spark, sf001):
-    msgs = ms.unique_messages(spark, sf001)
-    lex = ms.load(spark, sf001, "lexicon")
-    a = sorted(ms._scores_from_map(msgs, lex).collect())
-    b = sorted(ms._scores_from_join(msgs, lex).collect())
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        assert x.id == y.id and x.hits == y.hits
-        assert abs(x.polarity - y.polarity) < 1e-9 and abs(x.subjectivity - y.subjectivity) < 1e-9
-        assert -1 <= x.polarity <= 1 and 0 <= x.subjectivity <= 1
-
 
 def test_language_guess_mostly_agrees_with_declared(spark, sf001):
     rows = ms.message_language_guess(spark, sf001).collect()

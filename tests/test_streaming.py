@@ -66,3 +66,28 @@ def test_keyword_stream_equals_batch_and_restarts(spark, tmp_path):
     assert want.count() > 0
     again = kw.keyword_tracking_stream(spark, DATA, out)
     assert again.count() == want.count()
+
+
+def test_streams_take_a_folder_table_and_files_out_of_time_order(spark, tmp_path):
+    parts = tmp_path / "parts"
+    parts.mkdir()
+    _split_copy(spark, DATA, str(parts), parts=3)
+    src = tmp_path / "src"
+    (src / "messages.parquet").mkdir(parents=True)
+    out = str(tmp_path / "run")
+    for part in (2, 0, 1):  # the latest messages come first
+        (parts / f"messages-{part}.parquet").rename(src / "messages.parquet" / f"part-{part}.parquet")
+        top = ht.trending_hashtags_stream(spark, str(src), f"{out}/tags")
+        tracked = kw.keyword_tracking_stream(spark, str(src), f"{out}/keywords")
+    assert sorted(top.collect()) == sorted(_batch_top(spark, DATA).collect())
+    msgs = ms.unique_messages(spark, DATA)
+    want = msgs.where(kw.mentions_any(F.col("text"), ms.TRACKED_TERMS)).select("id", "created_at", "screen_name", "text")
+    assert sorted(tracked.collect()) == sorted(want.collect())
+
+
+def test_ranking_since_a_time_equals_the_same_windows_of_the_whole(spark, tmp_path):
+    whole = ht.trending_hashtags_stream(spark, DATA, str(tmp_path / "run")).collect()
+    starts = sorted({r.window_start for r in whole})
+    since = starts[len(starts) // 2]
+    recent = ht.ranking(spark, str(tmp_path / "run"), since).collect()
+    assert sorted(recent) == sorted(r for r in whole if r.window_start >= since)
