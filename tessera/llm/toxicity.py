@@ -39,23 +39,28 @@ class SentenceModel:
         self.weights, self.bias = weights, bias
 
     @classmethod
-    def fit(cls, texts: list[str], toxic: np.ndarray, passes: int = 200, rate: float = 0.1, decay: float = 1e-4) -> SentenceModel:
+    def fit(cls, texts: list[str], toxic: np.ndarray, passes: int = 500, rate: float = 0.1, decay: float = 1e-4) -> SentenceModel:
         """Maximise the likelihood of the documents' labels by gradient steps over all sentences."""
-        bags = [[parts(s) for s in SENTENCE.findall(t)] for t in texts]
-        seen, seen_toxic = Counter(), Counter()
-        for bag, bad in zip(bags, toxic):
-            words = set().union(*bag)
-            seen.update(words)
-            seen_toxic.update(words if bad else ())
+        of_toxic = Counter(w for t, bad in zip(texts, toxic) if bad for w in parts(t))
+        often = {w for w, n in of_toxic.items() if n >= LEAST_DOCS}
+        seen = Counter(w for t in texts for w in often & parts(t))
         names = []
-        for w, n in sorted(seen_toxic.items()):
-            share = seen[w] / len(bags)
+        for w in sorted(often):
+            share = seen[w] / len(texts)
             spread = (toxic.sum() * share * (1 - share)) ** 0.5
-            if n >= LEAST_DOCS and n - toxic.sum() * share > LEAST_EXCESS * spread:
+            if of_toxic[w] - toxic.sum() * share > LEAST_EXCESS * spread:
                 names.append(w)
         number = {w: i for i, w in enumerate(names)}
-        doc = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
-        found = [[number[w] for w in s if w in number] for bag in bags for s in bag]
+        # Sentences without any of the words all have the same odds, so their number is enough.
+        found, doc, plain = [], [], np.zeros(len(texts))
+        for i, text in enumerate(texts):
+            sentences = SENTENCE.findall(text)
+            known = [] if number.keys().isdisjoint(parts(text)) else [number.keys() & parts(s) for s in sentences]
+            known = [sorted(number[w] for w in words) for words in known if words]
+            found += known
+            doc += [i] * len(known)
+            plain[i] = len(sentences) - len(known)
+        doc = np.array(doc, np.int64)
         sentence = np.repeat(np.arange(len(found)), [len(f) for f in found])
         word = np.fromiter((w for f in found for w in f), np.int64, len(sentence))
         values = np.zeros(len(names) + 1)
@@ -63,10 +68,10 @@ class SentenceModel:
         first, second = np.zeros_like(values), np.zeros_like(values)
         for step in range(1, passes + 1):
             z = values[-1] + np.bincount(sentence, values[word], len(found))
-            evidence = np.bincount(doc, np.logaddexp(0, z), len(bags))  # minus the log of no toxic sentence
+            evidence = np.bincount(doc, np.logaddexp(0, z), len(texts)) + plain * np.logaddexp(0, values[-1])  # minus the log of no toxic sentence
             pull = np.where(toxic, 1 / np.expm1(np.maximum(evidence, 1e-9)), -1.0)
             slope = pull[doc] / (1 + np.exp(-z))
-            gradient = np.append(np.bincount(word, slope[sentence], len(names)), slope.sum()) / len(bags)
+            gradient = np.append(np.bincount(word, slope[sentence], len(names)), slope.sum() + (pull * plain).sum() / (1 + np.exp(-values[-1]))) / len(texts)
             gradient[:-1] -= decay * values[:-1]
             first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient**2
             values += rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
