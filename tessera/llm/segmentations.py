@@ -30,7 +30,7 @@ SPACE = "▁"  # the model's mark for a space
 RUN_CHARS = 64  # longer runs without a space are cut into parts of this many characters
 WORD = re.compile(f"{SPACE}*[^{SPACE}]{{1,{RUN_CHARS}}}|{SPACE}{{1,{RUN_CHARS}}}")
 SCALE = 1000.0  # keeps products of small piece probabilities in range
-BATCH_CHARS = 5_000_000  # characters whose words are worked out together
+BATCH_CHARS = 1_000_000  # characters whose words are worked out together
 SLOT_BITS = 18
 SLOT_MASK = np.uint64((1 << SLOT_BITS) - 1)
 STEP = np.uint64(0x9E3779B97F4A7C15)  # multiplier of the rolling hash that finds pieces
