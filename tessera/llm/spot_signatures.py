@@ -90,9 +90,10 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Columns: the id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next. NULL
     counts as an empty text. Repeated rows each get the same result.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    kind = dict(docs.dtypes)[id_col]
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     none = F.lit(-(1 << 63))  # stands for a NULL id in joins
-    rows = rows.select("id", F.coalesce(F.col("id").cast("bigint"), none).alias("key"), F.xxhash64("text").alias("mark"), "text")
+    rows = rows.select(F.coalesce("id", none).alias("key"), F.xxhash64("text").alias("mark"), "text")
     nexts = following(rows.select(F.col("key").alias("id"), "mark", F.length("text").alias("n_chars")))
     nexts = nexts.select(
         F.col("id").alias("of_id"), F.col("mark").alias("of_mark"), "next_id", "next_mark", F.floor(F.col("n_chars") / 4).cast("int").alias("cut")
@@ -104,7 +105,7 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     heads = heads.dropDuplicates(["of_id", "of_mark"])
     both = rows.join(heads, (rows["key"] == heads["of_id"]) & (rows["mark"] == heads["of_mark"]))
     edited = F.concat(F.left("text", F.length("text") - F.col("cut")), F.col("head"))
-    made = add_signatures(both.select("id", "text", edited.alias("edited"), "next_signs"), "text", "signs")
+    made = add_signatures(both.select(F.nullif("key", none).cast(kind).alias("id"), "text", edited.alias("edited"), "next_signs"), "text", "signs")
     made = made.select("id", F.length("text").cast("bigint").alias("n_chars"), "edited", "signs", "next_signs")
     made = add_signatures(made.withColumn("edited_sha256", F.sha2("edited", 256)), "edited", "edited_signs")
     return made.select(
