@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import read, save
+from tessera.operators.joins import lookup_join
 
 LEAST_PAGES = 3  # an element on so many pages of a host may belong to its template
 LEAST_SHARE = 0.2  # if that is also this share of the host's pages
@@ -194,7 +195,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     rows = rows.withColumn("host", host_of(F.col("url")))
     # Per host: what remains after the share test is bounded by what 1 / LEAST_SHARE pages can hold.
-    sites = site_elements(rows.select("host", "html")).groupBy("host").agg(F.collect_set("mark").alias("site"))
+    sites = save(site_elements(rows.select("host", "html")).groupBy("host").agg(F.collect_set("mark").alias("site")), "sites")
 
     def text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,7 +207,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(found, pa.string())], ["id", "url", "text"])
 
     kind = dict(rows.dtypes)["id"]
-    made = rows.join(sites, "host", "left").mapInArrow(text, f"id {kind}, url string, text string")
+    made = lookup_join(rows, sites, "host").mapInArrow(text, f"id {kind}, url string, text string")
     return made.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
