@@ -2,8 +2,9 @@
 
 A text's lattice holds every way to write it with the model's pieces. Each full path gets its
 log-probability plus Gumbel noise, and the k largest sums are k distinct samples. They are found best
-first: a set of paths that share a beginning has a known total probability, so the largest sum in the
-set can be drawn before its paths are looked at, and only the set with the largest is opened.
+first: the total probability of all paths that leave a known one between two of its places is known, so
+the largest sum in such a set can be drawn before its paths are looked at, and only the set with the
+largest is opened. Paths of all texts in a batch are drawn together.
 
 The model's merge ranks stand in for piece frequencies (a Zipf law), so paths of few and common pieces
 are likelier. Noise depends on the row's key and the seed alone, not on partitions or order.
@@ -11,10 +12,13 @@ are likelier. Noise depends on the row's key and the seed alone, not on partitio
 
 from __future__ import annotations
 
+import heapq
+import math
 import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +32,7 @@ from tessera.llm.common import read
 
 SPACE = "▁"  # the model's mark for a space
 RUN_CHARS = 64  # longer runs without a space are cut into parts of this many characters
-WORD = re.compile(f"{SPACE}*[^{SPACE}]{{1,{RUN_CHARS}}}|{SPACE}{{1,{RUN_CHARS}}}")
+WORD = re.compile(f"{SPACE}{{0,{RUN_CHARS - 1}}}[^{SPACE}]{{1,{RUN_CHARS}}}|{SPACE}{{1,{RUN_CHARS}}}")
 SCALE = 1000.0  # keeps products of small piece probabilities in range
 BATCH_CHARS = 1_000_000  # characters whose words are worked out together
 SLOT_BITS = 18
@@ -36,6 +40,13 @@ SLOT_MASK = np.uint64((1 << SLOT_BITS) - 1)
 STEP = np.uint64(0x9E3779B97F4A7C15)  # multiplier of the rolling hash that finds pieces
 
 
+def uniform(numbers: np.ndarray) -> np.ndarray:
+    """Evenly spread values from 0 to 1 for these unsigned 64-bit numbers (the SplitMix64 mix)."""
+    mixed = (numbers ^ numbers >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return (mixed >> np.uint64(11)) * 2.0**-53
+
+
 class Lattices:
     """Ways to write words with the model's pieces.
 
@@ -113,7 +124,7 @@ class Lattices:
                 ids[k, where] = self.ids[found]
                 shares[k, where] = self.shares[found] * SCALE ** (k + 1) * mass[d - k - 1][where]
             bytes_only = np.flatnonzero(shares[0] == 0)
-            ids[0, bytes_only] = -letters[d][bytes_only].astype(np.int32)
+            ids[0, bytes_only] = -1 - letters[d][bytes_only].astype(np.int32)
             shares[0, bytes_only] = self.rare * SCALE * mass[d - 1][bytes_only]
             best, every = shares.argmax(0), np.arange(n)
             shares, ids = shares.T.copy(), ids.T
@@ -135,90 +146,120 @@ class Lattices:
             made += len(at)
         self.upto, self.piece, self.next = np.concatenate(upto), np.concatenate(piece), np.concatenate(to).astype(np.int64)
         self.first, self.likely = np.concatenate([*first, [made]]).astype(np.int32), np.concatenate(likely).astype(np.int64)
-        self.low, self.high, self.chance = (np.concatenate(v).astype(np.float32) for v in (low, high, chance))
+        self.low, self.high = np.concatenate(low), np.concatenate(high)
+        self.cost = -np.log(np.concatenate(chance))  # minus the log-probability of each choice
         states = np.empty(len(words), np.int64)
         states[order] = offsets[sizes[order]] + np.arange(len(words))
         return states
 
-    def draw(self, states: np.ndarray, noise: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """One random path through each word: its choices and the states they were made in."""
+    def draw(self, states: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One random path through each word: its choices, the states they were made in, where words start.
+
+        ``noise`` has a number per word, which settles the word's path.
+        """
         words, steps = np.arange(len(states)), []
         taken = np.zeros(len(states), np.int64)
         while len(words):
-            picked = noise.random(len(states), np.float32)
+            picked = uniform(noise)
             choice = self.likely.take(states)
             (other,) = ((picked < self.low.take(states)) | (picked >= self.high.take(states))).nonzero()
             if len(other):
-                choice[other] = self.upto.searchsorted(states.take(other) + picked.take(other).astype(np.float64), side="right")
+                choice[other] = self.upto.searchsorted(states.take(other) + picked.take(other), side="right")
             steps.append((words, choice, states))
             states = self.next.take(choice)
             (more,) = states.nonzero()
             taken[words] += 1
-            words, states = words.take(more), states.take(more)
-        places = taken.cumsum() - taken
-        choices, made_in = np.empty(taken.sum(), np.int64), np.empty(taken.sum(), np.int64)
+            words, states, noise = words.take(more), states.take(more), noise.take(more) + STEP
+        starts = np.concatenate([[0], taken.cumsum()])
+        choices, made_in = np.empty(starts[-1], np.int64), np.empty(starts[-1], np.int64)
         for step, (words, choice, states) in enumerate(steps):
-            at = places.take(words) + step
+            at = starts.take(words) + step
             choices[at], made_in[at] = choice, states
-        return choices, made_in
-
-
-def below(mass: np.ndarray, top: float, noise: np.random.Generator) -> np.ndarray:
-    """Largest noisy sums of sets with these log-masses, given that none exceeds ``top``."""
-    with np.errstate(divide="ignore", invalid="ignore"):
-        drawn = mass - np.log(np.exp(mass - top) - np.log(noise.random(len(mass))))
-    return np.where(mass > -np.inf, drawn, -np.inf)
-
-
-def sample_paths(lattices: Lattices, words: np.ndarray, k: int, noise: np.random.Generator) -> list[tuple]:
-    """Up to ``k`` distinct paths through the words: (choices, log-probability, inclusion probability).
-
-    ``words`` are the words' states. The inclusion probability is that of a path being among the
-    samples, given the first sum that was left out.
-    """
-    found, top = [], float(-np.log(noise.exponential()))
-    choices, states = lattices.draw(words, noise)
-    ends = (lattices.next.take(choices) == 0).nonzero()[0]  # where each word's last piece stands
-    sets = []  # unopened sets: paths that leave a found path at one of its places
-
-    def add(choices, states, ends, start, before, top) -> None:
-        with np.errstate(divide="ignore"):
-            chance = lattices.chance.take(choices[start:])
-            passed = before + np.concatenate([[0.0], np.cumsum(np.log(chance), dtype=np.float64)])
-            mass = passed[:-1] + np.log(np.maximum(1 - chance, 0) * (chance < 1 - 1e-6))
-        if len(found):  # the set it came from still holds the other ways to leave that place
-            mass[0] = -np.inf
-        found.append((choices, float(passed[-1])))
-        sets.append({"path": (choices, states, ends), "start": start, "before": passed[:-1], "sums": below(mass, top, noise), "left": {}})
-
-    add(choices, states, ends, 0, 0.0, top)
-    while True:
-        best = max(range(len(sets)), key=lambda i: sets[i]["sums"].max(initial=-np.inf))
-        sums = sets[best]["sums"]
-        at = int(sums.argmax()) if len(sums) else 0
-        top = float(sums[at]) if len(sums) else -np.inf
-        if len(found) == k or top == -np.inf:
-            return [(c, p, float(-np.expm1(-np.exp(min(p - top, 700.0))))) for c, p in found]
-        opened = sets[best]
-        (choices, states, ends), place, before = opened["path"], at + opened["start"], float(opened["before"][at])
-        left = opened["left"].setdefault(at, [int(choices[place])])  # choices already taken here
+        return choices, made_in, starts
+
+
+class Search:
+    """The paths found in one text's lattice and the sets of paths not opened yet, largest sum first."""
+
+    def __init__(self, lattices: Lattices, words: np.ndarray, seed: int):
+        self.lattices, self.words, self.noise = lattices, words, Random(seed)
+        self.top = -math.log(self.noise.expovariate(1.0))  # the sum of the path found last
+        self.head = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.found, self.sets = [], []
+
+    def keep(self, mass: float, *what) -> None:
+        """Keep a set of this log-mass, with its largest sum, which can't exceed the last path's."""
+        largest = mass - math.log(math.exp(mass - self.top) + self.noise.expovariate(1.0))
+        heapq.heappush(self.sets, (-largest, self.noise.random(), *what))
+
+    def keep_leaving(self, path: tuple, start: int, end: int) -> None:
+        """Keep the set of paths that leave ``path`` at one of its places from ``start`` to before ``end``."""
+        cost = path[2]
+        if cost[end] > cost[start]:
+            self.keep(math.log(-math.expm1(cost[start] - cost[end])) - cost[start], path, start, end, None)
+
+    def add(self, choices: np.ndarray, states: np.ndarray) -> None:
+        """Add the path that goes on with these choices from the place last opened."""
+        start = len(self.head[0])
+        choices, states = np.concatenate([self.head[0], choices]), np.concatenate([self.head[1], states])
+        path = choices, states, np.concatenate([[0.0], self.lattices.cost.take(choices).cumsum()])
+        self.found.append(path)
+        self.keep_leaving(path, start, len(choices))
+
+    def open(self) -> np.ndarray | None:
+        """Open the set with the largest sum; returns the words (states) left to draw, None if no path is left."""
+        if not self.sets:
+            return None
+        largest, _, path, place, end, taken = heapq.heappop(self.sets)
+        self.top = -largest
+        choices, states, cost = path
+        if taken is None:  # find the place at which the new path leaves this one
+            start, share = place, 1.0 - self.noise.random()
+            goal = cost[start] - math.log1p(share * math.expm1(cost[start] - cost[end]))
+            goal = min(max(goal, np.nextafter(cost[start], np.inf)), cost[end])
+            place = start + int(cost[start + 1 : end + 1].searchsorted(goal))
+            taken = [int(choices[place])]
+            self.keep_leaving(path, start, place)
+            self.keep_leaving(path, place + 1, end)
         state = int(states[place])
-        options = np.arange(lattices.first[state], lattices.first[state + 1])
-        shares = lattices.chance[options].astype(np.float64)
-        shares[np.isin(options, left)] = 0
-        choice = int(options[min(np.searchsorted(np.cumsum(shares), noise.random() * shares.sum(), side="right"), len(options) - 1)])
-        left.append(choice)
-        rest = shares.sum() - shares[options == choice].sum()
-        with np.errstate(divide="ignore"):
-            mass = np.array([before + np.log(rest if rest > 1e-6 else 0.0)])
-        opened["sums"][at] = below(mass, top, noise)[0]
-        word = int(np.searchsorted(ends, place))
-        after = int(lattices.next[choice])
-        tail = np.concatenate([[after] if after else [], words[word + 1 :]]).astype(np.int64)
-        new_choices, new_states = lattices.draw(tail, noise)
-        choices = np.concatenate([choices[:place], [choice], new_choices])
-        states = np.concatenate([states[:place], [state], new_states])
-        add(choices, states, (lattices.next.take(choices) == 0).nonzero()[0], place, before, top)
+        options = [i for i in range(self.lattices.first[state], self.lattices.first[state + 1]) if i not in taken]
+        shares = np.exp(-self.lattices.cost[options])
+        at = min(int(shares.cumsum().searchsorted(self.noise.random() * shares.sum(), side="right")), len(options) - 1)
+        if len(options) > 1:
+            self.keep(math.log(np.delete(shares, at).sum()) - cost[place], path, place, end, [*taken, options[at]])
+        self.head = np.append(choices[:place], options[at]), states[: place + 1]
+        done = int((self.lattices.next.take(self.head[0]) == 0).sum())  # words that the new path has ended
+        inside = int(self.lattices.next[options[at]])
+        return np.concatenate([[inside], self.words[done + 1 :]]) if inside else self.words[done:]
+
+    def samples(self) -> list[tuple]:
+        """(choices, log-probability, inclusion probability) of the paths found, in order."""
+        left_out = -self.sets[0][0] if self.sets else -math.inf
+        return [(choices, -float(cost[-1]), -math.expm1(-math.exp(min(-cost[-1] - left_out, 700.0)))) for choices, _, cost in self.found]
+
+
+def sample_paths(lattices: Lattices, texts: list[np.ndarray], seeds: list[int], k: int) -> list[list[tuple]]:
+    """For each text up to ``k`` distinct paths: (choices, log-probability, inclusion probability).
+
+    A text is given as its words' states. The inclusion probability is that of a path being among the
+    samples, given the first sum that was left out. A text's seed alone settles its samples.
+    """
+    searches = [Search(lattices, words, seed) for words, seed in zip(texts, seeds)]
+    open_ = list(zip(searches, texts))
+    for n in range(k):
+        if n:
+            open_ = [(search, rest) for search, _ in open_ if (rest := search.open()) is not None]
+        if not open_:
+            break
+        sizes = np.array([len(rest) for _, rest in open_])
+        bounds = np.concatenate([[0], sizes.cumsum()])
+        numbers = np.array([search.noise.getrandbits(64) for search, _ in open_], np.uint64)
+        place = (np.arange(bounds[-1]) - bounds[:-1].repeat(sizes)).astype(np.uint64)
+        noise = numbers.repeat(sizes) + place * np.uint64(2 * RUN_CHARS) * STEP  # a word has fewer choices than that
+        choices, states, starts = lattices.draw(np.concatenate([rest for _, rest in open_]).astype(np.int64), noise)
+        for (search, _), a, b in zip(open_, starts[bounds[:-1]], starts[bounds[1:]]):
+            search.add(choices[a:b], states[a:b])
+    return [search.samples() for search in searches]
 
 
 @cache
@@ -228,10 +269,14 @@ def lattices_of(model: str) -> Lattices:
 
 def piece_ids(lattices: Lattices, choices: np.ndarray) -> np.ndarray:
     ids = lattices.piece[choices]
-    if len(ids) and ids.min() < 0:  # characters without a piece are written as bytes
-        first = lattices.model.piece_to_id("<0x00>")
-        ids = np.concatenate([[i] if i >= 0 else [first + b for b in chr(-i).encode()] for i in ids.tolist()])
-    return ids.astype(np.int32)
+    (odd,) = (ids < 0).nonzero()
+    if len(odd):  # characters without a piece are written as bytes
+        written = [chr(-1 - i).encode() for i in ids[odd].tolist()]
+        sizes = np.ones(len(ids), np.int64)
+        sizes[odd] = [len(w) for w in written]
+        ids = ids.repeat(sizes)
+        ids[ids < 0] = lattices.model.piece_to_id("<0x00>") + np.frombuffer(b"".join(written), np.uint8).astype(np.int32)
+    return ids
 
 
 def sample_segmentations(
@@ -262,12 +307,9 @@ def sample_segmentations(
             words = WORD.findall(SPACE + text.replace(" ", SPACE)) if (text := text.as_py()) else []
             texts.append(np.array([known.setdefault(w, len(known)) for w in words], np.int32))
         states = lattices.load(list(known))
-        for key, words in zip(keys, texts):
-            if not len(words):
-                rows.append((key, 0, np.zeros(0, np.int32), 0.0, 1.0))
-                continue
-            noise = np.random.Generator(np.random.PCG64(xxhash.xxh64_intdigest(f"{key}", seed)))
-            for n, (choices, log_prob, kept) in enumerate(sample_paths(lattices, states[words], k, noise)):
+        seeds = [xxhash.xxh64_intdigest(f"{key}", seed) for key in keys]
+        for key, samples in zip(keys, sample_paths(lattices, [states[words] for words in texts], seeds, k)):
+            for n, (choices, log_prob, kept) in enumerate(samples):
                 rows.append((key, n, piece_ids(lattices, choices), log_prob, kept))
         ends = np.cumsum([0, *(len(r[2]) for r in rows)]).astype(np.int32)
         ids = pa.ListArray.from_arrays(ends, np.concatenate([r[2] for r in rows]))

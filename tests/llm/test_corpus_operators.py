@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -121,11 +122,26 @@ def test_segmentations_are_distinct_likely_and_decode_to_the_text(docs):
     assert len({(r.doc_id, tuple(r.ids)) for r in rows if r.doc_id != 7}) == sum(r.doc_id != 7 for r in rows)
     lattices = segmentations.lattices_of(segmentations.model_file())
     words = lattices.load(segmentations.WORD.findall("▁the▁ab"))
-    paths = segmentations.sample_paths(lattices, words, 1000, np.random.default_rng(1))
+    (paths,) = segmentations.sample_paths(lattices, [words], [1], 1000)
     assert len({tuple(c.tolist()) for c, _, _ in paths}) == len(paths)
     assert abs(sum(np.exp(p) for _, p, _ in paths) - 1) < 1e-4
 
 
+def test_segmentations_are_sampled_as_often_as_drawing_without_replacement_would():
+    lattices = segmentations.lattices_of(segmentations.model_file())
+    words, n = lattices.load(["▁the", "▁ab"]), 20_000
+    (every,) = segmentations.sample_paths(lattices, [words], [1], 1000)
+    chance = {tuple(c.tolist()): np.exp(p) for c, p, _ in every}
+    first, second = Counter(), Counter()
+    for (a, _, _), (b, _, _) in segmentations.sample_paths(lattices, [words] * n, list(range(n)), 2):
+        first[tuple(a.tolist())] += 1
+        second[tuple(b.tolist())] += 1
+    for path, p in chance.items():
+        later = sum(q * p / (1 - q) for other, q in chance.items() if other != path)
+        assert abs(first[path] / n - p) < 0.02
+        assert abs(second[path] / n - later) < 0.02
+
+
 def test_toxic_sentences_are_found_from_document_labels():
     texts = [some_text(i, 40) + ". " + ("you grotbag lamp. " if i % 4 == 0 else "") + some_text(i + 1000, 20) for i in range(400)]
     model = toxicity.SentenceModel.fit(texts[:300], np.arange(300) % 4 == 0)
