@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def confusion_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Rows per (label, prediction) cell."""
+def confusion_counts(
+    scored: DataFrame, label: str = "label", prediction: str = "prediction", rows: str | None = None
+) -> DataFrame:
+    """Rows per (label, prediction) cell; ``rows`` names a column that says how many rows each one stands for."""
     return scored.groupBy(F.col(label).alias("label"), F.col(prediction).alias("prediction")).agg(
-        F.count(F.lit(1)).alias("n")
+        (F.sum(rows) if rows else F.count(F.lit(1))).alias("n")
     )
 
 
@@ -37,13 +39,15 @@ def binary_metrics(scored: DataFrame, label: str = "label", prediction: str = "p
     )
 
 
-def multiclass_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+def multiclass_metrics(
+    scored: DataFrame, label: str = "label", prediction: str = "prediction", rows: str | None = None
+) -> DataFrame:
     """Accuracy and support-weighted precision, recall and F1 over the classes with support.
 
     Per-class precision is 0 when the class is never predicted and F1 is 0 when
     precision and recall are both 0.
     """
-    cells = confusion_counts(scored, label, prediction)
+    cells = confusion_counts(scored, label, prediction, rows)
     support = cells.groupBy(F.col("label").alias("c")).agg(F.sum("n").alias("support"))
     predicted = cells.groupBy(F.col("prediction").alias("c")).agg(F.sum("n").alias("predicted"))
     hits = cells.where(F.col("label") == F.col("prediction")).select(F.col("label").alias("c"), F.col("n").alias("hits"))

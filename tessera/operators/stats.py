@@ -254,9 +254,9 @@ def gaussian_density(df: DataFrame, value_col: str, points: int = 100) -> DataFr
     """Gaussian kernel density on an evenly spaced grid from min to max.
 
     Bandwidth h = s n^(-1/5) with s the sample standard deviation (Scott's rule).
-    A first aggregation fixes n, s, min and max; a second sums every grid
-    point's kernel in one pass, with partial sums combined map-side, so the
-    rows are never paired with the grid.
+    A first aggregation fixes n, s, min and max. Then equal values are counted,
+    and one pass over the distinct values sums every grid point's kernel,
+    weighted by the counts, so the rows are never paired with the grid.
     """
     x = F.col(value_col).cast("double")
     n, s, lo, hi = df.agg(F.count(x), F.stddev_samp(x), F.min(x), F.max(x)).first()
@@ -267,9 +267,9 @@ def gaussian_density(df: DataFrame, value_col: str, points: int = 100) -> DataFr
         return spark.createDataFrame(rows, "k int, g double, density double")
     h = s * n ** (-0.2)
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    sums = df.where(x.isNotNull()).agg(
-        *[F.sum(F.exp(-0.5 * F.pow((F.lit(g) - x) / F.lit(h), 2))).alias(f"d{k}") for k, g in enumerate(grid)]
-    )
+    values = df.where(x.isNotNull()).groupBy(x.alias("x")).agg(F.count(F.lit(1)).alias("n"))
+    away = [(F.lit(g) - F.col("x")) / F.lit(h) for g in grid]
+    sums = values.agg(*[F.sum(F.col("n") * F.exp(-0.5 * z * z)).alias(f"d{k}") for k, z in enumerate(away)])
     rows = [
         F.struct(F.lit(k).alias("k"), F.lit(g).cast("double").alias("g"), (F.col(f"d{k}") * norm).alias("density"))
         for k, g in enumerate(grid)

@@ -213,11 +213,15 @@ def review_text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(review_id, term, tf) for every term of every non-NULL review text."""
+def review_terms(spark: SparkSession, data_dir: str, keep_empty: bool = False) -> DataFrame:
+    """(review_id, term, tf) for every term of every non-NULL review text.
+
+    With ``keep_empty`` a text without terms keeps one row, whose term is NULL.
+    """
+    explode = F.explode_outer if keep_empty else F.explode
     r = unique_reviews(spark, data_dir, "review_text").where(F.col("review_text").isNotNull())
     return (
-        r.select("review_id", F.explode(tx.word_tokens("review_text")).alias("term"))
+        r.select("review_id", explode(tx.word_tokens("review_text")).alias("term"))
         .groupBy("review_id", "term")
         .agg(F.count(F.lit(1)).cast("int").alias("tf"))
     )
@@ -304,8 +308,12 @@ def apply_idf(terms: DataFrame, weights: DataFrame) -> DataFrame:
 
 def review_tf_idf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """TF-IDF weight of every term in every review; the fitted weighting is kept for new texts."""
-    terms = review_terms(spark, data_dir)
-    docs = unique_reviews(spark, data_dir, "review_text").where(F.col("review_text").isNotNull()).count()
+    # The texts are read and split once: the weighting and the join both start from the saved counts.
+    counts = f"{run_folder(spark, 'review_idf')}/terms"
+    review_terms(spark, data_dir, keep_empty=True).write.parquet(counts)
+    saved = spark.read.parquet(counts)
+    terms = saved.where(F.col("term").isNotNull())
+    docs = saved.select("review_id").distinct().count()
     weights = fit_idf(terms, docs, out_dir or f"{run_folder(spark, 'review_idf')}/weights")
     return terms.join(weights, "term").select(
         "review_id", "term", "tf", "df", (F.col("tf") * F.log((F.col("docs") + 1.0) / (F.col("df") + 1.0))).alias("weight")
@@ -313,21 +321,14 @@ def review_tf_idf(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def review_hashed_term_counts(spark: SparkSession, data_dir: str, buckets: int = 1 << 12) -> DataFrame:
-    """Each review's terms counted into ``buckets`` hash buckets (Spark's HashingTF, MurmurHash3).
+    """Each review's terms counted into ``buckets`` hash buckets: pmod(hash(term), buckets), MurmurHash3.
 
     Long form: one row per (review, non-empty bucket), count = terms hashed there.
     """
-    from pyspark.ml.feature import HashingTF
-    from pyspark.ml.functions import vector_to_array
-
-    r = unique_reviews(spark, data_dir, "review_text").where(F.col("review_text").isNotNull()).select(
-        "review_id", tx.word_tokens("review_text").alias("tokens")
-    )
-    hashed = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=buckets).transform(r)
-    arr = vector_to_array("tf")
-    return hashed.select("review_id", F.posexplode(arr).alias("bucket", "count")).where(F.col("count") > 0).select(
-        "review_id", F.col("bucket").cast("int").alias("bucket"), F.col("count").cast("int").alias("count")
-    )
+    r = unique_reviews(spark, data_dir, "review_text").where(F.col("review_text").isNotNull())
+    terms = r.select("review_id", F.explode(tx.word_tokens("review_text")).alias("term"))
+    hashed = terms.select("review_id", F.pmod(F.hash("term"), F.lit(buckets)).alias("bucket"))
+    return hashed.groupBy("review_id", "bucket").agg(F.count(F.lit(1)).cast("int").alias("count"))
 
 
 def stop_words_check_values() -> str:
@@ -476,15 +477,16 @@ FROM q
 def review_stars_multiclass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted P/R/F1 of predicting stars by the product's rounded mean rating.
 
-    The per-product means are a separate small aggregate joined back on asin;
-    adaptive execution splits the hot product's partition in that join.
+    Reviews are first counted per product and star value, so that even the most reviewed product
+    brings only a handful of rows to the window that works out its mean.
     """
-    r = unique_reviews(spark, data_dir, "asin", "overall")
-    means = r.groupBy("asin").agg(F.avg("overall").alias("mu"))
-    scored = r.join(means, "asin").select(
-        F.col("overall").alias("label"), F.floor(F.col("mu") + 0.5).cast("int").alias("prediction")
+    counts = unique_reviews(spark, data_dir, "asin", "overall").where(F.col("asin").isNotNull()).groupBy("asin", "overall")
+    stars, product = F.col("overall"), Window.partitionBy("asin")
+    mean = F.sum(stars * F.col("n")).over(product) / F.sum(F.when(stars.isNotNull(), F.col("n"))).over(product)
+    scored = counts.agg(F.count(F.lit(1)).alias("n")).select(
+        stars.alias("label"), F.floor(mean + 0.5).cast("int").alias("prediction"), "n"
     )
-    return ev.multiclass_metrics(scored)
+    return ev.multiclass_metrics(scored, rows="n")
 
 
 # --------------------------------------------------------------------------- SQL report
