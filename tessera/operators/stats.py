@@ -255,8 +255,8 @@ def gaussian_density(df: DataFrame, value_col: str, points: int = 100) -> DataFr
 
     Bandwidth h = s n^(-1/5) with s the sample standard deviation (Scott's rule).
     A first aggregation fixes n, s, min and max. Then equal values are counted,
-    and one pass over the distinct values sums every grid point's kernel,
-    weighted by the counts, so the rows are never paired with the grid.
+    and each distinct value adds its kernel, weighted by its count, to every
+    grid point; the sums are combined before the shuffle.
     """
     x = F.col(value_col).cast("double")
     n, s, lo, hi = df.agg(F.count(x), F.stddev_samp(x), F.min(x), F.max(x)).first()
@@ -268,10 +268,6 @@ def gaussian_density(df: DataFrame, value_col: str, points: int = 100) -> DataFr
     h = s * n ** (-0.2)
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
     values = df.where(x.isNotNull()).groupBy(x.alias("x")).agg(F.count(F.lit(1)).alias("n"))
-    away = [(F.lit(g) - F.col("x")) / F.lit(h) for g in grid]
-    sums = values.agg(*[F.sum(F.col("n") * F.exp(-0.5 * z * z)).alias(f"d{k}") for k, z in enumerate(away)])
-    rows = [
-        F.struct(F.lit(k).alias("k"), F.lit(g).cast("double").alias("g"), (F.col(f"d{k}") * norm).alias("density"))
-        for k, g in enumerate(grid)
-    ]
-    return sums.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    at = values.select("x", "n", F.posexplode(F.array(*map(F.lit, grid))).alias("k", "g"))
+    away = (F.col("g") - F.col("x")) / F.lit(h)
+    return at.groupBy("k", "g").agg((F.sum(F.col("n") * F.exp(-0.5 * away * away)) * norm).alias("density"))
