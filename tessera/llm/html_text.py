@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,56 +48,32 @@ NAMES = set(
     "related replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 ENDS_ITSELF = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
+ENDING = set().union(*ENDS_ITSELF.values())  # start tags that can close an open element
+#: Elements that hold a page's own text, whatever their names say.
+WHOLE = {"html", "body", "main", "article"}
 
 
 class Element:
-    """An element: its tag, whether it is furniture, and its content in page order."""
+    """An element: its tag, whether it is furniture or in an article, and its content in page order."""
 
-    __slots__ = ("tag", "drop", "content")
+    __slots__ = ("tag", "drop", "article", "content", "hash", "size")
 
-    def __init__(self, tag: str, drop: bool):
-        self.tag, self.drop, self.content = tag, drop, []
-
-    def mark(self, marks: list[int]) -> tuple[int, int]:
-        """Hash and text length of the subtree; hashes of elements with text are added to ``marks``."""
-        made, size = xxhash.xxh64(self.tag), 0
-        for part in self.content:
-            if isinstance(part, str):
-                made.update(text := " ".join(part.split()).encode("utf-8", "replace"))
-                size += len(text)
-            elif not part.drop:
-                inner, length = part.mark(marks)
-                made.update(inner.to_bytes(8, "little"))
-                size += length
-        value = made.intdigest()
-        if size >= LEAST_TEXT:
-            marks.append(value)
-        return value, size
-
-    def write(self, out: list[str], site: set[int], article: bool = False) -> int:
-        """Append the text that remains, with a line break at either end of a block; returns the hash."""
-        article = article or self.tag == "article"
-        block, made, start = self.tag in BLOCKS, xxhash.xxh64(self.tag), len(out)
-        if block:
-            out.append("\0")
-        for part in self.content:
-            if isinstance(part, str):
-                made.update(" ".join(part.split()).encode("utf-8", "replace"))
-                out.append(part)
-            elif not part.drop:
-                made.update(part.write(out, site, article).to_bytes(8, "little"))
-        if block:
-            out.append("\0")
-        value = made.intdigest()
-        if value in site and (not article or self.tag in GROUPS):
-            del out[start:]
-        return value
+    def __init__(self, tag: str, drop: bool = False, article: bool = False):
+        self.tag, self.drop, self.article, self.content = tag, drop, article or tag == "article", []
 
 
 def parse(page: str) -> Element:
     """The page's elements. Unclosed and crossed tags are closed where a browser would close most of them."""
-    root = Element("html", False)
+    root = Element("html")
     stack, at = [root], 0
+    ends = [0]  # for each open element, the innermost one up to it that a start tag can close or not pass
+    count = defaultdict(int)  # open elements by tag
+
+    def close(depth: int) -> None:
+        while len(stack) > depth:
+            count[stack.pop().tag] -= 1
+            ends.pop()
+
     while found := TAG.search(page, at):
         if found.start() > at:
             stack[-1].content.append(html.unescape(page[at : found.start()]))
@@ -104,29 +81,31 @@ def parse(page: str) -> Element:
         if not (tag := (found[2] or "").lower()):
             continue
         if found[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
+            if count[tag]:
+                depth = len(stack) - 1
+                while stack[depth].tag != tag:
+                    depth -= 1
+                close(depth)
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at) if not found[3].endswith("/") else None
             at = end.end() if end else at if found[3].endswith("/") else len(page)
             continue
-        for depth in range(len(stack) - 1, 0, -1):
+        depth = ends[-1] if tag in ENDING else 0
+        while depth:
             if tag in ENDS_ITSELF.get(stack[depth].tag, ()):
-                del stack[depth:]
-                break
-            if stack[depth].tag in BLOCKS:
+                close(depth)
                 break
+            depth = 0 if stack[depth].tag in BLOCKS else ends[depth - 1]
         marks = MARKS.findall(found[3]) if found[3] else ()
         named = {w for m in marks for w in re.split(r"[^a-z]+", "".join(m).lower())}
-        element = Element(tag, tag in FURNITURE or not NAMES.isdisjoint(named) or bool(found[3] and HIDDEN.search(found[3])))
-        if tag in ("html", "body", "main", "article"):
-            element.drop = False
+        drop = tag in FURNITURE or not NAMES.isdisjoint(named) or bool(found[3] and HIDDEN.search(found[3]))
+        element = Element(tag, drop and tag not in WHOLE, stack[-1].article)
         stack[-1].content.append(element)
-        if tag not in VOID and not found[3].endswith("/") and len(stack) < 400:
+        if tag not in VOID and not found[3].endswith("/"):
+            ends.append(len(stack) if tag in BLOCKS or tag in ENDS_ITSELF else ends[-1])
             stack.append(element)
+            count[tag] += 1
     if at < len(page):
         stack[-1].content.append(html.unescape(page[at:]))
     return root
@@ -143,17 +122,52 @@ def main_part(root: Element) -> Element:
             elif not element.drop:
                 open_ += [part for part in reversed(element.content) if isinstance(part, Element)]
         if found:
-            whole = Element("div", False)
+            whole = Element("div")
             whole.content = found
             return whole
     return root
 
 
+def measured(root: Element) -> list[Element]:
+    """The elements that aren't furniture, in page order, each with the hash and text length of its subtree."""
+    found, open_ = [], [root]
+    while open_:
+        found.append(element := open_.pop())
+        open_ += [part for part in reversed(element.content) if isinstance(part, Element) and not part.drop]
+    for element in reversed(found):  # inner elements come before those that hold them
+        made, size = xxhash.xxh64(element.tag), 0
+        for part in element.content:
+            if isinstance(part, str):
+                made.update(text := " ".join(part.split()).encode("utf-8", "replace"))
+                size += len(text)
+            elif not part.drop:
+                made.update(part.hash.to_bytes(8, "little"))
+                size += part.size
+        element.hash, element.size = made.intdigest(), size
+    return found
+
+
+def written(root: Element) -> str:
+    """Text of all that isn't dropped, with a NUL at either end of a block."""
+    out, open_ = [], [root]
+    while open_:
+        part = open_.pop()
+        if isinstance(part, str):
+            out.append(part)
+        elif not part.drop:
+            if part.tag in BLOCKS:
+                out.append("\0")
+                open_.append("\0")
+            open_ += reversed(part.content)
+    return "".join(out)
+
+
 def page_text(page: str | None, site: set[int] = frozenset()) -> str:
     """Text of the page's blocks without furniture and without the elements whose hash is in ``site``."""
-    out: list[str] = []
-    main_part(parse((page or "").replace("\0", ""))).write(out, site)
-    blocks = (SPACES.sub(" ", block).strip() for block in "".join(out).split("\0"))
+    main = main_part(parse((page or "").replace("\0", "")))
+    for element in measured(main) if site else ():
+        element.drop = element.hash in site and (not element.article or element.tag in GROUPS)
+    blocks = (SPACES.sub(" ", block).strip() for block in written(main).split("\0"))
     return "\n\n".join(block for block in blocks if block)
 
 
@@ -173,9 +187,8 @@ def site_elements(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share:
         for batch in batches:
             hosts, found = [], []
             for host, page in zip(batch.column(0), batch.column(1)):
-                of_page: list[int] = []
-                main_part(parse(page.as_py().replace("\0", ""))).mark(of_page)
-                of_page = [*{*of_page}, 0]  # 0 counts the host's pages
+                main = main_part(parse(page.as_py().replace("\0", "")))
+                of_page = [*{e.hash for e in measured(main) if e.size >= LEAST_TEXT}, 0]  # 0 counts the host's pages
                 hosts += [host.as_py()] * len(of_page)
                 found += of_page
             yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(np.array(found, np.uint64).view(np.int64))], ["host", "mark"])

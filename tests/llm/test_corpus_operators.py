@@ -166,6 +166,13 @@ def test_pages_lose_furniture_and_what_their_site_repeats(spark):
     assert found[3].text == "of page 3" and found[9].text == "" and found[10].text == "only"
 
 
+def test_text_after_very_deep_elements_is_kept():
+    deep = "<div>" * 3000 + "deep<nav>menu</nav>" + "</div>" * 3000
+    assert html_text.page_text(f"<article><div>{deep}</div><p>rest</article><p>outside") == "deep\n\nrest"
+    fonts = "<font>" * 3000 + "<div>a</div>" * 3000
+    assert html_text.page_text(f"<article><div>{fonts}</div><p>rest</article>").endswith("a\n\nrest")
+
+
 def test_vectors_are_linked_as_by_brute_force(spark):
     pick = np.random.default_rng(2)
     rows = pick.normal(size=(200, 16))
