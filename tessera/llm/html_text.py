@@ -19,12 +19,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read, save
+from tessera.llm.common import components, read, save
 from tessera.operators.joins import lookup_join
 
 LEAST_PAGES = 3  # an element on so many pages of a host may belong to its template
 LEAST_SHARE = 0.2  # if that is also this share of the host's pages
 LEAST_TEXT = 1  # characters; elements without text don't matter
+DRAWS, BAND = 24, 4  # pieces in a page's sketch, and how many in a row must agree for two pages to be compared
+ALIKE = 0.8  # pages that share so much of their text are copies of one
+SEEDS = np.random.default_rng(0).integers(1 << 63, size=(DRAWS, 1), dtype=np.uint64)
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -122,7 +125,7 @@ def main_part(root: Element) -> Element:
             elif not element.drop:
                 open_ += [part for part in reversed(element.content) if isinstance(part, Element)]
         if found:
-            whole = Element("div")
+            whole = Element("main")
             whole.content = found
             return whole
     return root
@@ -147,6 +150,24 @@ def measured(root: Element) -> list[Element]:
     return found
 
 
+def removable(element: Element) -> bool:
+    """Whether a template can have added the element: never what holds the page's own text, and only groups in articles."""
+    return element.size >= LEAST_TEXT and element.tag not in WHOLE and (not element.article or element.tag in GROUPS)
+
+
+def sketch(elements: list[Element]) -> np.ndarray:
+    """DRAWS pieces of the elements' text. Two sketches agree in about the share of text that both pages have."""
+    sizes = {xxhash.xxh64_intdigest(text): len(text) for e in elements for part in e.content if isinstance(part, str) and (text := " ".join(part.split()))}
+    if not sizes:
+        return np.zeros(0, np.int64)
+    pieces = np.fromiter(sizes, np.uint64, len(sizes))
+    mixed = (pieces ^ SEEDS) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    # The least of exponential draws falls on a piece as often as its length says.
+    waits = -np.log(((mixed >> np.uint64(11)) + 0.5) / 2.0**53) / np.fromiter(sizes.values(), float, len(sizes))
+    return pieces[waits.argmin(1)].view(np.int64)
+
+
 def written(root: Element) -> str:
     """Text of all that isn't dropped, with a NUL at either end of a block."""
     out, open_ = [], [root]
@@ -166,7 +187,7 @@ def page_text(page: str | None, site: set[int] = frozenset()) -> str:
     """Text of the page's blocks without furniture and without the elements whose hash is in ``site``."""
     main = main_part(parse((page or "").replace("\0", "")))
     for element in measured(main) if site else ():
-        element.drop = element.hash in site and (not element.article or element.tag in GROUPS)
+        element.drop = element.hash in site and removable(element)
     blocks = (SPACES.sub(" ", block).strip() for block in written(main).split("\0"))
     return "\n\n".join(block for block in blocks if block)
 
@@ -176,28 +197,56 @@ def host_of(url) -> F.Column:
     return F.coalesce(F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www\.)?([^/:?#]+)", 1), F.lit(""))
 
 
-def site_elements(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
-    """(host, mark): elements found on at least so many pages, and this share, of a host.
+def page_elements(pages: DataFrame) -> DataFrame:
+    """(host, twin, sketch, marks) for each page of ``pages`` (host, html): its removable elements' hashes.
 
-    ``pages`` has host and html. Pages with the same html count once, so that copies of one page
-    don't make its text part of the site. Counts are combined before they are shuffled.
+    Pages of a host with the same sketch of their main part have the same ``twin``.
     """
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, found = [], []
-            for host, page in zip(batch.column(0), batch.column(1)):
-                main = main_part(parse(page.as_py().replace("\0", "")))
-                of_page = [*{e.hash for e in measured(main) if e.size >= LEAST_TEXT}, 0]  # 0 counts the host's pages
-                hosts += [host.as_py()] * len(of_page)
-                found += of_page
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(np.array(found, np.uint64).view(np.int64))], ["host", "mark"])
+            twins, sketches, found = [], [], []
+            for host, page in zip(batch.column("host"), batch.column("html")):
+                elements = measured(main_part(parse(page.as_py().replace("\0", ""))))
+                sketches.append(drawn := sketch(elements))
+                twins.append(xxhash.xxh64_intdigest(host.as_py().encode() + b"\0" + drawn.tobytes()))
+                found.append(np.array([*{e.hash for e in elements if removable(e)}], np.uint64).view(np.int64))
+            lists = pa.list_(pa.int64())
+            new = [pa.array(np.array(twins, np.uint64).view(np.int64)), pa.array(sketches, lists), pa.array(found, lists)]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), *new], ["host", "twin", "sketch", "marks"])
+
+    return pages.where("html IS NOT NULL").mapInArrow(marks, "host string, twin bigint, sketch array<bigint>, marks array<bigint>")
+
+
+def copies(pages: DataFrame) -> DataFrame:
+    """(node, component): twins whose main parts are nearly the same, with the smallest of their group."""
+    bands = [F.xxhash64("host", F.lit(i), F.slice("sketch", i + 1, BAND)) for i in range(0, DRAWS, BAND)]
+    bands = pages.where(F.size("sketch") > 0).select("twin", "sketch", F.explode(F.array(*bands)).alias("band"))
+    firsts = bands.groupBy("band").agg(F.min("twin").alias("first"), F.max("twin").alias("last"), F.min_by("sketch", "twin").alias("other"))
+    pairs = lookup_join(bands, save(firsts.where("first < last").drop("last"), "page_bands"), "band", "inner").where("twin <> first")
+    same = F.size(F.filter(F.zip_with("sketch", "other", lambda a, b: a == b), lambda equal: equal))
+    return components(pairs.where(same >= ALIKE * DRAWS).select("twin", "first"))
+
+
+def site_elements(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+    """(host, mark): elements found on at least so many pages, and this share, of a host.
+
+    ``pages`` is what ``page_elements`` returns, saved. Pages whose main parts are nearly the same count once, so that
+    an article with several addresses doesn't become part of the site.
+    """
+    each = pages.select("host", "twin", F.explode("marks").alias("mark")).distinct()
+    often = save(each.groupBy("host", "mark").count().where(F.col("count") >= least_pages).drop("count"), "frequent_elements")
+    each = save(lookup_join(each, often, ["host", "mark"], "inner"), "shared_elements")
+    # Only pages that have such elements need to be told apart.
+    groups = copies(pages.join(each.select("twin").distinct(), "twin", "left_semi").dropDuplicates(["twin"]))
+
+    def apart(rows: DataFrame, *by: str) -> DataFrame:
+        joined = lookup_join(rows, groups.withColumnRenamed("node", "twin"), "twin")
+        return joined.select(*by, F.coalesce("component", "twin").alias("one")).distinct().groupBy(*by).count()
 
-    once = pages.where("html IS NOT NULL").groupBy("host", F.xxhash64("html").alias("page")).agg(F.first("html").alias("html"))
-    counts = once.select("host", "html").mapInArrow(marks, "host string, mark bigint").groupBy("host", "mark").count()
-    counts = save(counts.where(F.col("count") >= least_pages), "page_elements")
-    totals = counts.where("mark = 0").select("host", F.col("count").alias("pages"))
-    return counts.where("mark <> 0").join(totals, "host").where(F.col("count") >= least_share * F.col("pages")).select("host", "mark")
+    totals = apart(pages.select("host", "twin").distinct(), "host").withColumnRenamed("count", "pages")
+    counts = apart(each, "host", "mark").where(F.col("count") >= least_pages)
+    return counts.join(totals, "host").where(F.col("count") >= least_share * F.col("pages")).select("host", "mark")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -208,7 +257,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     rows = rows.withColumn("host", host_of(F.col("url")))
     # Per host: what remains after the share test is bounded by what 1 / LEAST_SHARE pages can hold.
-    sites = save(site_elements(rows.select("host", "html")).groupBy("host").agg(F.collect_set("mark").alias("site")), "sites")
+    sites = save(site_elements(save(page_elements(rows), "page_elements")).groupBy("host").agg(F.collect_set("mark").alias("site")), "sites")
 
     def text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

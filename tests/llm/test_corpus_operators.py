@@ -173,6 +173,15 @@ def test_text_after_very_deep_elements_is_kept():
     assert html_text.page_text(f"<article><div>{fonts}</div><p>rest</article>").endswith("a\n\nrest")
 
 
+def test_an_article_at_several_addresses_keeps_its_text(spark):
+    # Made up for this test: two texts that differ between addresses only in their adverts.
+    text = "".join(f"<p>{some_text(i, 30)}</p>" for i in range(6))
+    pages = [f"<div class=ad>{i}</div><{tag}><div>{text}</div><div>Buy {i}</div></{tag}>" for i in range(5) for tag in ("article", "section")]
+    rows = [(i, f"http://{'ab'[i % 2]}.example/{i}", page) for i, page in enumerate(pages)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert len(found) == 10 and all(r.text.count("\n\n") == 6 for r in found)
+
+
 def test_vectors_are_linked_as_by_brute_force(spark):
     pick = np.random.default_rng(2)
     rows = pick.normal(size=(200, 16))
