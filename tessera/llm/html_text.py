@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from tessera.llm.common import components, read, save
 from tessera.operators.joins import lookup_join
 
-LEAST_PAGES = 3  # an element on so many pages of a host may belong to its template
-LEAST_SHARE = 0.2  # if that is also this share of the host's pages
+LEAST_PAGES = 3  # an element on so many pages of a host belongs to its template
+LEAST_SHARE = 0.2  # single items, such as a heading or a table's cell, must also be on this share of the host's pages
 LEAST_TEXT = 1  # characters; elements without text don't matter
 DRAWS, BAND = 24, 4  # pieces in a page's sketch, and how many in a row must agree for two pages to be compared
 ALIKE = 0.8  # pages that share so much of their text are copies of one
@@ -44,6 +44,7 @@ BLOCKS = {
 }
 #: What a template can add inside an article.
 GROUPS = {"div", "section", "ul", "ol", "dl", "table", "figure", "details", "center", "address", "fieldset"}
+UNITS = GROUPS | {"p", "pre", "blockquote"}  # what stands for itself; other elements are items, which pages also share by chance
 #: Words in class, id and role attributes that name furniture.
 NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent cookie "
@@ -132,7 +133,10 @@ def main_part(root: Element) -> Element:
 
 
 def measured(root: Element) -> list[Element]:
-    """The elements that aren't furniture, in page order, each with the hash and text length of its subtree."""
+    """The elements that aren't furniture, in page order, each with the hash and text length of its subtree.
+
+    Hashes of UNITS are odd, those of other elements even.
+    """
     found, open_ = [], [root]
     while open_:
         found.append(element := open_.pop())
@@ -146,7 +150,7 @@ def measured(root: Element) -> list[Element]:
             elif not part.drop:
                 made.update(part.hash.to_bytes(8, "little"))
                 size += part.size
-        element.hash, element.size = made.intdigest(), size
+        element.hash, element.size = made.intdigest() & ~1 | (element.tag in UNITS), size
     return found
 
 
@@ -198,7 +202,7 @@ def host_of(url) -> F.Column:
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
-    """(host, twin, sketch, marks) for each page of ``pages`` (host, html): its removable elements' hashes.
+    """(page, host, twin, sketch, marks) for each page of ``pages`` (page, host, html): its removable elements' hashes.
 
     Pages of a host with the same sketch of their main part have the same ``twin``.
     """
@@ -213,9 +217,9 @@ def page_elements(pages: DataFrame) -> DataFrame:
                 found.append(np.array([*{e.hash for e in elements if removable(e)}], np.uint64).view(np.int64))
             lists = pa.list_(pa.int64())
             new = [pa.array(np.array(twins, np.uint64).view(np.int64)), pa.array(sketches, lists), pa.array(found, lists)]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), *new], ["host", "twin", "sketch", "marks"])
+            yield pa.RecordBatch.from_arrays([batch.column("page"), batch.column("host"), *new], ["page", "host", "twin", "sketch", "marks"])
 
-    return pages.where("html IS NOT NULL").mapInArrow(marks, "host string, twin bigint, sketch array<bigint>, marks array<bigint>")
+    return pages.where("html IS NOT NULL").select("page", "host", "html").mapInArrow(marks, "page bigint, host string, twin bigint, sketch array<bigint>, marks array<bigint>")
 
 
 def copies(pages: DataFrame) -> DataFrame:
@@ -229,7 +233,7 @@ def copies(pages: DataFrame) -> DataFrame:
 
 
 def site_elements(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
-    """(host, mark): elements found on at least so many pages, and this share, of a host.
+    """(host, mark): elements found on at least so many pages of a host, and items also on this share of them.
 
     ``pages`` is what ``page_elements`` returns, saved. Pages whose main parts are nearly the same count once, so that
     an article with several addresses doesn't become part of the site.
@@ -246,7 +250,7 @@ def site_elements(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share:
 
     totals = apart(pages.select("host", "twin").distinct(), "host").withColumnRenamed("count", "pages")
     counts = apart(each, "host", "mark").where(F.col("count") >= least_pages)
-    return counts.join(totals, "host").where(F.col("count") >= least_share * F.col("pages")).select("host", "mark")
+    return counts.join(totals, "host").where((F.col("mark") % 2 != 0) | (F.col("count") >= least_share * F.col("pages"))).select("host", "mark")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -255,21 +259,20 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     A NULL or empty page, or one that is all furniture, has an empty text. Pages without a host share one.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-    rows = rows.withColumn("host", host_of(F.col("url")))
-    # Per host: what remains after the share test is bounded by what 1 / LEAST_SHARE pages can hold.
-    sites = save(site_elements(save(page_elements(rows), "page_elements")).groupBy("host").agg(F.collect_set("mark").alias("site")), "sites")
+    rows = rows.withColumn("host", host_of(F.col("url"))).withColumn("page", F.when(F.col("html").isNotNull(), F.xxhash64("host", "html")))
+    found = save(page_elements(rows), "page_elements")
+    site = save(site_elements(found), "site_elements")
+    # Each page gets only those elements of its site that it has itself, however many the site has.
+    of_page = lookup_join(found.select("page", "host", F.explode("marks").alias("mark")), site, ["host", "mark"], "inner")
+    sites = save(of_page.groupBy("page").agg(F.collect_set("mark").alias("site")), "sites")
 
     def text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, known = [], {}
-            for page, host, site in zip(*(batch.column(c) for c in ("html", "host", "site"))):
-                if (host := host.as_py()) not in known:
-                    known[host] = {m & (1 << 64) - 1 for m in site.as_py() or ()}
-                found.append(page_text(page.as_py(), known[host]))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(found, pa.string())], ["id", "url", "text"])
+            texts = [page_text(page.as_py(), {m & (1 << 64) - 1 for m in site.as_py() or ()}) for page, site in zip(batch.column("html"), batch.column("site"))]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
     kind = dict(rows.dtypes)["id"]
-    made = lookup_join(rows, sites, "host").mapInArrow(text, f"id {kind}, url string, text string")
+    made = lookup_join(rows, sites, "page").mapInArrow(text, f"id {kind}, url string, text string")
     return made.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("bigint").alias("n_chars"))
 
 

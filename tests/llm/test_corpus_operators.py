@@ -182,6 +182,15 @@ def test_an_article_at_several_addresses_keeps_its_text(spark):
     assert len(found) == 10 and all(r.text.count("\n\n") == 6 for r in found)
 
 
+def test_menus_of_a_small_part_of_a_site_go_and_shared_items_stay(spark):
+    # Made up for this test: 4 of 60 pages have a menu, and 4 share an entry of a list.
+    extra = {i: "<ul><li>Boats<li>Trains</ul>" for i in range(4)} | {i: f"<ul><li>2 eggs<li>{i} g flour</ul>" for i in range(4, 8)}
+    rows = [(i, "http://h.example/", f"{extra.get(i, '')}<p>{some_text(i, 40)}") for i in range(60)]
+    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert not any("Boats" in text for text in found.values()) and all(found[i].startswith(f"2 eggs\n\n{i} g flour") for i in range(4, 8))
+    assert all(some_text(i, 40) in found[i] for i in range(60))
+
+
 def test_vectors_are_linked_as_by_brute_force(spark):
     pick = np.random.default_rng(2)
     rows = pick.normal(size=(200, 16))
