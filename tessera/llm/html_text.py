@@ -1,8 +1,8 @@
 """Main text of web pages, with whatever a site repeats on its pages removed.
 
 Every element of a page has a hash of its markup and text. Elements whose hash recurs on many pages of
-one host belong to the site, not to the page, and go with all they hold. In an article only groups of
-blocks can go that way: a paragraph that articles share is still part of each. What pages of any site mark as
+one host belong to the site, not to the page, and go with all they hold; the main part is chosen from what
+remains. In an article only groups of blocks can go that way: a paragraph that articles share is still part of each. What pages of any site mark as
 navigation, notices, adverts, forms or comments goes too, also on hosts with few pages.
 """
 
@@ -60,7 +60,7 @@ WHOLE = {"html", "body", "main", "article"}
 class Element:
     """An element: its tag, whether it is furniture or in an article, and its content in page order."""
 
-    __slots__ = ("tag", "drop", "article", "content", "hash", "size")
+    __slots__ = ("tag", "drop", "article", "content", "hash", "size", "own")
 
     def __init__(self, tag: str, drop: bool = False, article: bool = False):
         self.tag, self.drop, self.article, self.content = tag, drop, article or tag == "article", []
@@ -132,17 +132,25 @@ def main_part(root: Element) -> Element:
     return root
 
 
-def measured(root: Element) -> list[Element]:
-    """The elements that aren't furniture, in page order, each with the hash and text length of its subtree.
-
-    Hashes of UNITS are odd, those of other elements even.
-    """
+def kept(root: Element) -> list[Element]:
+    """The elements that aren't dropped, in page order."""
     found, open_ = [], [root]
     while open_:
         found.append(element := open_.pop())
         open_ += [part for part in reversed(element.content) if isinstance(part, Element) and not part.drop]
+    return found
+
+
+def measured(root: Element) -> list[Element]:
+    """The elements that aren't furniture, in page order, each with the hash and text length of its subtree.
+
+    Hashes of UNITS are odd, those of other elements even. ``own`` is true for what holds all articles of the
+    page (or its main element, if it has none), which is never the site's.
+    """
+    found = kept(root)
+    main = "article" if any(element.tag == "article" for element in found) else "main"
     for element in reversed(found):  # inner elements come before those that hold them
-        made, size = xxhash.xxh64(element.tag), 0
+        made, size, own = xxhash.xxh64(element.tag), 0, element.tag == main
         for part in element.content:
             if isinstance(part, str):
                 made.update(text := " ".join(part.split()).encode("utf-8", "replace"))
@@ -150,13 +158,18 @@ def measured(root: Element) -> list[Element]:
             elif not part.drop:
                 made.update(part.hash.to_bytes(8, "little"))
                 size += part.size
+                own += part.own
         element.hash, element.size = made.intdigest() & ~1 | (element.tag in UNITS), size
+        element.own = own
+    most = root.own
+    for element in found:
+        element.own = element.tag in WHOLE or 0 < most == element.own
     return found
 
 
 def removable(element: Element) -> bool:
     """Whether a template can have added the element: never what holds the page's own text, and only groups in articles."""
-    return element.size >= LEAST_TEXT and element.tag not in WHOLE and (not element.article or element.tag in GROUPS)
+    return element.size >= LEAST_TEXT and not element.own and (not element.article or element.tag in GROUPS)
 
 
 def sketch(elements: list[Element]) -> np.ndarray:
@@ -189,10 +202,10 @@ def written(root: Element) -> str:
 
 def page_text(page: str | None, site: set[int] = frozenset()) -> str:
     """Text of the page's blocks without furniture and without the elements whose hash is in ``site``."""
-    main = main_part(parse((page or "").replace("\0", "")))
-    for element in measured(main) if site else ():
+    root = parse((page or "").replace("\0", ""))
+    for element in measured(root) if site else ():
         element.drop = element.hash in site and removable(element)
-    blocks = (SPACES.sub(" ", block).strip() for block in written(main).split("\0"))
+    blocks = (SPACES.sub(" ", block).strip() for block in written(main_part(root)).split("\0"))
     return "\n\n".join(block for block in blocks if block)
 
 
@@ -211,8 +224,8 @@ def page_elements(pages: DataFrame) -> DataFrame:
         for batch in batches:
             twins, sketches, found = [], [], []
             for host, page in zip(batch.column("host"), batch.column("html")):
-                elements = measured(main_part(parse(page.as_py().replace("\0", ""))))
-                sketches.append(drawn := sketch(elements))
+                elements = measured(root := parse(page.as_py().replace("\0", "")))
+                sketches.append(drawn := sketch(kept(main_part(root))))
                 twins.append(xxhash.xxh64_intdigest(host.as_py().encode() + b"\0" + drawn.tobytes()))
                 found.append(np.array([*{e.hash for e in elements if removable(e)}], np.uint64).view(np.int64))
             lists = pa.list_(pa.int64())

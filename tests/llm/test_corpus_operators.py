@@ -191,6 +191,14 @@ def test_menus_of_a_small_part_of_a_site_go_and_shared_items_stay(spark):
     assert all(some_text(i, 40) in found[i] for i in range(60))
 
 
+def test_articles_that_a_site_adds_to_its_pages_are_not_their_main_part(spark):
+    # Made up for this test: every page ends with the same two teasers.
+    teasers = "<section><article>Read about boats</article><article>Read about trains</article></section>"
+    rows = [(i, "http://h.example/", f"<div><article><p>{some_text(i)}</article></div>{teasers}") for i in range(6)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert all(r.text == some_text(r.page_id).strip() for r in found)
+
+
 def test_vectors_are_linked_as_by_brute_force(spark):
     pick = np.random.default_rng(2)
     rows = pick.normal(size=(200, 16))
