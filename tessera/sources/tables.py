@@ -58,6 +58,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("account_id", _L), ("names", _S), ("age", _D), ("total_purchase", _D), ("account_manager", _I),
         ("years", _D), ("num_sites", _D), ("onboard_date", _S), ("location", _S), ("company", _S), ("churn", _I),
     ),
+    "workbooks": _schema(("workbook_id", _L), ("file_name", _S), ("content", T.BinaryType())),
     "nation": _schema(("n_nationkey", _I), ("n_name", _S), ("n_regionkey", _I)),
 }
 

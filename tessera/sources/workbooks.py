@@ -81,26 +81,24 @@ def sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
     return rows
 
 
-def read_workbooks(
-    spark: SparkSession, path: str, sheets: Sequence[str], schema: T.StructType, glob: str = "*.xlsx"
-) -> DataFrame:
-    """Stack the named sheets of every workbook under ``path`` into one typed table.
+def stack_sheets(files: DataFrame, sheets: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Stack the named sheets of every workbook in ``files`` (workbook, content) into one typed table.
 
-    Output columns: ``workbook`` (file path), ``sheet``, ``row`` (1-based data
+    Output columns: ``workbook`` (as given), ``sheet``, ``row`` (1-based data
     row), then the fields of ``schema`` matched to header names. Columns a
     sheet lacks are NULL; extra sheet columns are ignored.
     """
     names = [f.name for f in schema.fields]
     text_schema = T.StructType(
-        [T.StructField("workbook", T.StringType()), T.StructField("sheet", T.StringType()),
+        [files.schema["workbook"], T.StructField("sheet", T.StringType()),
          T.StructField("row", T.IntegerType())] + [T.StructField(n, T.StringType()) for n in names]
     )
     wanted = list(sheets)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = []
-            for p, content in zip(b["path"], b["content"]):
+            for p, content in zip(b["workbook"], b["content"]):
+                out = []
                 for sheet in wanted:
                     rows = sheet_rows(bytes(content), sheet)
                     if not rows:
@@ -110,10 +108,17 @@ def read_workbooks(
                     for k, r in enumerate(rows[1:], start=1):
                         vals = [r[pos[n]] if n in pos and pos[n] < len(r) else None for n in names]
                         out.append([p, sheet, k, *vals])
-            yield pd.DataFrame(out, columns=text_schema.fieldNames())
+                yield pd.DataFrame(out, columns=text_schema.fieldNames())
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
-    text = files.mapInPandas(parse, text_schema)
+    text = files.select("workbook", "content").where("content IS NOT NULL").mapInPandas(parse, text_schema)
     return text.select(
         "workbook", "sheet", "row", *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
     )
+
+
+def read_workbooks(
+    spark: SparkSession, path: str, sheets: Sequence[str], schema: T.StructType, glob: str = "*.xlsx"
+) -> DataFrame:
+    """``stack_sheets`` for every workbook file under ``path``; ``workbook`` is the file's path."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    return stack_sheets(files.select(F.col("path").alias("workbook"), "content"), sheets, schema)

@@ -2,9 +2,13 @@
 
 import zipfile
 
+import pandas as pd
+import pytest
+from conftest import DATA_ROOT
 from pyspark.sql import types as T
 
-from tessera.sources.workbooks import read_workbooks
+from tessera.plans.readings import workbook_sheet_stack
+from tessera.sources.workbooks import read_workbooks, sheet_rows
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 RELS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -41,3 +45,17 @@ def test_reads_named_sheet_with_gaps_and_bad_cells(spark, tmp_path):
         ("data", 1, 1, "alpha", 2.5, None),
         ("data", 2, 2, None, None, None),  # 'beta' in a number column becomes NULL
     ]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_readings_of_all_sheets_are_stacked(spark, name):
+    want = []
+    for book in pd.read_parquet(f"{DATA_ROOT}/{name}/workbooks.parquet").itertuples():
+        for sheet in ("Sheet1", "Sheet2", "Sheet3", "Sheet4", "Sheet5"):
+            header, *rows = sheet_rows(book.content, sheet) or [[]]
+            for i, row in enumerate(rows, 1):
+                cells = dict(zip((h.strip() for h in header), row))
+                numbers = pd.to_numeric(pd.Series([cells.get(c) for c in ("AT", "V", "AP", "RH", "PE")], dtype=object), errors="coerce")
+                want.append((book.workbook_id, sheet, i, *(None if pd.isna(v) else float(v) for v in numbers)))
+    got = [tuple(r) for r in workbook_sheet_stack(spark, f"{DATA_ROOT}/{name}").collect()]
+    assert len(got) > 100 and sorted(got, key=str) == sorted(want, key=str)
