@@ -2,7 +2,8 @@
 
 A text becomes a unit vector of its byte triples, each weighted by how often it occurs in the text and
 how few texts have it. Every language has several centroids, found by clustering its texts, since one
-average blurs kinds of text that differ. A text that is far from every centroid is rejected.
+average blurs kinds of text that differ. A text is rejected if it is much farther from its nearest centroid
+than texts of that language and about that length are; any long text has triples in common with any other.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ from tessera.llm.quantised import k_means
 SAMPLE_ROWS = 4000  # labelled documents that the centroids are made from
 SIZE_BITS = 12  # triples are hashed to so many bits
 CENTROIDS = 4  # for each language
-LEAST_COSINE = 0.08  # to the nearest centroid; text of any language lies above it from a few words on
+HELD_OUT = 4  # one in so many labelled texts sets the limits instead of the centroids
+LEAST_HELD_OUT = 20  # texts that a limit is set from
+SLACK = 0.5  # limits lie at this share of the cosine that 99% of known texts reach
+LEAST_COSINE = 0.08  # the limit where too few texts are held out
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
@@ -37,6 +41,8 @@ class LanguageModel:
     """Centroids of each language among unit vectors."""
 
     def __init__(self, texts: list[str], langs: list[str]):
+        held = [*zip(texts, langs)][HELD_OUT - 1 :: HELD_OUT]
+        texts, langs = ([v for i, v in enumerate(values) if i % HELD_OUT != HELD_OUT - 1] for values in (texts, langs))
         rows = np.stack([triples(t) for t in texts]) if texts else np.zeros((0, 1 << SIZE_BITS), np.float32)
         self.rarity = (np.log((1 + len(rows)) / (1 + (rows > 0).sum(0))) + 1).astype(np.float32)
         rows *= self.rarity
@@ -47,6 +53,38 @@ class LanguageModel:
             centres.append(found / np.maximum(np.linalg.norm(found, axis=1)[:, None], 1e-9))
             self.langs += [lang] * len(found)
         self.centres = np.concatenate(centres) if centres else np.zeros((0, 1 << SIZE_BITS), np.float32)
+        self.limits = self.least_cosines(held)
+
+    def near(self, text: str) -> tuple[np.ndarray, int]:
+        """Cosines to all centroids, and the text's length class: the bits of its number of different triples."""
+        row = triples(text)
+        size = int(np.count_nonzero(row)).bit_length()
+        row *= self.rarity
+        return self.centres @ (row / np.linalg.norm(row)), size
+
+    def least_cosines(self, held: list[tuple[str, str]]) -> np.ndarray:
+        """Limits by centroid and length class, from texts that the centroids weren't made from and their beginnings."""
+        of, found = np.array(self.langs), []
+        for text, lang in held:
+            if lang not in self.langs or of[self.near(text)[0].argmax()] != lang:
+                continue  # most likely a wrong label
+            own, length = np.flatnonzero(of == lang), len(text)
+            while length >= 8:
+                if LETTER.search(part := text[:length]):
+                    cosines, size = self.near(part)
+                    best = own[cosines[own].argmax()]
+                    found.append((best, size, cosines[best]))
+                length //= 2
+        centre, sizes, cosines = np.array(found, float).reshape(-1, 3).T
+        limits = np.full((len(of), SIZE_BITS + 2), LEAST_COSINE)
+        for c, lang in enumerate(of):
+            same = np.isin(centre, np.flatnonzero(of == lang))
+            for size in range(1, SIZE_BITS + 2):
+                known = cosines[(sizes == size) & (centre == c)]
+                if len(known) < LEAST_HELD_OUT:
+                    known = cosines[(sizes == size) & same]
+                limits[c, size] = SLACK * np.quantile(known, 0.01) if len(known) >= LEAST_HELD_OUT else limits[c, size - 1]
+        return limits
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine to its nearest centroid, and whether the text is accepted.
@@ -55,11 +93,10 @@ class LanguageModel:
         """
         if not text or not self.langs or not LETTER.search(text):
             return UNKNOWN, 0.0, False
-        row = triples(text) * self.rarity
-        near = self.centres @ (row / np.linalg.norm(row))
+        near, size = self.near(text)
         best = int(near.argmax())
         cosine = min(max(float(near[best]), 0.0), 1.0)
-        return self.langs[best], cosine, cosine >= LEAST_COSINE
+        return self.langs[best], cosine, cosine >= float(self.limits[best, size])
 
 
 def fit_languages(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:

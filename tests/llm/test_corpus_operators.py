@@ -199,6 +199,16 @@ def test_articles_that_a_site_adds_to_its_pages_are_not_their_main_part(spark):
     assert all(r.text == some_text(r.page_id).strip() for r in found)
 
 
+def test_long_texts_of_unlearned_languages_are_rejected_and_short_known_ones_kept():
+    # Made up for this test: random words from the letters of other scripts.
+    pick = random.Random(3)
+    model = languages.LanguageModel([some_text(i, 20 + i) for i in range(400)], ["en"] * 400)
+    for first, last in (("а", "я"), ("一", "龥"), ("α", "ω")):
+        words = ["".join(chr(pick.randint(ord(first), ord(last))) for _ in range(5)) for _ in range(3000)]
+        assert not any(model.predict(" ".join(words[:n]))[2] for n in (30, 300, 3000))
+    assert all(model.predict(some_text(i, n))[2] for i in range(500, 600) for n in (3, 10, 300))
+
+
 def test_vectors_are_linked_as_by_brute_force(spark):
     pick = np.random.default_rng(2)
     rows = pick.normal(size=(200, 16))
