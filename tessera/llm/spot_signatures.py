@@ -2,8 +2,8 @@
 
 Common words are spread evenly through running text and rare in menus, lists and adverts, so the words
 after them stand for what a page says. A fingerprint is the set of a text's chains. Two fingerprints are
-alike by the share of chains they have in common (Jaccard); since that can't exceed the ratio of the
-sets' sizes, pairs are told apart by size first and only those that can be alike are intersected.
+alike by the share of chains they have in common (Jaccard). That can't exceed the ratio of the sets' sizes,
+so ``likeness`` passes over pairs that can't reach a least value, if it is given one.
 
 Everything here is made of Spark SQL functions.
 """
