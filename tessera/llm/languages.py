@@ -24,7 +24,7 @@ SIZE_BITS = 12  # triples are hashed to so many bits
 CENTROIDS = 4  # for each language
 HELD_OUT = 4  # one in so many labelled texts sets the limits instead of the centroids
 LEAST_HELD_OUT = 20  # texts that a limit is set from
-SLACK = 0.5  # limits lie at this share of the cosine that 99% of known texts reach
+SLACK = 0.4  # limits lie at this share of the cosine that 95% of known texts reach; the rest may be junk
 LEAST_COSINE = 0.08  # the limit where too few texts are held out
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
@@ -83,7 +83,7 @@ class LanguageModel:
                 known = cosines[(sizes == size) & (centre == c)]
                 if len(known) < LEAST_HELD_OUT:
                     known = cosines[(sizes == size) & same]
-                limits[c, size] = SLACK * np.quantile(known, 0.01) if len(known) >= LEAST_HELD_OUT else limits[c, size - 1]
+                limits[c, size] = SLACK * np.quantile(known, 0.05) if len(known) >= LEAST_HELD_OUT else limits[c, size - 1]
         return limits
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
