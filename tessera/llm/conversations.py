@@ -27,7 +27,7 @@ from pyspark.sql.types import StructField, StructType
 BLANK, DUPLICATE, TRUNCATED = "blank", "duplicate", "truncated"
 COST = {"K": 0, "R": 1, "D": 2, "I": 5}  # keep, give another role, delete, insert an empty turn
 CUT_COST = 5  # of a truncated turn that stays
-PART = 128  # turns that are planned together
+PART = 16  # turns that are planned together
 SPACE = " \t\n\x0b\x0c\r"
 
 # States: nothing yet, after a system turn, after a user turn, after an assistant turn.
