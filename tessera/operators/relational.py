@@ -44,14 +44,14 @@ def top_k_per_group(
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
 
 
-def subtract_all(left: DataFrame, right: DataFrame) -> DataFrame:
+def subtract_all(left: DataFrame, right: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
     """Remove from ``left`` every row that occurs in ``right``; surviving repeats stay.
 
-    A NULL-safe anti join on every column: unlike ``subtract`` it keeps
+    A NULL-safe anti join on every column, or on those in ``on``: unlike ``subtract`` it keeps
     duplicates, and unlike ``exceptAll`` it removes all copies of a matched row.
     """
     cond = None
-    for c in left.columns:
+    for c in on or left.columns:
         e = left[c].eqNullSafe(right[c])
         cond = e if cond is None else cond & e
     return left.join(right, cond, "left_anti")
@@ -97,22 +97,15 @@ def exclude_values(df: DataFrame, col: str, values: Sequence, keep_null: bool =
 def index_rows(df: DataFrame, name: str, start: int = 0) -> DataFrame:
     """Number rows consecutively from ``start`` in partition order, in parallel.
 
-    Each partition numbers its rows locally (``monotonically_increasing_id``);
-    one count per partition, collected to the driver (a row per partition),
-    gives each partition's offset. ``df`` should be materialised (written to
-    the checkpoint folder) so that its partitions do not change between passes.
+    Each partition numbers its rows locally (``monotonically_increasing_id``), and a running sum of the
+    partitions' row counts, a table of one row per partition, is joined as their offsets. ``df`` should
+    be materialised (written to the checkpoint folder) so that its partitions do not change between passes.
     """
     local = df.select("*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
-    counts = sorted((r["_p"], r["count"]) for r in local.groupBy("_p").count().collect())
-    offsets, run = {}, start
-    for p, c in counts:
-        offsets[p] = run
-        run += c
-    if not offsets:
-        return df.withColumn(name, F.lit(None).cast("bigint"))
-    off = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-    pos = F.element_at(off, F.col("_p")) + (F.col("_m") - F.shiftleft(F.col("_p").cast("bigint"), 33))
-    return local.withColumn(name, pos.cast("bigint")).drop("_p", "_m")
+    before = F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = local.groupBy("_p").agg(F.count(F.lit(1)).alias("_n")).select("_p", F.coalesce(before, F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_m") - F.shiftleft(F.col("_p").cast("bigint"), 33) + start
+    return local.join(F.broadcast(offsets), "_p").select(*df.columns, place.cast("bigint").alias(name))
 
 
 def ordered_positions(df: DataFrame, order: Sequence[Column], name: str = "rank", start: int = 1) -> DataFrame:

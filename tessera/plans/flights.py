@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import key_uniform
 from tessera.functions.parsing import calendar_date, strip, whole_number
+from tessera.operators.graph import page_rank
 from tessera.operators.joins import lookup_join
 from tessera.operators.relational import zero_filled_long
 from tessera.operators.stats import box_summary, closest_rank_values, equal_width_histogram
-from tessera.session import run_folder
+from tessera.session import run_folder, work_root
 from tessera.sources.tables import load, register_views
 
 LATE_MINUTES = 15
@@ -130,6 +131,21 @@ def route_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports ranked by their weight in the route network, with their arrivals and, where known, their name.
+
+    An airport counts for much when many flights arrive from airports that do. One that no flight
+    leaves shares its score out evenly.
+    """
+    edges = unique_flights(spark, data_dir, "origin", "dest").groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst"))
+    work_root(spark)
+    edges = edges.agg(F.count(F.lit(1)).alias("weight")).checkpoint()
+    arrivals = edges.groupBy(F.col("dst").alias("airport")).agg(F.sum("weight").alias("flights_in"))
+    scores = page_rank(edges).withColumnRenamed("vertex", "airport").join(arrivals, "airport", "left")
+    names = load(spark, data_dir, "airports").select(F.col("faa").alias("airport"), "name")
+    return lookup_join(scores, names, "airport").select("airport", "name", F.coalesce("flights_in", F.lit(0)).alias("flights_in"), "score")
+
+
 # --------------------------------------------------------------------------- speed, categories, calendar, shares
 
 SPEED_BY_CARRIER_CHECK = """

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import text as tx
+from tessera.operators.relational import subtract_all
 from tessera.session import run_folder, work_root
+from tessera.sources.files import scan_text, sink_text
 from tessera.sources.tables import load
 
 # created_at as sent, e.g. 'Fri Jun 14 08:01:11 +0000 2024'; the weekday is dropped before parsing.
@@ -166,6 +168,31 @@ def message_lines_starting(spark: SparkSession, data_dir: str, prefixes: tuple[s
     return messages(spark, data_dir).where(cond).select("seq", "line")
 
 
+CAPTURE_NEW_LINES_CHECK = r"""
+WITH l AS (SELECT received_at > (SELECT max(received_at) FROM messages) - INTERVAL 1 HOUR AS recent,
+                  unnest(regexp_split_to_array(line, '\r\n|\r|\n')) AS line FROM messages),
+e AS (SELECT DISTINCT line FROM l WHERE NOT recent)
+SELECT line, count(*) AS copies FROM l WHERE recent AND line <> '' AND line NOT IN (SELECT line FROM e) GROUP BY line
+"""
+
+
+def capture_new_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines of the capture's last hour that never came before it, with how often they occur in it.
+
+    Recent and earlier lines are kept as two folders of compressed text files, and the answer is worked
+    out from these. Recent lines are counted before the earlier ones are taken away, so that a line that
+    fills the capture is compared once.
+    """
+    lines = messages(spark, data_dir).select("received_at", "line")
+    edge = F.lit(lines.agg(F.max("received_at") - F.expr("INTERVAL 1 HOUR")).first()[0])
+    out = out_dir or run_folder(spark, "capture_lines")
+    sink_text(lines.where(F.col("received_at") > edge).select("line"), f"{out}/recent", compression="gzip")
+    sink_text(lines.where(F.coalesce(F.col("received_at") <= edge, F.lit(True))).select("line"), f"{out}/earlier", compression="gzip")
+    recent, earlier = (scan_text(spark, f"{out}/{part}").withColumnRenamed("value", "line").where("line <> ''") for part in ("recent", "earlier"))
+    counted = recent.groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
+    return subtract_all(counted, earlier.distinct(), on=["line"])
+
+
 def relay_text(line: Column) -> Column:
     """The text inside a relay-log line b'...': only the outer wrapper is removed."""
     return F.substring(line, 3, F.length(line) - 3)
@@ -190,19 +217,26 @@ NEGATION = "not"
 NEGATION_FACTOR = -0.5
 
 
-def sentiment_scores(msgs: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Mean lexicon polarity and subjectivity of each message's letter tokens, with simple negation.
+def word_scores(msgs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Every letter token of ``text`` with its lexicon polarity and subjectivity, NULL for other words.
 
-    Each token travels with the one before it to a join with the lexicon.
+    A word after "not" has its polarity turned round and halved, so each token travels with the one before
+    it to the join. The other columns of ``msgs`` are kept, and a text without tokens has one row.
     """
-    tokens = msgs.select("id", tx.letter_tokens("text").alias("tokens"))
+    others = [c for c in msgs.columns if c != "text"]
+    tokens = msgs.select(*others, tx.letter_tokens("text").alias("tokens"))
     before = F.concat(F.array(F.lit(None).cast("string")), F.col("tokens"))
-    pairs = tokens.select("id", F.explode_outer(F.arrays_zip(F.col("tokens").alias("word"), before.alias("before"))).alias("p"))
-    scored = pairs.select("id", "p.word", "p.before").join(lexicon, "word", "left")
+    pairs = tokens.select(*others, F.explode_outer(F.arrays_zip(F.col("tokens").alias("word"), before.alias("before"))).alias("p"))
+    scored = pairs.select(*others, "p.word", "p.before").join(lexicon, "word", "left")
     polarity = F.when(F.col("before") == NEGATION, F.col("polarity") * NEGATION_FACTOR).otherwise(F.col("polarity"))
-    return scored.groupBy("id").agg(
+    return scored.select(*others, polarity.alias("polarity"), "subjectivity")
+
+
+def sentiment_scores(msgs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Mean lexicon polarity and subjectivity of each message's letter tokens, with simple negation."""
+    return word_scores(msgs.select("id", "text"), lexicon).groupBy("id").agg(
         F.count("polarity").cast("int").alias("hits"),
-        F.coalesce(F.avg(polarity), F.lit(0.0)).alias("polarity"),
+        F.coalesce(F.avg("polarity"), F.lit(0.0)).alias("polarity"),
         F.coalesce(F.avg("subjectivity"), F.lit(0.0)).alias("subjectivity"),
     )
 
@@ -306,6 +340,16 @@ FROM tk LEFT JOIN h ON h.id = tk.id GROUP BY tk.id
 """
 
 
+MESSAGE_MOOD_CHECK = _DUCK_MSG + r""",
+tk AS (SELECT id, received_at, lang, list_filter(regexp_split_to_array(lower(text), '[^\p{L}]+'), lambda x: x <> '') AS t FROM u),
+x AS (SELECT id, t[i] AS w, CASE WHEN i > 1 THEN t[i - 1] END AS prev FROM tk, range(1, len(t) + 1) g(i)),
+h AS (SELECT x.id, avg(CASE WHEN x.prev = 'not' THEN l.polarity * -0.5 ELSE l.polarity END) AS p
+      FROM x JOIN lexicon l ON l.word = x.w GROUP BY x.id)
+SELECT time_bucket(INTERVAL 10 MINUTE, received_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start, lang,
+       count(*) AS messages, count(p) AS scored, avg(p) AS mean_polarity
+FROM tk LEFT JOIN h USING (id) GROUP BY 1, 2
+"""
+
 MESSAGE_ACCOUNT_ACTIVITY_CHECK = _DUCK_MSG + r""",
 tk AS (SELECT id, screen_name, text, list_filter(regexp_split_to_array(lower(text), '[^\p{L}]+'), lambda x: x <> '') AS t FROM u),
 x AS (SELECT id, t[i] AS w, CASE WHEN i > 1 THEN t[i - 1] END AS prev FROM tk, range(1, len(t) + 1) g(i)),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.parsing import strip
 from tessera.operators import baskets as bk
 from tessera.operators.joins import lookup_join
-from tessera.session import run_folder, work_root
+from tessera.session import run_folder, session_time_zone, work_root
 from tessera.sources.tables import load
 
 MIN_SUPPORT = 0.003
@@ -261,3 +261,47 @@ def reorder_rate_by_cart_position(spark: SparkSession, data_dir: str) -> DataFra
         .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reordered") == 1).alias("reorders"))
         .withColumn("fraction", F.col("reorders") / F.col("lines"))
     )
+
+
+# --------------------------------------------------------------------------- daily series
+
+DAILY_ORDER_SERIES_CHECK = """
+WITH l AS (SELECT DISTINCT order_id, add_to_cart_order, CAST(ordered_at AT TIME ZONE 'UTC' AS DATE) AS day FROM order_lines),
+c AS (SELECT day, count(DISTINCT order_id) AS orders, count(*) AS lines FROM l GROUP BY day),
+d AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM c)
+SELECT day, CAST(isoyear(day) AS INTEGER) AS iso_year, CAST(week(day) AS INTEGER) AS iso_week,
+       CAST(dayofmonth(day) AS INTEGER) AS day_of_month, CAST(dayofweek(day) + 1 AS INTEGER) AS weekday,
+       coalesce(orders, 0) AS orders, coalesce(lines, 0) AS lines,
+       avg(coalesce(orders, 0)) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS orders_7d
+FROM d LEFT JOIN c USING (day)
+"""
+
+
+def daily_order_series(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Orders and lines of every calendar day from the first to the last, with the mean over the last ``days``.
+
+    Days are UTC dates. Each day's orders are added to the sums of the days that average over it, so the
+    moving average needs no window over the whole series. An average over the first days covers only them.
+    """
+    tz = session_time_zone(spark)
+    lines = unique_lines(spark, data_dir, "ordered_at").select(
+        "order_id", F.to_date(F.to_utc_timestamp("ordered_at", tz)).alias("day")
+    )
+    work_root(spark)
+    per_order = lines.groupBy("day", "order_id").agg(F.count(F.lit(1)).alias("lines"))
+    counts = per_order.groupBy("day").agg(F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines")).where("day IS NOT NULL").checkpoint()
+    span = counts.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL")
+    calendar = span.select("first", "last", F.explode(F.sequence("first", "last")).alias("day"))
+    sums = counts.select("orders", F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("day")).groupBy("day").agg(F.sum("orders").alias("recent"))
+    series = calendar.join(counts, "day", "left").join(sums, "day", "left")
+    covered = F.least(F.lit(days), F.date_diff("day", "first") + 1)
+    return series.select(
+        "day",
+        F.extract(F.lit("YEAROFWEEK"), "day").cast("int").alias("iso_year"),
+        F.weekofyear("day").alias("iso_week"),
+        F.dayofmonth("day").alias("day_of_month"),
+        F.dayofweek("day").alias("weekday"),
+        F.coalesce("orders", F.lit(0)).alias("orders"),
+        F.coalesce("lines", F.lit(0)).alias("lines"),
+        (F.coalesce("recent", F.lit(0)) / covered).alias("orders_7d"),
+    )

@@ -15,8 +15,10 @@ from tessera.functions import text as tx
 from tessera.operators import evaluation as ev
 from tessera.operators import quality as q
 from tessera.operators.relational import top_k_per_group
-from tessera.session import run_folder, session_time_zone, work_root
-from tessera.sources.tables import load
+from tessera.operators.set_similarity import most_similar
+from tessera.session import path_exists, run_folder, session_time_zone, work_root
+from tessera.sources.files import scan_json, sink_json
+from tessera.sources.tables import SCHEMAS, load
 
 
 def unique_reviews(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -538,3 +540,48 @@ def review_length_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
         "stars", "reviews", "mean_words",
         F.col("q_0_25").alias("q1_words"), F.col("q_0_5").alias("median_words"), F.col("q_0_75").alias("q3_words"),
     )
+
+
+# --------------------------------------------------------------------------- similar products
+
+SIMILAR_PRODUCTS_CHECK = """
+WITH r AS (SELECT DISTINCT reviewer_id, asin FROM reviews),
+n AS (SELECT asin, count(*) AS size FROM r GROUP BY asin),
+p AS (SELECT a.asin, b.asin AS similar_asin, count(*) AS shared
+      FROM r a JOIN r b ON a.reviewer_id = b.reviewer_id AND a.asin <> b.asin GROUP BY 1, 2),
+s AS (SELECT p.*, shared / (x.size + y.size - shared) AS similarity
+      FROM p JOIN n x ON x.asin = p.asin JOIN n y ON y.asin = p.similar_asin)
+SELECT asin, CAST(row_number() OVER (PARTITION BY asin ORDER BY similarity DESC, similar_asin) AS INTEGER) AS rank,
+       similar_asin, shared, similarity
+FROM s QUALIFY rank <= 5
+"""
+
+
+def similar_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each product, the ``k`` products most often reviewed by the same people.
+
+    Similarity is the share of reviewers in common among all who reviewed either product.
+    """
+    pairs = load(spark, data_dir, "reviews").select("asin", "reviewer_id")
+    return most_similar(pairs, "asin", "reviewer_id", k).withColumnRenamed("other", "similar_asin")
+
+
+# --------------------------------------------------------------------------- exchange as JSON Lines
+
+EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def review_json_exchange(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the reviews as compressed JSON Lines for other systems and return them as read back.
+
+    The files go to a folder of ``out_dir`` named by a digest of the reviews. A second run over the same
+    reviews finds that folder complete and leaves it, so no second copy appears. Times are UTC with microseconds.
+    """
+    reviews = load(spark, data_dir, "reviews").distinct()
+    mark = F.xxhash64(*reviews.columns)
+    n, digest, more = reviews.agg(F.count(F.lit(1)), F.bit_xor(mark), F.bit_xor(F.xxhash64(mark))).first()
+    out = f"{out_dir or run_folder(spark, 'review_exchange')}/reviews-{n}-{(digest or 0) % 2**64:016x}{(more or 0) % 2**64:016x}"
+    times = {"timestampFormat": EXACT_TIME, "timeZone": "UTC"}
+    if not path_exists(spark, f"{out}/_SUCCESS"):
+        sink_json(reviews, out, **times)
+    return scan_json(spark, out, SCHEMAS["reviews"], **times)

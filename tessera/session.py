@@ -8,7 +8,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tessera") -> SparkSession:
@@ -67,16 +67,50 @@ def _files(spark: SparkSession, path: str):
     return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place, files = _files(spark, path)
+    return bool(files.exists(place))
+
+
 def mark_saved(spark: SparkSession, folder: str) -> None:
     """Note that a model version was written to its end."""
     place, files = _files(spark, f"{folder}/_SAVED")
     files.create(place, True).close()
 
 
+def saved_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders in ``path`` that were written to their end, in order of name."""
+    base, files = _files(spark, path)
+    if not files.exists(base):
+        return []
+    folders = sorted(s.getPath().toString() for s in files.listStatus(base) if s.isDirectory())
+    return [f for f in folders if files.exists(_files(spark, f"{f}/_SAVED")[0])]
+
+
 def latest_model_folder(spark: SparkSession, name: str) -> str | None:
     """The most recently saved complete version of a model, or None when there is none."""
-    base, files = _files(spark, f"{work_root(spark)}/tessera/models/{name}")
-    if not files.exists(base):
-        return None
-    versions = sorted((s.getPath().toString() for s in files.listStatus(base) if s.isDirectory()), reverse=True)
-    return next((v for v in versions if files.exists(_files(spark, f"{v}/_SAVED")[0])), None)
+    return (saved_folders(spark, f"{work_root(spark)}/tessera/models/{name}") or [None])[-1]
+
+
+class SavedTables:
+    """Intermediate tables that a job saves in the shared folder, and releases once they have served.
+
+    Saved tables survive lost executors, and a step that reads one doesn't repeat what came before.
+    Only folders that this object made can be released.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.root, self.made = spark, run_folder(spark, job), {}
+
+    def save(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{len(self.made)}"
+        df.write.parquet(path)
+        saved = self.spark.read.schema(df.schema).parquet(path)
+        self.made[id(saved)] = saved, path
+        return saved
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete saved tables that nothing will read again."""
+        for table in tables:
+            place, files = _files(self.spark, self.made[id(table)][1])
+            files.delete(place, True)

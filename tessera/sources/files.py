@@ -40,9 +40,9 @@ def scan_csv(
     return r.csv(path)
 
 
-def scan_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """JSON Lines; with no schema the types are inferred."""
-    r = spark.read
+def scan_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None, **options: str) -> DataFrame:
+    """JSON Lines; with no schema the types are inferred. ``options`` are those of Spark's reader."""
+    r = spark.read.options(**options)
     return (r.schema(schema) if schema is not None else r).json(path)
 
 
@@ -51,10 +51,15 @@ def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | str | No
     return (r.schema(schema) if schema is not None else r).parquet(path)
 
 
-def sink_text(df: DataFrame, path: str, files: int | None = None, mode: str = "error") -> None:
+def sink_text(df: DataFrame, path: str, files: int | None = None, mode: str = "error", compression: str = "none") -> None:
     """Write one string column as lines, ``files`` output files if given (else one per partition)."""
     out = df.coalesce(files) if files else df
-    out.write.mode(mode).text(path)
+    out.write.mode(mode).text(path, compression=compression)
+
+
+def sink_json(df: DataFrame, path: str, mode: str = "error", compression: str = "gzip", **options: str) -> None:
+    """Write JSON Lines, one object per row; NULL fields are left out. ``options`` are those of Spark's writer."""
+    df.write.mode(mode).options(**options).json(path, compression=compression)
 
 
 def array_as_text(c: str) -> F.Column:
