@@ -1,10 +1,8 @@
 """Trending hashtags: a top 10 per 20-second window sliding every 10 seconds, kept up to date.
 
-The stream appends the tagged messages it receives to a table, once each even over restarts (Spark's
-file sink). The ranking is a view over that table, published as ``global_temp.trending_hashtags``:
-it counts each message in the windows of its first delivery, whichever file brought it first. The
-table is partitioned by hour of arrival, so a reader who asks for recent windows with ``ranking``
-and ``since`` reads only those hours.
+The stream counts each message in the windows of its first delivery and saves what every batch changes
+(see ``streaming.counts``). The ranking adds these counts up and is published as
+``global_temp.trending_hashtags``.
 """
 
 from __future__ import annotations
@@ -14,26 +12,25 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.plans.messages import first_deliveries, hashtags, parse_messages
+from tessera.plans.messages import hashtags, parse_messages
 from tessera.session import run_folder
-from tessera.streaming.source import message_stream
+from tessera.streaming.counts import by_message, keep_counts, saved_counts
+from tessera.streaming.source import AVAILABLE, message_stream
 
 WINDOW = "20 seconds"
 SLIDE = "10 seconds"
 TOP = 10
 VIEW = "trending_hashtags"
-# A message may be delivered again this long after its first delivery.
-REDELIVERY = dt.timedelta(hours=1)
-TAGGED = "id bigint, seq bigint, received_at timestamp, text string, hour timestamp"
+COUNTS = "window_start timestamp, window_end timestamp, tag string, occurrences bigint"
 
 
 def windowed_tag_counts(msgs: DataFrame) -> DataFrame:
-    """(window_start, window_end, tag, occurrences); each message falls in two sliding windows."""
+    """(window_start, window_end, tag, occurrences) of (received_at, tags, sign); each message falls in two sliding windows."""
     w = F.window("received_at", WINDOW, SLIDE)
     return (
-        msgs.select(w.alias("w"), F.explode(hashtags(F.col("text"))).alias("tag"))
+        msgs.select(w.alias("w"), "sign", F.explode("tags").alias("tag"))
         .groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .agg(F.sum("sign").alias("occurrences"))
     )
 
 
@@ -45,39 +42,30 @@ def rank_windows(counts: DataFrame, top: int = TOP) -> DataFrame:
     )
 
 
-def tagged_messages(lines: DataFrame) -> DataFrame:
-    """Every delivery of a message with a hashtag, with the hour it arrived."""
-    msgs = parse_messages(lines).where(F.size(hashtags(F.col("text"))) > 0)
-    return msgs.select("id", "seq", "received_at", "text", F.date_trunc("hour", "received_at").alias("hour"))
+def with_tags(msgs: DataFrame) -> DataFrame:
+    """The messages that have hashtags, with these as ``tags``."""
+    return msgs.withColumn("tags", hashtags(F.col("text"))).where(F.size("tags") > 0)
 
 
 def ranking(spark: SparkSession, out: str, since: dt.datetime | None = None) -> DataFrame:
     """The current top 10 of every window, or of those that start at ``since`` or later."""
-    tagged = spark.read.schema(TAGGED).parquet(f"{out}/tagged")
+    counts = saved_counts(spark, out, COUNTS)
     if since is not None:
-        tagged = tagged.where(F.col("hour") >= F.date_trunc("hour", F.lit(since - REDELIVERY)))
-    top = rank_windows(windowed_tag_counts(first_deliveries(tagged.drop("hour"))))
-    return top if since is None else top.where(F.col("window_start") >= F.lit(since))
+        counts = counts.where(F.col("window_start") >= F.lit(since))
+    total = counts.groupBy("window_start", "window_end", "tag").agg(F.sum("occurrences").alias("occurrences"))
+    return rank_windows(total.where("occurrences > 0"))
 
 
 def trending_hashtags_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None, trigger: dict = AVAILABLE
 ) -> DataFrame:
     """Take in the message files that are new since the last run and return the current top 10.
 
-    ``out_dir`` holds the table and the stream's checkpoint; reusing it continues the stream.
+    ``out_dir`` holds the counts and the stream's checkpoint; reusing it continues the stream.
     """
     out = out_dir or run_folder(spark, "trending_hashtags")
-    query = (
-        tagged_messages(message_stream(spark, data_dir, files_per_batch))
-        .writeStream.format("parquet")
-        .partitionBy("hour")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .option("path", f"{out}/tagged")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    msgs = with_tags(parse_messages(message_stream(spark, data_dir, files_per_batch)))
+    keep_counts(by_message(msgs, ["received_at", "tags"]), windowed_tag_counts, out, trigger)
     top = ranking(spark, out)
     top.createOrReplaceGlobalTempView(VIEW)
     return top

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.messages import TRACKED_TERMS, parse_messages
-from tessera.session import run_folder
+from tessera.session import path_exists, run_folder
 from tessera.streaming.source import message_stream
 
-# How long an id is remembered after its message was processed. Message times play no part in this,
-# so files may come in any order and old messages are never dropped as late.
+# How long the running stream remembers an id after it processed its message. Message times play no part
+# in this, so files may come in any order and old messages are never dropped as late. Ids kept before that
+# are found in the output table.
 REMEMBER_IDS = "7 days"
 
 
@@ -38,6 +39,14 @@ def tracked_messages(stream: DataFrame, terms: tuple[str, ...] = TRACKED_TERMS)
     )
 
 
+def without_written(tracked: DataFrame, table: str) -> DataFrame:
+    """The messages whose id the output table doesn't hold yet, as far as there is one."""
+    spark = tracked.sparkSession
+    if not path_exists(spark, f"{table}/_spark_metadata"):
+        return tracked
+    return tracked.join(spark.read.parquet(table).select("id"), "id", "left_anti")
+
+
 def keyword_tracking_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, terms: tuple[str, ...] = TRACKED_TERMS
 ) -> DataFrame:
@@ -45,11 +54,12 @@ def keyword_tracking_stream(
 
     The file sink and the checkpoint together make the output exactly-once: a
     restart with the same ``out_dir`` resumes where it stopped, neither losing
-    nor repeating rows. Returns the table as written.
+    nor repeating rows. A message delivered again long after it was kept is
+    recognised by its id in the table. Returns the table as written.
     """
     out = out_dir or run_folder(spark, "keyword_tracking")
     query = (
-        tracked_messages(message_stream(spark, data_dir), terms)
+        without_written(tracked_messages(message_stream(spark, data_dir), terms), f"{out}/table")
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{out}/checkpoint")
         .option("path", f"{out}/table")

@@ -2,16 +2,18 @@ import os
 
 import pyspark.sql.functions as F
 from conftest import DATA_ROOT
+from oracle import same_rows
 
 from tessera.plans import messages as ms
 from tessera.streaming import hashtags as ht
 from tessera.streaming import keywords as kw
+from tessera.streaming import mood
 
 DATA = f"{DATA_ROOT}/sf0.01"
 
 
 def _batch_top(spark, data_dir):
-    msgs = ms.unique_messages(spark, data_dir)
+    msgs = ht.with_tags(ms.unique_messages(spark, data_dir)).withColumn("sign", F.lit(1))
     return ht.rank_windows(ht.windowed_tag_counts(msgs))
 
 
@@ -74,11 +76,14 @@ def test_streams_take_a_folder_table_and_files_out_of_time_order(spark, tmp_path
     _split_copy(spark, DATA, str(parts), parts=3)
     src = tmp_path / "src"
     (src / "messages.parquet").mkdir(parents=True)
+    (src / "lexicon.parquet").symlink_to(f"{DATA}/lexicon.parquet")
     out = str(tmp_path / "run")
     for part in (2, 0, 1):  # the latest messages come first
         (parts / f"messages-{part}.parquet").rename(src / "messages.parquet" / f"part-{part}.parquet")
         top = ht.trending_hashtags_stream(spark, str(src), f"{out}/tags")
         tracked = kw.keyword_tracking_stream(spark, str(src), f"{out}/keywords")
+        trend = mood.message_mood_stream(spark, str(src), f"{out}/mood")
+    same_rows(trend, DATA, ms.MESSAGE_MOOD_CHECK)
     assert sorted(top.collect()) == sorted(_batch_top(spark, DATA).collect())
     msgs = ms.unique_messages(spark, DATA)
     want = msgs.where(kw.mentions_any(F.col("text"), ms.TRACKED_TERMS)).select("id", "created_at", "screen_name", "text")
@@ -91,3 +96,19 @@ def test_ranking_since_a_time_equals_the_same_windows_of_the_whole(spark, tmp_pa
     since = starts[len(starts) // 2]
     recent = ht.ranking(spark, str(tmp_path / "run"), since).collect()
     assert sorted(recent) == sorted(r for r in whole if r.window_start >= since)
+
+
+def test_mood_stream_reads_other_formats_and_publishes_its_trend(spark, tmp_path):
+    ms.messages(spark, DATA).repartition(3).write.json(str(tmp_path / "messages.json"))
+    (tmp_path / "lexicon.parquet").symlink_to(f"{DATA}/lexicon.parquet")
+    run = dict(out_dir=str(tmp_path / "run"), source_format="json", files_per_batch=1)
+    same_rows(mood.message_mood_stream(spark, str(tmp_path), **run), DATA, ms.MESSAGE_MOOD_CHECK)
+    same_rows(mood.message_mood_stream(spark, str(tmp_path), **run), DATA, ms.MESSAGE_MOOD_CHECK)
+    same_rows(spark.table(f"global_temp.{mood.VIEW}"), DATA, ms.MESSAGE_MOOD_CHECK)
+
+
+def test_messages_kept_before_are_told_from_new_ones(spark, tmp_path):
+    kept = kw.keyword_tracking_stream(spark, DATA, str(tmp_path / "run")).select("id")
+    again = kept.union(spark.createDataFrame([(-5,)], "id bigint"))
+    assert kw.without_written(again, str(tmp_path / "none")).count() == kept.count() + 1 > 1
+    assert kw.without_written(again, str(tmp_path / "run" / "table")).collect() == [(-5,)]
