@@ -5,11 +5,12 @@ codes of its residual, one per subspace, and by how far the coded vector lies fr
 query visits the lists that may hold a near vector, reads distances from its lookup tables, sets
 aside what the tables and the known coding error rule out, and compares the rest exactly.
 
-Which lists to visit follows from the distance between the query and the plane that parts two lists.
-A neighbour at distance r in a random direction lies about r / sqrt(dimensions) nearer to any given
-plane; lists within ``SPREAD`` times that are visited. A neighbour's list is missed only when its
-displacement points at that list that strongly, about once in a thousand at the limit of r, and
-hardly ever for closer pairs. There is no bound on the number of lists visited.
+Which lists to visit follows from the distance between the query and the plane that parts two lists. A
+neighbour at distance r lies at most r nearer to any plane, so visiting all lists within r misses none
+(``exact``). A neighbour seldom lies straight towards another list, though. How far vectors of one list
+spread along the line between two centroids is known from the sample, and lists within ``SPREAD`` times
+that, as a share of r, are visited. Vectors that vary in few directions need all of r, and get it. No
+list is visited, and no vector compared, whose distance to the centroid already rules out a neighbour.
 
 Lists are split into blocks of bounded size, and equal vectors are compared once and counted.
 """
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 from tessera.llm.common import components, forest, read, runs, save, shuffle_width
 
 SAMPLE_ROWS = 20_000  # vectors that centroids and codes are learned from
+ROWS_PER_LIST = 16  # and as many as this for each list, if that is more
+DISTANCES_AT_ONCE = 1 << 22
 BLOCK_ROWS = 8192  # vectors of a list that one lookup compares at once
 QUERIES_AT_ONCE = 512
 SPREAD = 3.0  # standard deviations of a neighbour's displacement that probing allows for
@@ -36,10 +39,17 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1)[None] - 2 * a @ b.T, 0)
 
 
+def nearest_of(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Number of each row's nearest centre."""
+    step = max(1, DISTANCES_AT_ONCE // max(len(centres), 1))
+    found = [distances(rows[i : i + step], centres).argmin(1) for i in range(0, len(rows), step)]
+    return np.concatenate([np.zeros(0, np.int64), *found])
+
+
 def k_means(rows: np.ndarray, k: int, seed: int, passes: int = 8) -> np.ndarray:
     centres = rows[np.random.default_rng(seed).permutation(len(rows))[:k]].copy()
     for _ in range(passes):
-        nearest = distances(rows, centres).argmin(1)
+        nearest = nearest_of(rows, centres)
         order = np.argsort(nearest, kind="stable")
         held, starts = np.unique(nearest[order], return_index=True)
         centres[held] = np.add.reduceat(rows[order], starts) / np.diff([*starts, len(rows)])[:, None]
@@ -52,7 +62,10 @@ class Quantiser:
     def __init__(self, sample: np.ndarray, lists: int, subspaces: int = 8, codes: int = 256, seed: int = 7):
         self.centres = k_means(sample, lists, seed)
         self.parts = np.array_split(np.arange(sample.shape[1]), min(subspaces, sample.shape[1]))
-        rest = sample - self.centres[distances(sample, self.centres).argmin(1)]
+        rest = sample - self.centres[nearest_of(sample, self.centres)]
+        # Centroids in coordinates where squared distances are the spread of lists along the line between them.
+        size, axes = np.linalg.eigh(rest.T @ rest / max((rest * rest).sum(), 1e-12))
+        self.spread = self.centres @ (axes * np.sqrt(np.maximum(size, 0)))
         self.books = [k_means(rest[:, p], codes, seed) for p in self.parts]
 
     def encode(self, rows: np.ndarray, nearest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,14 +83,17 @@ class Quantiser:
             total += distances(rest[:, p], book).astype(np.float32)[:, code]
         return np.sqrt(total)
 
-    def probes(self, rows: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each row's own list, and the pairs (row, list) that a search within ``radius`` visits."""
-        margin = radius * min(1.0, SPREAD / rows.shape[1] ** 0.5)
+    def probes(self, rows: np.ndarray, radius: float, reach: np.ndarray, exact: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row's own list, and the pairs (row, list) that a search within ``radius`` visits.
+
+        ``reach`` is the distance of each list's outermost vector from its centroid.
+        """
         far = distances(rows, self.centres)
         own = far.argmin(1)
-        apart = np.sqrt(distances(self.centres, self.centres))[own]
-        plane = (far - far.min(1)[:, None]) / np.maximum(2 * apart, 1e-12)
-        return own, *np.nonzero(plane <= margin + 1e-6)
+        apart = np.maximum(distances(self.centres[own], self.centres), 1e-12)
+        plane = (far - far.min(1)[:, None]) / (2 * np.sqrt(apart))
+        share = 1.0 if exact else np.minimum(1.0, SPREAD * np.sqrt(distances(self.spread[own], self.spread) / apart))
+        return own, *np.nonzero((plane <= radius * share + 1e-6) & (np.sqrt(far) <= reach + radius + 1e-6))
 
 
 def unit_rows(column: pa.Array) -> np.ndarray:
@@ -86,35 +102,41 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(1))[:, None]
 
 
-def linked_vectors(vectors: DataFrame, cosine: float, lists: int | None = None) -> DataFrame:
+def linked_vectors(vectors: DataFrame, cosine: float, lists: int | None = None, exact: bool = False) -> DataFrame:
     """Compare distinct vectors (id, copies, vector), all of one length and none zero.
 
     Returns rows (a, b, copies): with b set, a link that joins two groups; with b NULL, how many
     rows ``a`` was found to be linked with in one block.
     """
     total = vectors.count()
-    share = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.lit(int((1 << 20) * min(1.0, SAMPLE_ROWS / max(total, 1))) + 1)
-    sample = vectors.where(share).select("vector").limit(2 * SAMPLE_ROWS).toArrow().column(0).combine_chunks()
+    lists = lists or int(max(1, total**0.5 / 2))
+    wanted = max(SAMPLE_ROWS, ROWS_PER_LIST * lists)
+    share = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.lit(int((1 << 20) * min(1.0, wanted / max(total, 1))) + 1)
+    sample = vectors.where(share).select("vector").limit(2 * wanted).toArrow().column(0).combine_chunks()
     if not len(sample):
         return vectors.select(F.col("id").alias("a"), F.col("id").alias("b"), "copies")
-    lists = lists or int(min(1024, max(1, total**0.5 / 2)))
     coder = Quantiser(unit_rows(sample), lists)
+    lists = len(coder.centres)
     radius = (2 - 2 * cosine) ** 0.5
 
     def own_list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = distances(unit_rows(batch.column(0)), coder.centres).argmin(1)
-            yield pa.RecordBatch.from_arrays([pa.array(own)], ["list"])
-
-    sizes = dict(vectors.select("vector").mapInArrow(own_list, "list bigint").groupBy("list").count().collect())
-    blocks = np.array([sizes.get(i, 0) // BLOCK_ROWS + 1 for i in range(lists)])
+            own = nearest_of(rows := unit_rows(batch.column(0)), coder.centres)
+            away = np.linalg.norm(rows - coder.centres[own], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(away)], ["list", "away"])
+
+    placed = vectors.select("vector").mapInArrow(own_list, "list bigint, away double")
+    sizes = {r[0]: r[1:] for r in placed.groupBy("list").agg(F.count("*"), F.max("away")).collect()}
+    blocks = np.array([sizes.get(i, (0, 0))[0] // BLOCK_ROWS + 1 for i in range(lists)])
+    reach = np.array([sizes.get(i, (0, -10.0))[1] for i in range(lists)])  # nothing is near an empty list
     first = np.concatenate([[0], np.cumsum(blocks)])
+    step = min(BLOCK_ROWS, DISTANCES_AT_ONCE // lists + 1)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), BLOCK_ROWS):
-                some = batch.slice(at, BLOCK_ROWS)
-                own, query, to = coder.probes(unit_rows(some.column("vector")), radius)
+            for at in range(0, len(batch), step):
+                some = batch.slice(at, step)
+                own, query, to = coder.probes(unit_rows(some.column("vector")), radius, reach, exact)
                 block = first[own] + some.column("id").to_numpy() % blocks[own]
                 yield sent(some, np.arange(len(own)), block, own, 0)
                 for more in range(blocks.max()):
@@ -143,14 +165,24 @@ def linked_vectors(vectors: DataFrame, cosine: float, lists: int | None = None)
                         continue
                     held = pa.Table.from_batches(held).combine_chunks()
                     rows = unit_rows(held.column("vector").combine_chunks())
-                    index = rows, *coder.encode(rows, nearest), held.column("id").to_numpy(), held.column("copies").to_numpy()
-                rows, codes, error, ids, copies = index
+                    away = np.linalg.norm(rows - coder.centres[nearest], axis=1)
+                    order = np.argsort(away)
+                    rows, away = rows[order], away[order]
+                    index = rows, away, *coder.encode(rows, nearest), *(held.column(c).to_numpy()[order] for c in ("id", "copies"))
+                rows, away, codes, error, ids, copies = index
+                exact_rows, own_ids = unit_rows(some.column("vector")), some.column("id").to_numpy()
+                asked_away = np.linalg.norm(exact_rows - coder.centres[nearest], axis=1)
+                order = np.argsort(asked_away)
                 for at in range(0, len(some), QUERIES_AT_ONCE):
-                    asked = some.slice(at, QUERIES_AT_ONCE)
-                    exact, own = unit_rows(asked.column("vector")), asked.column("id").to_numpy()
-                    query, hit = np.nonzero(coder.lookup(exact, nearest, codes) <= radius + error + 1e-3)
+                    asked = order[at : at + QUERIES_AT_ONCE]
+                    asking, own = exact_rows[asked], own_ids[asked]
+                    # By the triangle inequality, neighbours lie about as far from the centroid.
+                    low = away.searchsorted(asked_away[asked[0]] - radius - 1e-6)
+                    high = away.searchsorted(asked_away[asked[-1]] + radius + 1e-6)
+                    query, hit = np.nonzero(coder.lookup(asking, nearest, codes[:, low:high]) <= radius + error[low:high] + 1e-3)
+                    hit += low
                     near = np.concatenate([
-                        np.einsum("ij,ij->i", exact[query[i : i + 65536]], rows[hit[i : i + 65536]]) >= cosine
+                        np.einsum("ij,ij->i", asking[query[i : i + 65536]], rows[hit[i : i + 65536]]) >= cosine
                         for i in range(0, len(query), 65536)
                     ] or [np.zeros(0, bool)])
                     query, hit = query[near], hit[near]
@@ -172,10 +204,12 @@ def linked_vectors(vectors: DataFrame, cosine: float, lists: int | None = None)
 
 
 def near_duplicates(
-    rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.9, lists: int | None = None
+    rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.9, lists: int | None = None, exact: bool = False
 ) -> DataFrame:
     """One row per vector: id, n_links (other rows linked directly), component_id and kept.
 
+    With ``exact`` no link can be missed, at the price of more comparisons.
+
     Rows are linked when the cosine of their vectors is at least ``cosine``; component_id is the
     smallest id reachable over links and ``kept`` marks it. Vectors that are NULL, empty, all zero
     or hold a NULL, NaN or infinite component have no links. Vectors of different lengths are never
@@ -196,7 +230,7 @@ def near_duplicates(
     sizes = [r[0] for r in distinct.select(F.size("vector")).distinct().collect()]
     found = None
     for size in sizes:
-        some = linked_vectors(distinct.where(F.size("vector") == size).select("id", "copies", "vector"), cosine, lists)
+        some = linked_vectors(distinct.where(F.size("vector") == size).select("id", "copies", "vector"), cosine, lists, exact)
         found = some if found is None else found.union(some)
     names = distinct.select("k1", "k2", "id", "first", "copies")
     if found is None:
