@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from tessera.llm.common import components, read, save
 from tessera.operators.joins import lookup_join
 
-LEAST_PAGES = 3  # an element on so many pages of a host belongs to its template
+LEAST_PAGES = 3  # an element on fewer pages of a host never belongs to its template
 LEAST_SHARE = 0.2  # single items, such as a heading or a table's cell, must also be on this share of the host's pages
+LABEL = 40  # characters; a group of texts no longer than this is a menu or the like
+#: Kinds of elements by what it takes to tell that they are the site's; the two lowest bits of their hash.
+ITEM, PROSE, MENU = 0, 1, 2
 LEAST_TEXT = 1  # characters; elements without text don't matter
 DRAWS, BAND = 24, 4  # pieces in a page's sketch, and how many in a row must agree for two pages to be compared
 ALIKE = 0.8  # pages that share so much of their text are copies of one
@@ -60,7 +63,7 @@ WHOLE = {"html", "body", "main", "article"}
 class Element:
     """An element: its tag, whether it is furniture or in an article, and its content in page order."""
 
-    __slots__ = ("tag", "drop", "article", "content", "hash", "size", "own")
+    __slots__ = ("tag", "drop", "article", "content", "hash", "size", "own", "longest", "texts")
 
     def __init__(self, tag: str, drop: bool = False, article: bool = False):
         self.tag, self.drop, self.article, self.content = tag, drop, article or tag == "article", []
@@ -144,22 +147,27 @@ def kept(root: Element) -> list[Element]:
 def measured(root: Element) -> list[Element]:
     """The elements that aren't furniture, in page order, each with the hash and text length of its subtree.
 
-    Hashes of UNITS are odd, those of other elements even. ``own`` is true for what holds all articles of the
+    The lowest bits of a hash are the element's kind. ``own`` is true for what holds all articles of the
     page (or its main element, if it has none), which is never the site's.
     """
     found = kept(root)
     main = "article" if any(element.tag == "article" for element in found) else "main"
     for element in reversed(found):  # inner elements come before those that hold them
         made, size, own = xxhash.xxh64(element.tag), 0, element.tag == main
+        longest = texts = 0
         for part in element.content:
             if isinstance(part, str):
                 made.update(text := " ".join(part.split()).encode("utf-8", "replace"))
                 size += len(text)
+                longest, texts = max(longest, len(text)), texts + bool(text)
             elif not part.drop:
                 made.update(part.hash.to_bytes(8, "little"))
                 size += part.size
                 own += part.own
-        element.hash, element.size = made.intdigest() & ~1 | (element.tag in UNITS), size
+                longest, texts = max(longest, part.longest), texts + part.texts
+        element.longest, element.texts = longest, texts
+        menu = element.tag in GROUPS - {"table", "figure"} and not element.article and texts > 1 and longest <= LABEL
+        element.hash, element.size = made.intdigest() & ~3 | (MENU if menu else PROSE if element.tag in UNITS else ITEM), size
         element.own = own
     most = root.own
     for element in found:
@@ -246,7 +254,11 @@ def copies(pages: DataFrame) -> DataFrame:
 
 
 def site_elements(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
-    """(host, mark): elements found on at least so many pages of a host, and items also on this share of them.
+    """(host, mark): elements that recur on so many pages of a host that they belong to the site.
+
+    A menu needs ``least_pages``, as a small section of a site can have its own. Pages also quote each other
+    and share tables, so for other units that number grows with the host, as the square root of its pages.
+    Items must be on a share of all pages.
 
     ``pages`` is what ``page_elements`` returns, saved. Pages whose main parts are nearly the same count once, so that
     an article with several addresses doesn't become part of the site.
@@ -263,7 +275,9 @@ def site_elements(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share:
 
     totals = apart(pages.select("host", "twin").distinct(), "host").withColumnRenamed("count", "pages")
     counts = apart(each, "host", "mark").where(F.col("count") >= least_pages)
-    return counts.join(totals, "host").where((F.col("mark") % 2 != 0) | (F.col("count") >= least_share * F.col("pages"))).select("host", "mark")
+    kind = F.col("mark").bitwiseAND(F.lit(3))
+    least = F.when(kind == MENU, F.lit(0.0)).when(kind == PROSE, F.sqrt("pages")).otherwise(least_share * F.col("pages"))
+    return counts.join(totals, "host").where(F.col("count") >= least).select("host", "mark")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
