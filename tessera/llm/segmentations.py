@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from tessera.llm.common import read
 
 SPACE = "▁"  # the model's mark for a space
-RUN_CHARS = 64  # longer runs without a space are cut into parts of this many characters
-WORD = re.compile(f"{SPACE}{{0,{RUN_CHARS - 1}}}[^{SPACE}]{{1,{RUN_CHARS}}}|{SPACE}{{1,{RUN_CHARS}}}")
-SCALE = 1000.0  # keeps products of small piece probabilities in range
+WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+RUN_CHARS = 64  # longer words are cut, about this far apart, where no piece reaches across
+WORD_NOISE = np.uint64(1 << 24)  # numbers set aside for the choices of one word
 BATCH_CHARS = 1_000_000  # characters whose words are worked out together
 SLOT_BITS = 18
 SLOT_MASK = np.uint64((1 << SLOT_BITS) - 1)
@@ -100,6 +100,22 @@ class Lattices:
             open_ = full if open_ is None else open_[full]
         return np.concatenate(where), np.concatenate(which)
 
+    def parts(self, word: str) -> list[str]:
+        """The word, cut where none of the model's pieces reaches across, so that no way to write it is lost."""
+        if len(word) <= RUN_CHARS:
+            return [word]
+        codes = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        mark, across = np.zeros(len(codes), np.uint64), np.zeros(len(codes) + 1, np.int64)
+        for k in range(min(self.longest, len(codes))):
+            mark = (mark[: len(codes) - k] + codes[k:] + np.uint64(1)) * STEP
+            starts, _ = self.find(mark)
+            np.add.at(across, starts + 1, 1)
+            np.add.at(across, starts + k + 1, -1)
+        free, cuts = np.flatnonzero(across.cumsum()[:-1] == 0), [0]
+        while (at := free.searchsorted(cuts[-1] + RUN_CHARS)) < len(free):
+            cuts.append(int(free[at]))
+        return [word[a:b] for a, b in zip(cuts, [*cuts[1:], len(word)])]
+
     def load(self, words: list[str]) -> np.ndarray:
         """Work out the lattices of these words, in place of any before; returns each word's state."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -109,7 +125,7 @@ class Lattices:
         most = int(sizes.max(initial=0))
         counts = [len(words), *(int((sizes >= d).sum()) for d in range(1, most + 1))]
         offsets = np.concatenate([[0, 1], 1 + np.cumsum(counts[1:])]).astype(np.int64)
-        letters, mass = [None], [np.ones(len(words))]
+        letters, mass = [None], [np.zeros(len(words))]  # logarithms, as long words have very small ones
         upto, piece, to, first, likely, low, high, chance = [np.zeros(0)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [[0]], [[0]], [[0.0]], [[0.0]], [[]]
         made = 0
         for d in range(1, most + 1):
@@ -122,14 +138,14 @@ class Lattices:
                 mark = (mark + letters[d - k][:n] + np.uint64(1)) * STEP
                 where, found = self.find(mark)
                 ids[k, where] = self.ids[found]
-                shares[k, where] = self.shares[found] * SCALE ** (k + 1) * mass[d - k - 1][where]
+                shares[k, where] = self.shares[found] * np.exp(mass[d - k - 1][where] - mass[d - 1][where]) if k else self.shares[found]
             bytes_only = np.flatnonzero(shares[0] == 0)
             ids[0, bytes_only] = -1 - letters[d][bytes_only].astype(np.int32)
-            shares[0, bytes_only] = self.rare * SCALE * mass[d - 1][bytes_only]
+            shares[0, bytes_only] = self.rare
             best, every = shares.argmax(0), np.arange(n)
             shares, ids = shares.T.copy(), ids.T
             sums = np.cumsum(shares, axis=1)
-            mass.append(sums[:, -1].copy())
+            mass.append(mass[d - 1][:n] + np.log(sums[:, -1]))
             shares /= sums[:, -1:]
             sums /= sums[:, -1:]
             at, k = np.nonzero(shares)
@@ -255,7 +271,7 @@ def sample_paths(lattices: Lattices, texts: list[np.ndarray], seeds: list[int],
         bounds = np.concatenate([[0], sizes.cumsum()])
         numbers = np.array([search.noise.getrandbits(64) for search, _ in open_], np.uint64)
         place = (np.arange(bounds[-1]) - bounds[:-1].repeat(sizes)).astype(np.uint64)
-        noise = numbers.repeat(sizes) + place * np.uint64(2 * RUN_CHARS) * STEP  # a word has fewer choices than that
+        noise = numbers.repeat(sizes) + place * WORD_NOISE * STEP
         choices, states, starts = lattices.draw(np.concatenate([rest for _, rest in open_]).astype(np.int64), noise)
         for (search, _), a, b in zip(open_, starts[bounds[:-1]], starts[bounds[1:]]):
             search.add(choices[a:b], states[a:b])
@@ -280,14 +296,14 @@ def piece_ids(lattices: Lattices, choices: np.ndarray) -> np.ndarray:
 
 
 def sample_segmentations(
-    docs: DataFrame, model: str, k: int = 2, seed: int = 0, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: str, k: int = 2, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", key_col: str | None = None
 ) -> DataFrame:
     """Up to ``k`` distinct sampled segmentations of every text, one row each.
 
     Columns: the id, sample (from 0, in the order drawn), ids (the model's piece ids, without marks
     for start or end), log_prob and inclusion (see ``sample_paths``). A text with fewer ways to write
     it gives fewer rows; a NULL or empty text gives one row without ids and log_prob 0. Rows with the
-    same key and text get the same samples.
+    same key and text get the same samples. The key is the id, or ``key_col``, which is then kept beside it.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,23 +317,28 @@ def sample_segmentations(
                     start, held = row, 0
 
     def some(lattices: Lattices, batch: pa.RecordBatch) -> pa.RecordBatch:
-        keys, rows, known = batch.column(0).to_pylist(), [], {}
+        ids, keys, rows, known = batch.column(0).to_pylist(), batch.column(2).to_pylist(), [], {}
         texts = []
         for text in batch.column(1):
             words = WORD.findall(SPACE + text.replace(" ", SPACE)) if (text := text.as_py()) else []
+            if words and max(map(len, words)) > RUN_CHARS:
+                words = [part for word in words for part in lattices.parts(word)]
             texts.append(np.array([known.setdefault(w, len(known)) for w in words], np.int32))
         states = lattices.load(list(known))
         seeds = [xxhash.xxh64_intdigest(f"{key}", seed) for key in keys]
-        for key, samples in zip(keys, sample_paths(lattices, [states[words] for words in texts], seeds, k)):
+        for key, samples in zip(zip(ids, keys), sample_paths(lattices, [states[words] for words in texts], seeds, k)):
             for n, (choices, log_prob, kept) in enumerate(samples):
                 rows.append((key, n, piece_ids(lattices, choices), log_prob, kept))
         ends = np.cumsum([0, *(len(r[2]) for r in rows)]).astype(np.int32)
-        ids = pa.ListArray.from_arrays(ends, np.concatenate([r[2] for r in rows]))
-        rest = [pa.array([r[i] for r in rows], kind) for i, kind in ((0, pa.int64()), (1, pa.int32()), (3, pa.float64()), (4, pa.float64()))]
-        return pa.RecordBatch.from_arrays([*rest[:2], ids, *rest[2:]], ["id", "sample", "ids", "log_prob", "inclusion"])
-
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    made = rows.mapInArrow(encode, "id bigint, sample int, ids array<int>, log_prob double, inclusion double")
+        pieces = pa.ListArray.from_arrays(ends, np.concatenate([r[2] for r in rows]))
+        names = [pa.array([r[0][i] for r in rows], pa.int64()) for i in (0, 1)]
+        rest = [pa.array([r[i] for r in rows], kind) for i, kind in ((1, pa.int32()), (3, pa.float64()), (4, pa.float64()))]
+        return pa.RecordBatch.from_arrays([*names, rest[0], pieces, *rest[1:]], ["id", "key", "sample", "ids", "log_prob", "inclusion"])
+
+    key = F.col(key_col or id_col).cast("bigint")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), key.alias("key"))
+    made = rows.mapInArrow(encode, "id bigint, key bigint, sample int, ids array<int>, log_prob double, inclusion double")
+    made = made.withColumnRenamed("key", key_col) if key_col else made.drop("key")
     return made.withColumnRenamed("id", id_col)
 
 
