@@ -8,7 +8,6 @@ than texts of that language and about that length are; any long text has triples
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,10 +25,13 @@ HELD_OUT = 4  # one in so many labelled texts sets the limits instead of the cen
 LEAST_HELD_OUT = 20  # texts that a limit is set from
 SLACK = 0.4  # limits lie at this share of the cosine that 95% of known texts reach; the rest may be junk
 LEAST_COSINE = 0.08  # the limit where too few texts are held out
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))  # stops at the first one
+
+
 def triples(text: str) -> np.ndarray:
     """Counts of hashed byte triples of the lower-cased text, damped by a logarithm."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8).astype(np.uint32)
@@ -70,7 +72,7 @@ class LanguageModel:
                 continue  # most likely a wrong label
             own, length = np.flatnonzero(of == lang), len(text)
             while length >= 8:
-                if LETTER.search(part := text[:length]):
+                if has_letter(part := text[:length]):
                     cosines, size = self.near(part)
                     best = own[cosines[own].argmax()]
                     found.append((best, size, cosines[best]))
@@ -91,7 +93,7 @@ class LanguageModel:
 
         ``und``, 0 and not accepted for a text without letters, or when no language was learned.
         """
-        if not text or not self.langs or not LETTER.search(text):
+        if not text or not self.langs or not has_letter(text):
             return UNKNOWN, 0.0, False
         near, size = self.near(text)
         best = int(near.argmax())
@@ -103,7 +105,7 @@ def fit_languages(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learn from about ``rows`` documents that have a text with letters and a lang."""
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     sample = bounded_sample(known, "doc_id", rows).orderBy("doc_id", "text").toArrow().to_pylist()
-    sample = [r for r in sample if LETTER.search(r["text"])]
+    sample = [r for r in sample if has_letter(r["text"])]
     return LanguageModel([r["text"] for r in sample], [r["lang"] for r in sample])
 
 

@@ -45,13 +45,15 @@ class WordIds(dict):
     """Ids of words as packed bytes, encoded when first met.
 
     The tokenizer never joins a character that isn't white space with white space after it, so
-    a text cut there has the same ids as its parts. Special tokens' names are ordinary text.
+    a text cut there has the same ids as its parts. A special token's name in a text gives that token.
     """
 
     def __init__(self, tokenizer: str):
         super().__init__()
         vocabulary = Tokenizer.from_file(tokenizer)
         self.size, self.plain = vocabulary.get_vocab_size(), vocabulary.model
+        self.special = {token.content: array("I", [i]).tobytes() for i, token in vocabulary.get_added_tokens_decoder().items()}
+        self.names = re.compile(f"({'|'.join(map(re.escape, self.special))})")
         self.stops = {mark: self.part(mark) for mark in STOPS}
 
     def __missing__(self, word: str) -> bytes:
@@ -73,6 +75,8 @@ class WordIds(dict):
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
+        if any(name in text for name in self.special):
+            return b"".join(self.special.get(part) or self.encode(part) for part in self.names.split(text) if part)
         if UNEVEN.search(text):
             words = WORD.findall(text)
             first = 0 if not words[0].startswith(" ") else None

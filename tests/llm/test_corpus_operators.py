@@ -81,7 +81,6 @@ def test_copies_share_a_component(docs):
 
 def test_shards_hold_the_tokenizers_ids(docs):
     whole = Tokenizer.from_file(BYTE_BPE + ".json")
-    whole.encode_special_tokens = True
     rows = docs.where("doc_id IS NOT NULL").distinct()
     start, found = 0, {r.doc_id: r for r in token_store.token_index(rows, BYTE_BPE + ".json").collect()}
     for row in rows.orderBy("doc_id").collect():
@@ -142,6 +141,23 @@ def test_segmentations_are_sampled_as_often_as_drawing_without_replacement_would
         assert abs(second[path] / n - later) < 0.02
 
 
+def test_long_words_are_only_cut_where_no_piece_reaches_across():
+    lattices, pick = segmentations.lattices_of(segmentations.model_file()), random.Random(5)
+    pieces = {lattices.model.id_to_piece(i) for i in range(lattices.model.get_piece_size())}
+    for letters in ("的一是不了人我在有他这中大来上国", "the of and ing tion".replace(" ", ""), "a-", "xqzvkjw"):
+        word = "".join(pick.choices(letters, k=700))
+        parts, at = lattices.parts(word), 0
+        assert "".join(parts) == word and min(map(len, parts[:-1]), default=64) >= 64
+        for part in parts[:-1]:
+            at += len(part)
+            assert not any(word[a:b] in pieces for a in range(max(0, at - 48), at) for b in range(at + 1, at + 48))
+    assert len(lattices.parts("的一是" * 200)) > 5
+    word = "".join(pick.choices("etaoinshr", k=3000))  # its ways to be written are likelier or less so than doubles can hold
+    states = lattices.load([word])
+    ((choices, log_prob, _),) = segmentations.sample_paths(lattices, [states], [1], 1)[0]
+    assert -1e5 < log_prob < -100 and lattices.model.decode(segmentations.piece_ids(lattices, choices).tolist()) == word
+
+
 def test_toxic_sentences_are_found_from_document_labels():
     texts = [some_text(i, 40) + ". " + ("you grotbag lamp. " if i % 4 == 0 else "") + some_text(i + 1000, 20) for i in range(400)]
     model = toxicity.SentenceModel.fit(texts[:300], np.arange(300) % 4 == 0)
@@ -209,6 +225,35 @@ def test_long_texts_of_unlearned_languages_are_rejected_and_short_known_ones_kep
     assert all(model.predict(some_text(i, n))[2] for i in range(500, 600) for n in (3, 10, 300))
 
 
+def test_what_few_pages_quote_stays_and_menus_of_a_section_go(spark):
+    # Made up for this test: 3 of 300 pages quote the same words, and 4 have the menu of their section.
+    quote = "<blockquote>All that glisters is not gold; often have you heard that told.</blockquote>"
+    extra = {i: quote for i in range(3)} | {i: "<ul><li>Boats<li>Trains</ul>" for i in range(3, 7)}
+    rows = [(i, "http://h.example/", f"<div>Our site</div>{extra.get(i, '')}<p>{some_text(i, 40)}") for i in range(300)]
+    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert all("glisters" in found[i] for i in range(3)) and not any("Boats" in t or "Our site" in t for t in found.values())
+
+
+def test_texts_without_letters_have_no_language():
+    model = languages.LanguageModel([some_text(i, 60) for i in range(50)], ["en"] * 50)
+    assert {model.predict(t)[0] for t in (None, "", "½ ² ① 12 _")} == {"und"} and model.predict(some_text(99))[0] == "en"
+
+
+@pytest.mark.parametrize("directions, exact", [(3, False), (6, False), (64, False), (64, True)])
+def test_links_are_found_however_few_directions_vectors_vary_in(spark, directions, exact):
+    pick = np.random.default_rng(directions)
+    rows = pick.normal(size=(1500, directions)) @ pick.normal(size=(directions, 64))
+    rows = np.concatenate([rows, rows[:300] * (1 + 0.2 * pick.normal(size=(300, 64)))]).astype(np.float32)
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id bigint, embedding array<float>")
+    found = quantised.near_duplicates(table, exact=exact).toPandas().set_index("vec_id").sort_index()
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1)[:, None]
+    linked = unit @ unit.T >= 0.9
+    group = np.arange(len(rows))
+    while (lower := np.array([group[near].min() for near in linked])).tolist() != group.tolist():
+        group = lower
+    assert found.n_links.tolist() == (linked.sum(1) - 1).tolist() and found.component_id.tolist() == group.tolist()
+
+
 def test_vectors_are_linked_as_by_brute_force(spark):
     pick = np.random.default_rng(2)
     rows = pick.normal(size=(200, 16))
