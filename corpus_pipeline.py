@@ -7,6 +7,7 @@ that fails can be repeated from the one before. All but the last return the colu
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm import languages, mixing, segmentations, simhash, toxicity
 from tessera.llm.common import read, save
@@ -25,10 +26,10 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-identical ones; repeated rows once."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").distinct()
+    """One document of every group of near-identical ones, told apart by a hash of all their columns."""
+    keyed = docs.withColumn("_key", F.xxhash64(*docs.columns))
+    first = simhash.near_duplicates(keyed, "_key").where("_key = component_id").select("_key").distinct()
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +38,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_samples(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sampled segmentations of every document, as piece ids."""
-    return segmentations.sample_segmentations(docs, segmentations.model_file())
+    """Sampled segmentations of every document, as piece ids, with its place in training.
+
+    ``docs`` is a table as the mixing stage left it: its order is that of its files and of the rows in them.
+    The place also seeds the samples, so a document that is used twice is segmented in new ways.
+    """
+    file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("bigint")
+    placed = docs.select("*", (F.shiftleft(file, 40) + F.col("_metadata.row_index")).alias("training_order"))
+    return segmentations.sample_segmentations(placed, segmentations.model_file(), key_col="training_order")
 
 
 STAGES = [
