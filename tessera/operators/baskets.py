@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import lookup_join
+from tessera.session import SavedTables
 
 
 # Rule tables up to this many distinct antecedents are broadcast to the basket tasks.
@@ -112,6 +113,8 @@ def suggest(basket_df: DataFrame, rule_df: DataFrame, item_freq: DataFrame, key_
         .groupBy("antecedent")
         .agg(F.min(F.struct("freq", "item"))["item"].alias("item"), F.first("consequents").alias("consequents"))
     )
+    # Saved, so that checking their size and joining them doesn't work the rules out twice.
+    keyed = SavedTables(rule_df.sparkSession, "keyed_rules").save(keyed)
     exploded = items.select(key_col, "items", F.explode("items").alias("item"))
     held = lookup_join(exploded, keyed, "item", "inner", max_rows=RULES_BROADCAST_ROWS).where(
         F.size(F.array_except("antecedent", "items")) == 0

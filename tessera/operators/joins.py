@@ -20,17 +20,24 @@ def estimated_bytes(df: DataFrame) -> int | None:
     return size if size < (1 << 60) else None
 
 
+def row_bytes(df: DataFrame) -> int:
+    """Spark's default size of a row of ``df``."""
+    return df._jdf.schema().defaultSize()
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows and is estimated below ``max_bytes``.
+    """True when ``df`` has at most ``max_rows`` rows and is known to stay below ``max_bytes``.
 
     Counting stops early: only ``max_rows + 1`` rows are read, so the check
     stays cheap even when the table turns out to be large. Wide rows (arrays,
-    long text) are caught by the byte estimate.
+    long text) are caught by the planner's estimate, or by their default sizes
+    where that has lost its meaning.
     """
     size = estimated_bytes(df)
     if size is not None and size > max_bytes:
         return False
-    return df.limit(max_rows + 1).count() <= max_rows
+    rows = df.limit(max_rows + 1).count()
+    return rows <= max_rows and (size is not None or rows * row_bytes(df) <= max_bytes)
 
 
 def lookup_join(

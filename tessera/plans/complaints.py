@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parsing import first_date, strip
 from tessera.operators import quality as q
-from tessera.session import run_folder
+from tessera.session import SavedTables, run_folder
 from tessera.sources.tables import load
 
 REQUIRED = ["date_received", "product", "sub_product", "state", "consumer_consent"]
@@ -36,13 +36,13 @@ DATE_PATTERNS = ("MM/dd/yyyy", "yyyy-MM-dd")
 
 
 def clean_complaints(raw: DataFrame) -> DataFrame:
-    """Deduplicated complaints with a recovered ``received`` date and defaults filled.
+    """Deduplicated complaints with a recovered ``received`` date, defaults filled and ``copies``, the rows they had.
 
     Rows whose date cannot be read are kept here with ``received`` NULL so the
     caller can count them before dropping.
     """
     state = F.col("state")
-    return raw.dropDuplicates().select(
+    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).select(
         "complaint_id",
         first_date(strip("date_received"), *DATE_PATTERNS).alias("received"),
         F.lower(strip("product")).alias("product"),
@@ -52,6 +52,7 @@ def clean_complaints(raw: DataFrame) -> DataFrame:
         F.when(state.isNull() | (strip(state) == ""), F.lit("Unknown")).otherwise(state).alias("state"),
         F.coalesce(F.col("consumer_consent"), F.lit("N/A")).alias("consumer_consent"),
         "submitted_via",
+        "copies",
     )
 
 
@@ -61,16 +62,17 @@ def complaint_record_cleaning(spark: SparkSession, data_dir: str, out_dir: str |
     Writes the cleaned table (Parquet) and a one-row report of rows read,
     duplicates removed and rows dropped for an unreadable date.
     """
-    out = out_dir or run_folder(spark, "complaint_cleaning")
-    raw = complaints(spark, data_dir)
-    cleaned = clean_complaints(raw)
-    cleaned.where(F.col("received").isNotNull()).write.parquet(f"{out}/cleaned")
-    kept = spark.read.parquet(f"{out}/cleaned")
+    out, tables = out_dir or run_folder(spark, "complaint_cleaning"), SavedTables(spark, "complaint_rows")
+    cleaned = tables.save(clean_complaints(complaints(spark, data_dir)))
+    cleaned.where(F.col("received").isNotNull()).drop("copies").write.parquet(f"{out}/cleaned")
     report = cleaned.agg(
         F.count(F.lit(1)).alias("rows_deduplicated"),
         F.count_if(F.col("received").isNull()).alias("dropped_unreadable_date"),
-    ).withColumn("rows_read", F.lit(raw.count()))
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"),
+    )
     report.write.parquet(f"{out}/report")
+    tables.release(cleaned)
+    kept = spark.read.parquet(f"{out}/cleaned")
     return kept.groupBy(
         F.year("received").alias("year"), F.month("received").alias("month"), "product"
     ).agg(
