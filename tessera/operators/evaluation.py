@@ -6,9 +6,11 @@ confusion table, or score-level counts for AUC), never from one job per metric.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import running_sums
+
 
 def confusion_counts(
     scored: DataFrame, label: str = "label", prediction: str = "prediction", rows: str | None = None
@@ -85,19 +87,18 @@ def rank_auc(scored: DataFrame, label: str = "label", score: str = "score", posi
     """Area under the ROC curve: P(score of a random positive > that of a random negative), ties 1/2.
 
     Computed from counts per distinct score (a mergeable aggregate) and a
-    running sum over the sorted score levels, so no row-level sort is needed.
+    running sum over ranges of the sorted score levels, so no task sorts them all.
     Columns: positives, negatives, auc (NULL if a class is empty).
     """
     y = F.col(label) == F.lit(positive)
     levels = scored.groupBy(F.col(score).alias("s")).agg(
         F.count_if(y).alias("pos"), F.count_if(~y).alias("neg")
     )
-    below = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    levels = levels.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    levels = running_sums(levels, [F.col("s")], {"neg_so_far": "neg"})
     tot = levels.agg(
         F.sum("pos").cast("bigint").alias("positives"),
         F.sum("neg").cast("bigint").alias("negatives"),
-        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("wins"),
+        F.sum(F.col("pos") * (F.col("neg_so_far") - 0.5 * F.col("neg"))).alias("wins"),
     )
     return tot.select(
         F.coalesce("positives", F.lit(0).cast("bigint")).alias("positives"),

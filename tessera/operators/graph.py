@@ -39,3 +39,33 @@ def page_rank(edges: DataFrame, damping: float = 0.85, accuracy: float = 1e-4) -
             tables.release(shares)
             return scores.select("vertex", "score")
         saved, scores = after, scores.drop("before")
+
+
+MOST_LEGS = 1 << 20  # a path's length and number of edges share one number, so that both are compared at once
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """Shortest paths between all ordered pairs of different vertices that have one.
+
+    ``edges`` has src, dst and length (a positive whole number), one row per ordered pair. Returns (src, dst,
+    length, edges), with the fewest edges among equally short paths. The result has up to a row for each pair of
+    vertices, so this is for networks of places, not of people.
+
+    Each pass lengthens by one edge only the paths that the last pass found or shortened, and keeps the best of
+    each pair. It ends when no path gets shorter, which takes as many passes as the longest answer has edges.
+    """
+    tables = SavedTables(edges.sparkSession, "shortest_paths")
+    steps = tables.save(edges.where("src <> dst").select("src", "dst", (F.col("length") * MOST_LEGS + 1).alias("cost")))
+    best = tables.save(steps.withColumn("fresh", F.lit(True)))
+    while not best.where("fresh").isEmpty():
+        more = steps.select(F.col("src").alias("via"), F.col("dst").alias("to"), F.col("cost").alias("step"))
+        longer = best.where("fresh").join(more, F.col("dst") == F.col("via")).where("src <> to")
+        longer = longer.groupBy("src", F.col("to").alias("dst")).agg(F.min(F.col("cost") + F.col("step")).alias("found"))
+        merged = best.join(longer, ["src", "dst"], "full").select(
+            "src", "dst", F.least("cost", "found").alias("cost"),
+            F.coalesce(F.col("found") < F.col("cost"), F.col("cost").isNull()).alias("fresh"),
+        )
+        before, best = best, tables.save(merged)
+        tables.release(before)
+    tables.release(steps)
+    return best.select("src", "dst", F.expr(f"cost div {MOST_LEGS}").alias("length"), (F.col("cost") % MOST_LEGS).cast("int").alias("edges"))

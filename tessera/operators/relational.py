@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import work_root
+
 
 def zero_filled_long(
     df: DataFrame,
@@ -108,6 +110,23 @@ def index_rows(df: DataFrame, name: str, start: int = 0) -> DataFrame:
     return local.join(F.broadcast(offsets), "_p").select(*df.columns, place.cast("bigint").alias(name))
 
 
+def running_sums(df: DataFrame, order: Sequence[Column], sums: dict[str, str]) -> DataFrame:
+    """Add running sums over the whole table: ``sums`` maps each new column to the column it adds up.
+
+    A sum covers the row itself and all rows before it under ``order``, which must tell rows apart. Rows are
+    dealt into ranges of the order and saved; each range is summed by a window of its own, and the ranges'
+    totals, a table of one row per partition, are joined as offsets.
+    """
+    work_root(df.sparkSession)
+    ranges = df.repartitionByRange(*order).withColumn("_p", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy("_p").agg(*[F.sum(c).alias(n) for n, c in sums.items()])
+    offsets = totals.select("_p", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"_{n}") for n in sums])
+    so_far = Window.partitionBy("_p").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranges.select("*", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(n) for n, c in sums.items()])
+    return local.join(F.broadcast(offsets), "_p").select(*df.columns, *[(F.col(n) + F.col(f"_{n}")).alias(n) for n in sums])
+
+
 def ordered_positions(df: DataFrame, order: Sequence[Column], name: str = "rank", start: int = 1) -> DataFrame:
     """Global positions (from ``start``) under a total ``order``, without a single-partition window.
 
@@ -115,7 +134,5 @@ def ordered_positions(df: DataFrame, order: Sequence[Column], name: str = "rank"
     order; the sorted rows are saved to the checkpoint folder and then
     numbered per partition with offsets.
     """
-    from tessera.session import work_root
-
     work_root(df.sparkSession)
     return index_rows(df.orderBy(*order).checkpoint(), name, start)

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import key_uniform
 from tessera.functions.parsing import calendar_date, strip, whole_number
-from tessera.operators.graph import page_rank
+from tessera.operators.graph import page_rank, shortest_paths
 from tessera.operators.joins import lookup_join
 from tessera.operators.relational import zero_filled_long
 from tessera.operators.stats import box_summary, closest_rank_values, equal_width_histogram
-from tessera.session import run_folder, work_root
+from tessera.session import SavedTables, run_folder, work_root
 from tessera.sources.tables import load, register_views
 
 LATE_MINUTES = 15
@@ -146,6 +146,16 @@ def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(scores, names, "airport").select("airport", "name", F.coalesce("flights_in", F.lit(0)).alias("flights_in"), "score")
 
 
+def airport_shortest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest way by air between every two airports: miles and number of legs, with as few legs as possible.
+
+    A leg is as long as its shortest recorded flight. Repeated records make no difference, so they aren't removed first.
+    """
+    flown = load(spark, data_dir, "flights").where("distance > 0")
+    legs = flown.groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst")).agg(F.min("distance").cast("bigint").alias("length"))
+    return shortest_paths(legs).withColumnsRenamed({"length": "miles", "edges": "legs"})
+
+
 # --------------------------------------------------------------------------- speed, categories, calendar, shares
 
 SPEED_BY_CARRIER_CHECK = """
@@ -570,9 +580,11 @@ def flight_feed_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     work area. Returns the clean table as read back.
     """
     out = (out_dir or run_folder(spark, "flight_feed")).rstrip("/")
-    checked = validate_flights(_raw_flights(spark, data_dir))
+    tables = SavedTables(spark, "flight_feed_checked")
+    checked = tables.save(validate_flights(_raw_flights(spark, data_dir)))
     clean_flights(checked).write.mode("overwrite").partitionBy("month").parquet(f"{out}/clean")
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
+    tables.release(checked)
     return spark.read.parquet(f"{out}/clean").select(*FEED_COLUMNS)
 
 

@@ -305,3 +305,34 @@ def daily_order_series(spark: SparkSession, data_dir: str, days: int = 7) -> Dat
         F.coalesce("lines", F.lit(0)).alias("lines"),
         (F.coalesce("recent", F.lit(0)) / covered).alias("orders_7d"),
     )
+
+
+# --------------------------------------------------------------------------- monthly sales
+
+GROCERY_SALES_REPORT_CHECK = """
+WITH l AS (SELECT DISTINCT order_id, add_to_cart_order, product_id, ordered_at FROM order_lines),
+s AS (SELECT CAST(date_trunc('month', ordered_at AT TIME ZONE 'UTC') AS DATE) AS month, type, food, order_id, coalesce(price, 0) AS price
+      FROM l LEFT JOIN products USING (product_id))
+SELECT month, CASE WHEN grouping(type) = 1 THEN 'month' WHEN grouping(food) = 1 THEN 'type' ELSE 'food' END AS level,
+       type, food, count(DISTINCT order_id) AS orders, count(*) AS lines, sum(price) AS revenue
+FROM s GROUP BY GROUPING SETS ((month, type, food), (month, type), (month))
+"""
+
+
+def grocery_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, lines and revenue per month: for each food, for each product type, and for the whole month.
+
+    ``level`` tells which of the three a row is. Lines of unknown products form a group without type and food, and
+    bring no revenue. Months are those of UTC. Lines are summed per order before they are grouped three times.
+    """
+    lines = unique_lines(spark, data_dir, "product_id", "ordered_at")
+    products = load(spark, data_dir, "products").select("product_id", "type", "food", "price")
+    month = F.trunc(F.to_date(F.to_utc_timestamp("ordered_at", session_time_zone(spark))), "month")
+    sold = lookup_join(lines, products, "product_id").groupBy(month.alias("month"), "type", "food", "order_id")
+    sold = sold.agg(F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("price", F.lit(0.0))).alias("paid"))
+    levels = [[F.col(c) for c in ("month", "type", "food")[:n]] for n in (3, 2, 1)]
+    grouped = sold.groupingSets(levels, "month", "type", "food").agg(
+        F.when(F.grouping("type") == 1, "month").when(F.grouping("food") == 1, "type").otherwise("food").alias("level"),
+        F.count_distinct("order_id").alias("orders"), F.sum("n").alias("lines"), F.sum("paid").alias("revenue"),
+    )
+    return grouped.select("month", "level", "type", "food", "orders", "lines", "revenue")

@@ -585,3 +585,29 @@ def review_json_exchange(spark: SparkSession, data_dir: str, out_dir: str | None
     if not path_exists(spark, f"{out}/_SUCCESS"):
         sink_json(reviews, out, **times)
     return scan_json(spark, out, SCHEMAS["reviews"], **times)
+
+
+# --------------------------------------------------------------------------- retention
+
+REVIEWER_COHORTS_CHECK = """
+WITH m AS (SELECT DISTINCT reviewer_id, CAST(date_trunc('month', review_time AT TIME ZONE 'UTC') AS DATE) AS month FROM reviews),
+c AS (SELECT reviewer_id, month, min(month) OVER (PARTITION BY reviewer_id) AS cohort FROM m),
+s AS (SELECT cohort, count(DISTINCT reviewer_id) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, count(*) AS active, cohort_size,
+       count(*) / cohort_size AS share
+FROM c JOIN s USING (cohort) GROUP BY cohort, months_since, cohort_size
+"""
+
+
+def reviewer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the reviewers who began in a month, how many wrote again so many months later.
+
+    A reviewer's months are gathered as a set, which holds no more than the calendar does; months are those of UTC.
+    """
+    month = F.trunc(F.to_date(F.to_utc_timestamp("review_time", session_time_zone(spark))), "month")
+    months = load(spark, data_dir, "reviews").groupBy("reviewer_id").agg(F.collect_set(month).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    since = F.months_between("month", "cohort").cast("int")
+    counts = active.groupBy("cohort", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).withColumn("share", F.col("active") / F.col("cohort_size"))

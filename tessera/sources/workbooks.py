@@ -5,7 +5,7 @@ source and each task opens its own files with ``zipfile`` and ``xml.etree``,
 so no spreadsheet library is needed and nothing passes through the driver.
 Named sheets of every workbook are stacked into one table: the first row of a
 sheet is its header, cells are read as text and cast to the requested schema
-with ``try_cast`` (a bad cell becomes NULL).
+(a bad cell becomes NULL).
 """
 
 from __future__ import annotations
@@ -21,9 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.parsing import strip
+from tessera.operators.relational import cast_columns
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+#: Text that counts as a number where a number is wanted.
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
 def _column_index(letters: str) -> int:
@@ -51,17 +56,27 @@ def _sheet_paths(z: zipfile.ZipFile) -> dict[str, str]:
     return out
 
 
+def sheet_cells(content: bytes, sheets: Sequence[str]) -> Iterator[tuple[str, list[list[tuple[str | None, bool]]]]]:
+    """Each of the named sheets that a workbook has, with its rows.
+
+    A row is a list of cells: the cell's text (None if empty), and whether it is stored as text.
+    """
+    z = zipfile.ZipFile(io.BytesIO(content))
+    paths, strings = _sheet_paths(z), _shared_strings(z)
+    for sheet in sheets:
+        if sheet in paths:
+            yield sheet, _cells(ET.fromstring(z.read(paths[sheet])), strings)
+
+
 def sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
     """All rows of one sheet as lists of cell texts (None for empty cells)."""
-    z = zipfile.ZipFile(io.BytesIO(content))
-    paths = _sheet_paths(z)
-    if sheet not in paths:
-        return []
-    strings = _shared_strings(z)
-    root = ET.fromstring(z.read(paths[sheet]))
+    return [[text for text, _ in row] for _, rows in sheet_cells(content, [sheet]) for row in rows]
+
+
+def _cells(root: ET.Element, strings: list[str]) -> list[list[tuple[str | None, bool]]]:
     rows = []
     for row in root.iter(f"{{{_NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
+        cells: dict[int, tuple[str | None, bool]] = {}
         for c in row.findall("m:c", _NS):
             m = _CELL_REF.match(c.get("r", ""))
             col = _column_index(m.group(1)) if m else len(cells)
@@ -75,45 +90,56 @@ def sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
                     value = strings[int(value)]
                 elif kind == "b" and value is not None:
                     value = "true" if value == "1" else "false"
-            cells[col] = value
+            cells[col] = value, kind not in (None, "n")
         width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
+        rows.append([cells.get(i, (None, False)) for i in range(width)])
     return rows
 
 
-def stack_sheets(files: DataFrame, sheets: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Stack the named sheets of every workbook in ``files`` (workbook, content) into one typed table.
+def stack_cells(files: DataFrame, sheets: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Stack the cells of the named sheets of every workbook in ``files`` (workbook, content), as text.
 
-    Output columns: ``workbook`` (as given), ``sheet``, ``row`` (1-based data
-    row), then the fields of ``schema`` matched to header names. Columns a
-    sheet lacks are NULL; extra sheet columns are ignored.
+    Output columns: ``workbook`` (as given), ``sheet``, ``row`` (1-based data row), ``stored_as_text`` (the
+    columns whose cell is stored as text), then one column for each of ``names``, found by the sheet's headings.
+    Columns that a sheet lacks are NULL, and other columns are left out. Rows without any filled cell are skipped.
     """
-    names = [f.name for f in schema.fields]
-    text_schema = T.StructType(
-        [files.schema["workbook"], T.StructField("sheet", T.StringType()),
-         T.StructField("row", T.IntegerType())] + [T.StructField(n, T.StringType()) for n in names]
+    schema = T.StructType(
+        [files.schema["workbook"], T.StructField("sheet", T.StringType()), T.StructField("row", T.IntegerType()),
+         T.StructField("stored_as_text", T.ArrayType(T.StringType()))] + [T.StructField(n, T.StringType()) for n in names]
     )
-    wanted = list(sheets)
+    wanted, empty = list(sheets), (None, False)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for p, content in zip(b["workbook"], b["content"]):
                 out = []
-                for sheet in wanted:
-                    rows = sheet_rows(bytes(content), sheet)
-                    if not rows:
-                        continue
-                    header = [h if h is None else str(h).strip() for h in rows[0]]
-                    pos = {h: i for i, h in enumerate(header) if h}
+                for sheet, rows in sheet_cells(bytes(content), wanted):
+                    places = {text.strip(): i for i, (text, _) in enumerate(rows[0] if rows else []) if text}
                     for k, r in enumerate(rows[1:], start=1):
-                        vals = [r[pos[n]] if n in pos and pos[n] < len(r) else None for n in names]
-                        out.append([p, sheet, k, *vals])
-                yield pd.DataFrame(out, columns=text_schema.fieldNames())
+                        if any(text and not text.isspace() for text, _ in r):
+                            found = [r[places[n]] if places.get(n, len(r)) < len(r) else empty for n in names]
+                            out.append([p, sheet, k, [n for n, (_, kept) in zip(names, found) if kept], *(text for text, _ in found)])
+                yield pd.DataFrame(out, columns=schema.fieldNames())
 
-    text = files.select("workbook", "content").where("content IS NOT NULL").mapInPandas(parse, text_schema)
-    return text.select(
-        "workbook", "sheet", "row", *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    return files.select("workbook", "content").where("content IS NOT NULL").mapInPandas(parse, schema)
+
+
+def typed_cells(cells: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cast the columns of ``stack_cells`` to the types in ``schema``; cells that don't fit become NULL.
+
+    Cells stored as text count as numbers only if they are plain decimal numbers, with or without white space around.
+    """
+    numbers = [f.name for f in schema.fields if isinstance(f.dataType, T.NumericType)]
+    plain = {n: F.when(~F.array_contains("stored_as_text", n) | strip(n).rlike(PLAIN_NUMBER), strip(n)) for n in numbers}
+    return cast_columns(cells.withColumns(plain), {f.name: f.dataType.simpleString() for f in schema.fields})
+
+
+def stack_sheets(files: DataFrame, sheets: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Stack the named sheets of every workbook in ``files`` (workbook, content) into one typed table.
+
+    Output columns: ``workbook``, ``sheet``, ``row`` and the fields of ``schema``; see ``stack_cells`` and ``typed_cells``.
+    """
+    return typed_cells(stack_cells(files, sheets, schema.fieldNames()), schema).drop("stored_as_text")
 
 
 def read_workbooks(

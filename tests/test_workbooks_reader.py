@@ -53,9 +53,11 @@ def test_readings_of_all_sheets_are_stacked(spark, name):
     for book in pd.read_parquet(f"{DATA_ROOT}/{name}/workbooks.parquet").itertuples():
         for sheet in ("Sheet1", "Sheet2", "Sheet3", "Sheet4", "Sheet5"):
             header, *rows = sheet_rows(book.content, sheet) or [[]]
-            for i, row in enumerate(rows, 1):
+            for row in rows:
+                if not any(text and text.strip() for text in row):
+                    continue  # a blank row is no reading
                 cells = dict(zip((h.strip() for h in header), row))
                 numbers = pd.to_numeric(pd.Series([cells.get(c) for c in ("AT", "V", "AP", "RH", "PE")], dtype=object), errors="coerce")
-                want.append((book.workbook_id, sheet, i, *(None if pd.isna(v) else float(v) for v in numbers)))
+                want.append((book.workbook_id, sheet, *(None if pd.isna(v) else float(v) for v in numbers)))
     got = [tuple(r) for r in workbook_sheet_stack(spark, f"{DATA_ROOT}/{name}").collect()]
     assert len(got) > 100 and sorted(got, key=str) == sorted(want, key=str)
