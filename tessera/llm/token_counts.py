@@ -1,8 +1,9 @@
 """Token counts that follow edits without encoding whole documents again.
 
 A document is cut into parts at places where the tokenizer always starts a new token, and the parts'
-token counts and lengths are the leaves of a tree of sums. An edit encodes only the parts it touches,
-with a neighbour where it reaches a cut, and updates the sums above them.
+token counts and lengths are the leaves of a tree of sums. Edits encode only the parts they touch, each part
+once for all of its edits and with a neighbour where one reaches a cut, and update the sums above them. The
+leaves can be saved with the documents, so that a later job encodes no more than its own edits touch.
 """
 
 from __future__ import annotations
@@ -10,20 +11,29 @@ from __future__ import annotations
 import base64
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read
+from tessera.llm.common import read, wider
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PART_CHARS = 1000
-#: A space between two letters always starts a token, whatever stands around them.
-CUT = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
+#: No token reaches from other characters into white space, or from letters and digits into punctuation. Python
+#: counts four control characters as white space that the tokenizer doesn't.
+CUT = re.compile(
+    r"(?<=[\S\x1c-\x1f])(?=[^\S\x1c-\x1f])"
+    r"|(?<=[0-9A-Za-z\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5])(?=[!-/:-@\[-`{-~\u3001\u3002\uff01\uff0c\uff1a\uff1b\uff1f])"
+)
+
+LEAVES = "array<struct<chars:bigint,tokens:bigint>>"
+ARROW_LEAVES = pa.list_(pa.struct([("chars", pa.int64()), ("tokens", pa.int64())]))
 
 Edit = tuple[int, int, str]  # first character, character after the last, replacement
 
@@ -44,23 +54,43 @@ def encoding(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
+def split(text: str, most: int | None = None) -> list[str]:
+    """Parts of a text, of PART_CHARS characters or a little more where cuts are near; ``most`` bounds their number."""
+    parts, start = [], 0
+    while len(text) - start > PART_CHARS and len(parts) + 1 != most and (cut := CUT.search(text, start + PART_CHARS)):
+        parts.append(text[start : cut.start()])
+        start = cut.start()
+    return [*parts, text[start:]]
+
+
 class TokenTree:
-    """Tree of sums over the parts of one text; leaf i is node ``size + i``."""
-
-    def __init__(self, text: str, count: Callable[[str], int]):
-        self.count, self.encoded, self.parts, start = count, 0, [], 0
-        while len(text) - start > PART_CHARS and (cut := CUT.search(text, start + PART_CHARS)):
-            self.parts.append(text[start : cut.start()])
-            start = cut.start()
-        self.parts.append(text[start:])
+    """Tree of sums over the parts of one text; leaf i is node ``size + i``.
+
+    ``leaves`` are the saved leaves of the same text, which then isn't encoded.
+    """
+
+    def __init__(self, text: str, count: Callable[[str], int], leaves: list[dict[str, int]] | None = None):
+        self.count, self.encoded = count, 0
+        if leaves:
+            ends = list(accumulate(leaf["chars"] for leaf in leaves))
+            self.parts = [text[a:b] for a, b in zip([0, *ends], ends)]
+            counts = [leaf["tokens"] for leaf in leaves]
+        else:
+            self.parts = split(text)
+            counts = [self._encode(part) for part in self.parts]
         self.size = 1 << (len(self.parts) - 1).bit_length()
-        self.parts += [""] * (self.size - len(self.parts))
-        self.chars, self.tokens = [0] * (2 * self.size), [0] * (2 * self.size)
-        for leaf, part in enumerate(self.parts):
-            self.chars[self.size + leaf], self.tokens[self.size + leaf] = len(part), self._encode(part)
+        spare = [0] * (self.size - len(self.parts))
+        self.parts += [""] * len(spare)
+        self.chars = [0] * self.size + [len(part) for part in self.parts]
+        self.tokens = [0] * self.size + counts + spare
         for node in range(self.size - 1, 0, -1):
             self._add(node)
 
+    def leaves(self) -> list[dict[str, int]]:
+        """What to save of the tree: characters and tokens of each part."""
+        sizes = zip(self.chars[self.size :], self.tokens[self.size :])
+        return [{"chars": chars, "tokens": tokens} for chars, tokens in sizes if chars]
+
     def _encode(self, part: str) -> int:
         self.encoded += len(part)
         return self.count(part) if part else 0
@@ -83,62 +113,91 @@ class TokenTree:
                 node += 1
         return node - self.size, start
 
-    def edit(self, start: int, end: int, new: str) -> None:
-        """Replace characters ``start`` to ``end`` and count again what that can have changed."""
-        whole = self.chars[1]
-        if not whole:
-            first = last = offset = 0
-        else:
-            # One letter on either side of the edit may be what makes a cut a cut.
-            first, offset = self._leaf(max(min(start, whole) - 2, 0))
-            last, _ = self._leaf(min(end + 1, whole - 1))
-        text = "".join(self.parts[first : last + 1])
-        text = text[: start - offset] + new + text[end - offset :]
-        for leaf in range(first, last + 1):
-            self.parts[leaf] = text if leaf == first else ""
-            self.chars[self.size + leaf] = len(self.parts[leaf])
-            self.tokens[self.size + leaf] = self._encode(self.parts[leaf])
-        low, high = (self.size + first) // 2, (self.size + last) // 2
-        while low:
-            for node in range(low, high + 1):
+    def edit(self, edits: list[Edit]) -> None:
+        """Make edits, given in order, without overlaps and placed in the text as it is; count again what they can change."""
+        whole, groups = self.chars[1], []
+        for start, end, new in edits:
+            # The character on either side may be what makes a cut a cut.
+            first, offset = self._leaf(max(start - 1, 0)) if whole else (0, 0)
+            last = self._leaf(min(end, whole - 1))[0] if whole else 0
+            if not groups or first > groups[-1][1]:
+                groups.append([first, last, offset, []])
+            groups[-1][1] = max(last, groups[-1][1])
+            groups[-1][3].append((start, end, new))
+        changed = set()
+        for first, last, offset, inside in groups:
+            text, at, pieces = "".join(self.parts[first : last + 1]), 0, []
+            for start, end, new in inside:
+                pieces += [text[at : start - offset], new]
+                at = end - offset
+            parts = split("".join([*pieces, text[at:]]), last - first + 1)
+            for leaf in range(first, last + 1):
+                self.parts[leaf] = part = parts[leaf - first] if leaf - first < len(parts) else ""
+                self.chars[self.size + leaf], self.tokens[self.size + leaf] = len(part), self._encode(part)
+                changed.add((self.size + leaf) // 2)
+        while changed - {0}:
+            for node in changed:
                 self._add(node)
-            low, high = low // 2, high // 2
+            changed = {node // 2 for node in changed}
 
 
 def find_edits(text: str, rules: Iterable[tuple[re.Pattern, str]]) -> list[Edit]:
     """Replacements for what the rules find, in order; an earlier rule wins where two overlap."""
     edits: list[Edit] = []
     for pattern, new in rules:
-        found = [(m.start(), m.end(), new) for m in pattern.finditer(text)]
-        edits += [e for e in found if all(e[1] <= o[0] or e[0] >= o[1] for o in edits)] if edits else found
-    return sorted(edits)
+        free = []
+        for m in pattern.finditer(text):
+            before = bisect_left(edits, (m.end(),))  # edits that start before the match ends
+            if not before or edits[before - 1][1] <= m.start():
+                free.append((m.start(), m.end(), new))
+        edits = sorted(edits + free)
+    return edits
+
+
+def add_leaves(docs: DataFrame, ranks: str, text_col: str = "text", name: str = "token_leaves") -> DataFrame:
+    """Add to every document the leaves of its tree, to be saved with it for later edits.
+
+    NULL and empty texts have no leaves. The token count of a text is the sum over its leaves.
+    """
+    schema = wider(docs, f"{name} {LEAVES}")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoding(ranks).encode_ordinary
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index(text_col))
+            trees = [TokenTree(text.as_py() or "", lambda part: len(encode(part))).leaves() for text in texts]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(trees, ARROW_LEAVES)], schema.fieldNames())
+
+    return docs.mapInArrow(count, schema)
 
 
 def edited_counts(
-    docs: DataFrame, ranks: str, edits: Callable[[str], list[Edit]], id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, ranks: str, edits: Callable[[str], list[Edit]], id_col: str = "doc_id", text_col: str = "text",
+    leaves_col: str | None = None,
 ) -> DataFrame:
     """Token counts of every text before and after its edits.
 
     ``edits`` returns a text's edits in order and without overlaps, placed in the unedited text.
-    Columns: the id, n_edits, n_tokens, n_tokens_edited, and recoded_chars, the characters that had
-    to be encoded again. NULL and empty texts have no tokens; rows that repeat an id each get a row.
+    ``leaves_col`` names the leaves that ``add_leaves`` saved with the documents; texts are then encoded only
+    where edits touch them. Columns: the id, n_edits, n_tokens, n_tokens_edited, and recoded_chars, the characters
+    that had to be encoded again. NULL and empty texts have no tokens; rows that repeat an id each get a row.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoding(ranks).encode_ordinary
         for batch in batches:
             rows = []
-            for text in batch.column(1):
-                tree = TokenTree(text := text.as_py() or "", lambda part: len(encode(part)))
+            for text, leaves in zip(batch.column(1), batch.column(2)):
+                tree = TokenTree(text := text.as_py() or "", lambda part: len(encode(part)), leaves.as_py())
                 before, read_once, found = tree.total, tree.encoded, edits(text)
-                for edit in reversed(found):  # from the end, so that earlier places stay right
-                    tree.edit(*edit)
+                tree.edit(found)
                 rows.append((len(found), before, tree.total, tree.encoded - read_once))
             columns = [pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 4
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", *names])
 
     names = ["n_edits", "n_tokens", "n_tokens_edited", "recoded_chars"]
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    leaves = F.col(leaves_col) if leaves_col else F.lit(None).cast(LEAVES)
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), leaves.alias("leaves"))
     made = rows.mapInArrow(count, ", ".join(f"{n} bigint" for n in ["id", *names]))
     return made.withColumnRenamed("id", id_col)
 

@@ -102,15 +102,36 @@ def test_wavelet_matrix_answers_like_the_sequence():
 def test_edited_counts_equal_counts_of_edited_texts(monkeypatch):
     monkeypatch.setattr(token_counts, "PART_CHARS", 6)
     encode, pick = token_counts.encoding(BYTE_BPE + ".tiktoken").encode_ordinary, random.Random(3)
-    for _ in range(500):
-        text = "".join(pick.choices([*"ab cd  e.1é'\n", "the ", " x"], k=pick.randint(0, 60)))
-        tree = token_counts.TokenTree(text, lambda t: len(encode(t)))
+    count = lambda t: len(encode(t))
+    for _ in range(2000):
+        text = "".join(pick.choices([*"ab cd  e.1é'-\n\t\u3000\x1c\x85漢字。，", "the ", " x", "'s", "12"], k=pick.randint(0, 60)))
+        tree = token_counts.TokenTree(text, count)
         for _ in range(4):
-            a = pick.randint(0, len(text))
-            b, new = min(len(text), a + pick.randint(0, 9)), "".join(pick.choices("a b.", k=pick.randint(0, 5)))
-            tree.edit(a, b, new)
-            text = text[:a] + new + text[b:]
-            assert tree.total == len(encode(text))
+            places = sorted(pick.randint(0, len(text)) for _ in range(2 * pick.randint(0, 3)))
+            edits = [(a, b, "".join(pick.choices("a b.'s1\n", k=pick.randint(0, 5)))) for a, b in zip(places[::2], places[1::2])]
+            tree.edit(edits)
+            for a, b, new in reversed(edits):
+                text = text[:a] + new + text[b:]
+            assert tree.total == count(text)
+            saved = token_counts.TokenTree(text, count, tree.leaves())
+            assert saved.total == tree.total and (saved.encoded == 0 or not text)
+
+
+def test_logs_are_encoded_again_only_once():
+    """A made-up log, with an address on every line."""
+    text = "".join(f"user{i}@example.org,10.0.{i % 200}.7;status={i}\n" for i in range(5000))
+    tree = token_counts.TokenTree(text, len)
+    edits = token_counts.find_edits(text, token_counts.PERSONAL)
+    tree.edit(edits)
+    assert len(edits) == 10000 and tree.encoded < 2 * len(text)
+
+
+def test_saved_leaves_spare_the_encoding(docs):
+    ranks, edits = BYTE_BPE + ".tiktoken", lambda text: [(0, 1, "new")] if text else []
+    saved = token_counts.add_leaves(docs, ranks)
+    assert saved.columns == [*docs.columns, "token_leaves"] and token_counts.add_leaves(docs.where("false"), ranks).count() == 0
+    first, later = (token_counts.edited_counts(d, ranks, edits, leaves_col=c) for d, c in [(docs, None), (saved, "token_leaves")])
+    assert sorted(map(str, first.collect())) == sorted(map(str, later.collect()))
 
 
 def test_segmentations_are_distinct_likely_and_decode_to_the_text(docs):
