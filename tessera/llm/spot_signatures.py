@@ -3,7 +3,8 @@
 Common words are spread evenly through running text and rare in menus, lists and adverts, so the words
 after them stand for what a page says. A fingerprint is the set of a text's chains. Two fingerprints are
 alike by the share of chains they have in common (Jaccard). That can't exceed the ratio of the sets' sizes,
-so ``likeness`` passes over pairs that can't reach a least value, if it is given one.
+so near-duplicates are searched only among sets of about the same size, and ``likeness`` passes over pairs
+that can't reach the least value.
 
 Everything here is made of Spark SQL functions.
 """
@@ -13,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read, running_total
+from tessera.llm.common import components, read, running_total, save
+from tessera.operators.joins import lookup_join
 
 #: Very common words of English, German, French and Spanish.
 ANCHORS = (
@@ -24,6 +26,9 @@ ANCHORS = (
 ).split()
 
 
+LEAST = 0.8  # similarity from which two fingerprints are linked
+COMMON = 5  # signatures in so many sets are looked for last
+FEW = 4  # comparisons for each place of a set that may be left when all of them are made
 GAP = 8  # after so many content words in a row the next chain starts without a common word
 
 
@@ -69,6 +74,96 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     return F.when(found >= least, found).otherwise(0.0) if least else found
 
 
+def meeting_places(sets: DataFrame, least: float) -> DataFrame:
+    """Where sets meet that can be alike: (place, set, size, own).
+
+    Sets are dealt into classes of length, each ``1 / least`` times as long as the one before, so that a set can
+    only be alike to others of its class and the two beside it. Every class also takes in the sets of the class
+    below, with ``own`` false. Two sets that are alike share one of their first ``size - least * size + 1``
+    signatures, whatever the order; here rare ones come first, so few others have them.
+    """
+    signs = sets.select("set", F.explode("signs").alias("sign"))
+    often = signs.groupBy("sign").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON)
+    often = save(often.select("sign", F.floor(F.log2("n")).cast("int").alias("rank")), "common_signatures")
+    common = lookup_join(signs, often, "sign", "inner").groupBy("set").agg(F.sort_array(F.collect_list(F.struct("rank", "sign"))).alias("common"))
+    rows = sets.join(common, "set", "left").withColumn("common", F.coalesce("common.sign", F.array().cast("array<int>")))
+    size = F.size("signs")
+    first = F.slice(F.concat(F.array_except("signs", "common"), "common"), 1, size - F.ceil(least * size - 1e-9).cast("int") + 1)
+    kind = F.floor(F.log(size) / (F.log(F.lit(1 / least)) + 1e-9))
+    rows = rows.where(size > 0).select("set", size.alias("size"), kind.alias("kind"), F.explode(first).alias("sign"))
+    rows = rows.select("set", "size", "sign", "kind", F.explode(F.array(F.lit(0), F.lit(1))).alias("up"))
+    return rows.select(F.xxhash64("sign", F.col("kind") + F.col("up")).alias("place"), "set", "size", (F.col("up") == 0).alias("own"))
+
+
+def alike_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets have a similarity of at least ``least``."""
+    side = lambda name: sets.select(F.col("set").alias(name), F.col("signs").alias(f"signs_{name}"))
+    both = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+    return both.where(likeness(F.col("signs_a"), F.col("signs_b"), least) >= least).select("a", "b")
+
+
+def linked_sets(sets: DataFrame, least: float = LEAST) -> DataFrame:
+    """(node, component): groups of the distinct ``sets`` (set, signs) that are linked by a similarity of ``least``.
+
+    Groups are those of all links, but pairs within a group needn't all be made: in each round, the sets that meet
+    in a place are compared with one of them and grouped. Once few pairs are left between different groups,
+    or a round links nothing, all of those are compared.
+    """
+    places = save(meeting_places(sets, least), "signature_places")
+    groups, turn = sets.sparkSession.createDataFrame([], "node bigint, component bigint"), 0
+    fits = F.least("size", "other_size") >= least * F.greatest("size", "other_size") - 1e-9
+    linked = True
+    while True:
+        known = places.drop("group").join(groups.withColumnRenamed("node", "set"), "set", "left")
+        known = known.select("place", "set", "size", "own", F.coalesce("component", "set").alias("group"))
+        by_group = known.groupBy("place", "group").agg(F.count("*").alias("n"), F.max("own").alias("own"))
+        open_ = by_group.groupBy("place").agg(F.count("*").alias("groups"), F.max("own").alias("own"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
+        open_ = save(open_.where("groups > 1 AND own").select("place", "n", "same"), "open_places")
+        places = save(known.join(open_.select("place"), "place", "left_semi"), "signature_places")
+        rows, left = open_.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2)).first()
+        if not rows:
+            return groups
+        done = left <= FEW * rows or not linked
+        if done:
+            # Groups meet first, then their members, so that no pair within a group is made.
+            meet = places.groupBy("place", "group").agg(F.max("own").alias("any_own"))
+            other = meet.select("place", F.col("group").alias("other_group"), F.col("any_own").alias("other_own"))
+            meet = meet.join(other, "place").where("group < other_group AND (any_own OR other_own)").select("place", "group", "other_group")
+            others = places.select("place", F.col("group").alias("other_group"), F.col("set").alias("other"), F.col("size").alias("other_size"), F.col("own").alias("other_own"))
+            pairs = places.join(meet, ["place", "group"]).join(others, ["place", "other_group"]).where("own OR other_own")
+        else:
+            one = F.min_by(F.struct("set", "size", "group"), F.xxhash64("set", F.lit(turn)))
+            ones = places.where("own").groupBy("place").agg(one.alias("one"))
+            ones = ones.select("place", F.col("one.set").alias("other"), F.col("one.size").alias("other_size"), F.col("one.group").alias("other_group"))
+            pairs = places.join(ones, "place").where("group <> other_group")
+        pairs = pairs.where(fits).select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b"))
+        found = save(alike_pairs(pairs, sets, least), "alike_sets")
+        linked = not found.isEmpty()
+        if linked:
+            groups = components(found.union(groups.select("node", "component")))
+        if done:
+            return groups
+        turn += 1
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = LEAST) -> DataFrame:
+    """One row per document: its id, mark (a hash of its text) and component_id.
+
+    Documents are linked when their fingerprints have a similarity of ``least`` or more; component_id is the
+    smallest id reachable over links. NULL and empty texts have the same, empty fingerprint. Repeated rows each
+    get a row. NULL ids name no group, so a group of NULL ids alone has a NULL component.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    made = add_signatures(rows, "text", "signs").select("id", F.xxhash64("text").alias("mark"), F.xxhash64("signs").alias("set"), "signs")
+    made = save(made, "signatures")
+    sets = save(made.groupBy("set").agg(F.first("signs").alias("signs"), F.min("id").alias("first")), "signature_sets")
+    grouped = sets.select("set", "first").join(linked_sets(sets.select("set", "signs"), least).withColumnRenamed("node", "set"), "set", "left")
+    grouped = grouped.select("set", "first", F.coalesce("component", "set").alias("group"))
+    names = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
+    named = grouped.join(names, "group").select("set", "component_id")
+    return made.select("id", "mark", "set").join(named, "set").select(F.col("id").alias(id_col), "mark", "component_id")
+
+
 def following(docs: DataFrame) -> DataFrame:
     """For each document, which one comes next in ascending order of id; the first follows the last.
 
@@ -87,7 +182,8 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     The copy's last quarter is replaced by the beginning of the next document, so the figures show how
     well a fingerprint survives a rewrite (near_edited) and how well it tells documents apart (near_next).
-    Columns: the id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next. NULL
+    Columns: the id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next, and
+    component_id, the smallest id among its near-duplicates (see ``near_duplicates``). NULL
     counts as an empty text. Repeated rows each get the same result.
     """
     kind = dict(docs.dtypes)[id_col]
@@ -95,24 +191,26 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     none = F.lit(-(1 << 63))  # stands for a NULL id in joins
     rows = rows.select(F.coalesce("id", none).alias("key"), F.xxhash64("text").alias("mark"), "text")
     nexts = following(rows.select(F.col("key").alias("id"), "mark", F.length("text").alias("n_chars")))
-    nexts = nexts.select(
-        F.col("id").alias("of_id"), F.col("mark").alias("of_mark"), "next_id", "next_mark", F.floor(F.col("n_chars") / 4).cast("int").alias("cut")
+    groups = near_duplicates(rows.select(F.nullif("key", none).alias("id"), "text"), "id").distinct()
+    nexts = nexts.join(groups.withColumn("id", F.coalesce("id", none)), ["id", "mark"]).select(
+        F.col("id").alias("of_id"), F.col("mark").alias("of_mark"), "next_id", "next_mark", F.floor(F.col("n_chars") / 4).cast("int").alias("cut"), "component_id"
     )
     # Both joins deal out the same columns of the texts by the same key, so the texts are shuffled once.
     same = (rows["key"] == nexts["next_id"]) & (rows["mark"] == nexts["next_mark"])
-    heads = add_signatures(rows.join(nexts, same).select("of_id", "of_mark", "cut", "text"), "text", "next_signs")
-    heads = heads.select("of_id", "of_mark", "cut", F.left("text", F.col("cut")).alias("head"), "next_signs")
+    heads = add_signatures(rows.join(nexts, same).select("of_id", "of_mark", "cut", "component_id", "text"), "text", "next_signs")
+    heads = heads.select("of_id", "of_mark", "cut", "component_id", F.left("text", F.col("cut")).alias("head"), "next_signs")
     heads = heads.dropDuplicates(["of_id", "of_mark"])
     both = rows.join(heads, (rows["key"] == heads["of_id"]) & (rows["mark"] == heads["of_mark"]))
     edited = F.concat(F.left("text", F.length("text") - F.col("cut")), F.col("head"))
-    made = add_signatures(both.select(F.nullif("key", none).cast(kind).alias("id"), "text", edited.alias("edited"), "next_signs"), "text", "signs")
-    made = made.select("id", F.length("text").cast("bigint").alias("n_chars"), "edited", "signs", "next_signs")
+    made = add_signatures(both.select(F.nullif("key", none).cast(kind).alias("id"), "text", edited.alias("edited"), "next_signs", "component_id"), "text", "signs")
+    made = made.select("id", F.length("text").cast("bigint").alias("n_chars"), "edited", "signs", "next_signs", "component_id")
     made = add_signatures(made.withColumn("edited_sha256", F.sha2("edited", 256)), "edited", "edited_signs")
     return made.select(
         F.col("id").alias(id_col), "n_chars", "edited_sha256",
         fingerprint(F.col("signs")).alias("fingerprint"), fingerprint(F.col("edited_signs")).alias("edited_fingerprint"),
         likeness(F.col("signs"), F.col("edited_signs")).alias("near_edited"),
         likeness(F.col("signs"), F.col("next_signs")).alias("near_next"),
+        F.col("component_id").cast(kind).alias("component_id"),
     )
 
 
