@@ -107,12 +107,12 @@ def linked_sets(sets: DataFrame, least: float = LEAST) -> DataFrame:
 
     Groups are those of all links, but pairs within a group needn't all be made: in each round, the sets that meet
     in a place are compared with one of them and grouped. Once few pairs are left between different groups,
-    or a round links nothing, all of those are compared.
+    or a round leaves over half of them, all that are left are compared.
     """
     places = save(meeting_places(sets, least), "signature_places")
-    groups, turn = sets.sparkSession.createDataFrame([], "node bigint, component bigint"), 0
+    groups = sets.sparkSession.createDataFrame([], "node bigint, component bigint")
+    turn, before = 0, float("inf")
     fits = F.least("size", "other_size") >= least * F.greatest("size", "other_size") - 1e-9
-    linked = True
     while True:
         known = places.drop("group").join(groups.withColumnRenamed("node", "set"), "set", "left")
         known = known.select("place", "set", "size", "own", F.coalesce("component", "set").alias("group"))
@@ -123,7 +123,7 @@ def linked_sets(sets: DataFrame, least: float = LEAST) -> DataFrame:
         rows, left = open_.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2)).first()
         if not rows:
             return groups
-        done = left <= FEW * rows or not linked
+        done = left <= FEW * rows or left > before / 2
         if done:
             # Groups meet first, then their members, so that no pair within a group is made.
             meet = places.groupBy("place", "group").agg(F.max("own").alias("any_own"))
@@ -138,12 +138,10 @@ def linked_sets(sets: DataFrame, least: float = LEAST) -> DataFrame:
             pairs = places.join(ones, "place").where("group <> other_group")
         pairs = pairs.where(fits).select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b"))
         found = save(alike_pairs(pairs, sets, least), "alike_sets")
-        linked = not found.isEmpty()
-        if linked:
-            groups = components(found.union(groups.select("node", "component")))
+        groups = components(found.union(groups)).select("node", "component")
         if done:
             return groups
-        turn += 1
+        turn, before = turn + 1, left
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = LEAST) -> DataFrame:
