@@ -75,7 +75,7 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
 
 
 def meeting_places(sets: DataFrame, least: float) -> DataFrame:
-    """Where sets meet that can be alike: (place, set, size, own).
+    """Where sets meet that can be alike: (place, set, size, at, own), ``at`` being the signature's position.
 
     Sets are dealt into classes of length, each ``1 / least`` times as long as the one before, so that a set can
     only be alike to others of its class and the two beside it. Every class also takes in the sets of the class
@@ -90,9 +90,9 @@ def meeting_places(sets: DataFrame, least: float) -> DataFrame:
     size = F.size("signs")
     first = F.slice(F.concat(F.array_except("signs", "common"), "common"), 1, size - F.ceil(least * size - 1e-9).cast("int") + 1)
     kind = F.floor(F.log(size) / (F.log(F.lit(1 / least)) + 1e-9))
-    rows = rows.where(size > 0).select("set", size.alias("size"), kind.alias("kind"), F.explode(first).alias("sign"))
-    rows = rows.select("set", "size", "sign", "kind", F.explode(F.array(F.lit(0), F.lit(1))).alias("up"))
-    return rows.select(F.xxhash64("sign", F.col("kind") + F.col("up")).alias("place"), "set", "size", (F.col("up") == 0).alias("own"))
+    rows = rows.where(size > 0).select("set", size.alias("size"), kind.alias("kind"), F.posexplode(first).alias("at", "sign"))
+    rows = rows.select("set", "size", "at", "sign", "kind", F.explode(F.array(F.lit(0), F.lit(1))).alias("up"))
+    return rows.select(F.xxhash64("sign", F.col("kind") + F.col("up")).alias("place"), "set", "size", "at", (F.col("up") == 0).alias("own"))
 
 
 def alike_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -112,10 +112,12 @@ def linked_sets(sets: DataFrame, least: float = LEAST) -> DataFrame:
     places = save(meeting_places(sets, least), "signature_places")
     groups = sets.sparkSession.createDataFrame([], "node bigint, component bigint")
     turn, before = 0, float("inf")
-    fits = F.least("size", "other_size") >= least * F.greatest("size", "other_size") - 1e-9
+    # Where two sets share their first signature, all that they have in common comes after it.
+    rest = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
+    fits = rest >= least / (1 + least) * (F.col("size") + F.col("other_size")) - 1e-9
     while True:
         known = places.drop("group").join(groups.withColumnRenamed("node", "set"), "set", "left")
-        known = known.select("place", "set", "size", "own", F.coalesce("component", "set").alias("group"))
+        known = known.select("place", "set", "size", "at", "own", F.coalesce("component", "set").alias("group"))
         by_group = known.groupBy("place", "group").agg(F.count("*").alias("n"), F.max("own").alias("own"))
         open_ = by_group.groupBy("place").agg(F.count("*").alias("groups"), F.max("own").alias("own"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
         open_ = save(open_.where("groups > 1 AND own").select("place", "n", "same"), "open_places")
@@ -129,12 +131,12 @@ def linked_sets(sets: DataFrame, least: float = LEAST) -> DataFrame:
             meet = places.groupBy("place", "group").agg(F.max("own").alias("any_own"))
             other = meet.select("place", F.col("group").alias("other_group"), F.col("any_own").alias("other_own"))
             meet = meet.join(other, "place").where("group < other_group AND (any_own OR other_own)").select("place", "group", "other_group")
-            others = places.select("place", F.col("group").alias("other_group"), F.col("set").alias("other"), F.col("size").alias("other_size"), F.col("own").alias("other_own"))
+            others = places.select("place", F.col("group").alias("other_group"), F.col("set").alias("other"), F.col("size").alias("other_size"), F.col("at").alias("other_at"), F.col("own").alias("other_own"))
             pairs = places.join(meet, ["place", "group"]).join(others, ["place", "other_group"]).where("own OR other_own")
         else:
-            one = F.min_by(F.struct("set", "size", "group"), F.xxhash64("set", F.lit(turn)))
+            one = F.min_by(F.struct("set", "size", "at", "group"), F.xxhash64("set", F.lit(turn)))
             ones = places.where("own").groupBy("place").agg(one.alias("one"))
-            ones = ones.select("place", F.col("one.set").alias("other"), F.col("one.size").alias("other_size"), F.col("one.group").alias("other_group"))
+            ones = ones.select("place", F.col("one.set").alias("other"), F.col("one.size").alias("other_size"), F.col("one.at").alias("other_at"), F.col("one.group").alias("other_group"))
             pairs = places.join(ones, "place").where("group <> other_group")
         pairs = pairs.where(fits).select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b"))
         found = save(alike_pairs(pairs, sets, least), "alike_sets")
