@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +55,53 @@ def itemsets(model: FPGrowthModel, basket_count: int) -> DataFrame:
     )
 
 
+def frequent_singles(basket_df: DataFrame, least: int) -> DataFrame:
+    """(item, freq) of the items in at least ``least`` baskets."""
+    counts = basket_df.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
+    return counts.where(F.col("freq") >= least)
+
+
+def frequent_pairs(basket_df: DataFrame, singles: DataFrame, least: int) -> DataFrame:
+    """(item, other, freq) of the pairs of frequent items in at least ``least`` baskets, item < other."""
+    names = singles.select("item")
+    firsts = lookup_join(basket_df.select("items", F.explode("items").alias("item")), names, "item", "inner")
+    pairs = firsts.select("item", F.explode(F.filter("items", lambda x: x > F.col("item"))).alias("other"))
+    pairs = lookup_join(pairs, names.withColumnRenamed("item", "other"), "other", "inner")
+    return pairs.groupBy("item", "other").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= least)
+
+
+def connected_baskets(basket_df: DataFrame, pairs: DataFrame, key_col: str = "order_id") -> DataFrame:
+    """Baskets cut down to the items that can be in a frequent set of three or more.
+
+    Every pair in such a set is frequent, so each of its items has at least two
+    frequent partners in the basket. Baskets without such items are left out.
+    """
+    both = pairs.select("item", "other").union(pairs.select("other", "item"))
+    partners = SavedTables(basket_df.sparkSession, "partners").save(both.groupBy("item").agg(F.collect_set("other").alias("partners")))
+    items = lookup_join(basket_df.select(key_col, "items", F.explode("items").alias("item")), partners, "item", "inner")
+    kept = items.where(F.size(F.array_intersect("partners", "items")) >= 2)
+    return kept.groupBy(key_col).agg(F.collect_list("item").alias("items")).select("items")
+
+
+def mine_itemsets(basket_df: DataFrame, basket_count: int, min_support: float, min_confidence: float) -> DataFrame:
+    """All itemsets in at least ceil(min_support * baskets) baskets: items ascending, size, freq and support.
+
+    Single items and pairs are counted by aggregation. FP-growth finds the larger sets, in baskets without the
+    items that can't be in one: its trees would otherwise hold nearly every basket in memory.
+    """
+    spark, least = basket_df.sparkSession, max(math.ceil(min_support * basket_count), 1)
+    tables = SavedTables(spark, "small_itemsets")
+    singles = tables.save(frequent_singles(basket_df, least))
+    pairs = tables.save(frequent_pairs(basket_df, singles, least))
+    connected = connected_baskets(basket_df, pairs).repartition(max(spark.sparkContext.defaultParallelism, 1)).checkpoint()
+    # The same number of baskets as a share of those left; half a basket less keeps rounding from raising it.
+    share = min((least - 0.5) / max(connected.count(), 1), 1.0)
+    larger = itemsets(fit_fpgrowth(connected, share, min_confidence), basket_count)
+    small = singles.select(F.array("item").alias("items"), "freq").union(pairs.select(F.array("item", "other"), "freq"))
+    small = small.select("items", F.size("items").alias("size"), "freq", (F.col("freq") / F.lit(float(basket_count))).alias("support"))
+    return small.union(larger.where((F.col("size") > 2) & (F.col("freq") >= least)))
+
+
 def bracketed(c: str) -> F.Column:
     """An int array as text: '[' + ascending values joined by ', ' + ']' ('[]' when empty)."""
     return F.concat(F.lit("["), F.array_join(F.array_sort(F.col(c)), ", "), F.lit("]"))

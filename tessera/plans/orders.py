@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.parsing import strip
 from tessera.operators import baskets as bk
 from tessera.operators.joins import lookup_join
-from tessera.session import run_folder, session_time_zone, work_root
+from tessera.session import SavedTables, run_folder, session_time_zone, work_root
 from tessera.sources.tables import load
 
 MIN_SUPPORT = 0.003
@@ -45,7 +45,7 @@ def _model(spark: SparkSession, data_dir: str):
     """Baskets and frequent itemsets, each written once to the shared checkpoint folder.
 
     FP-growth scans the baskets several times and its itemset table is
-    recomputed on every use unless saved; the checkpoints keep each pass from
+    recomputed on every use unless saved; the saved tables keep each pass from
     re-reading the order lines and survive lost executors. Returns the
     baskets, their count and the itemsets (items, size, freq, support).
     """
@@ -54,8 +54,7 @@ def _model(spark: SparkSession, data_dir: str):
     parts = max(spark.sparkContext.defaultParallelism, 1)
     b = build_baskets(spark, data_dir).select("order_id", "items").repartition(parts, "order_id").checkpoint()
     n = b.count()
-    model = bk.fit_fpgrowth(b, MIN_SUPPORT, MIN_CONFIDENCE)
-    return b, n, bk.itemsets(model, n).checkpoint()
+    return b, n, SavedTables(spark, "itemsets").save(bk.mine_itemsets(b, n, MIN_SUPPORT, MIN_CONFIDENCE))
 
 
 def _rules(frequent: DataFrame, n: int) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from conftest import DATA_ROOT
 from oracle import same_rows
 
+from tessera.operators import baskets as bk
 from tessera.plans import orders as od
 
 DIRS = [f"{DATA_ROOT}/sf0.01", f"{DATA_ROOT}/odd"]
@@ -50,6 +51,17 @@ def small_dir():
     return f"{DATA_ROOT}/odd"
 
 
+def test_only_items_of_larger_sets_reach_the_trees(spark):
+    triples, pairs, others = [[1, 2, 3, 10 + i] for i in range(9)], [[4, 5]] * 5, [[i, i + 1] for i in range(30, 60)]
+    held = triples + pairs + others + [[]]
+    table = spark.createDataFrame(list(enumerate(held)), "order_id bigint, items array<int>")
+    singles = bk.frequent_singles(table, 4)
+    left = bk.connected_baskets(table, bk.frequent_pairs(table, singles, 4)).collect()
+    assert [sorted(r["items"]) for r in left] == [[1, 2, 3]] * 9
+    got = {frozenset(r["items"]): r.freq for r in bk.mine_itemsets(table, len(held), 3.5 / len(held), 0.1).collect()}
+    assert got == _brute_force([frozenset(b) for b in held], 3.5 / len(held))
+
+
 def test_itemsets_rules_and_suggestions_match_brute_force(spark, small_dir):
     baskets = {r.order_id: frozenset(r.items) for r in od.build_baskets(spark, small_dir).collect()}
     expected = _brute_force(list(baskets.values()), od.MIN_SUPPORT)
