@@ -139,6 +139,20 @@ def rules_from_itemsets(frequent: DataFrame, basket_count: int, min_confidence:
     )
 
 
+def needed_rules(rules: DataFrame) -> DataFrame:
+    """(antecedent, consequent) of the rules without which a basket could miss a suggestion.
+
+    A rule with several items on its left is left out where one of them suggests the same product
+    alone: every basket that the rule fits then gets that product anyway.
+    """
+    pairs = rules.select("antecedent", "consequent")
+    alone, several = pairs.where(F.size("antecedent") == 1), pairs.where(F.size("antecedent") > 1)
+    # Like itemsets, rules grow steeply as support falls: never let them be broadcast.
+    by_item = alone.select(F.col("antecedent")[0].alias("item"), "consequent").hint("merge")
+    covered = several.withColumn("item", F.explode("antecedent")).join(by_item, ["item", "consequent"], "left_semi")
+    return alone.union(several.join(covered.hint("merge"), ["antecedent", "consequent"], "left_anti"))
+
+
 def suggest(basket_df: DataFrame, rule_df: DataFrame, item_freq: DataFrame, key_col: str = "order_id") -> DataFrame:
     """Per basket, the consequents of rules whose antecedent it holds, less its own items, ascending.
 
@@ -148,7 +162,8 @@ def suggest(basket_df: DataFrame, rule_df: DataFrame, item_freq: DataFrame, key_
     is the rarest item. The rule table is broadcast when its checked size
     allows, and never collected to the driver. Baskets with no suggestion get [].
     """
-    items = basket_df.select(key_col, "items")
+    items, tables = basket_df.select(key_col, "items"), SavedTables(rule_df.sparkSession, "keyed_rules")
+    rule_df = needed_rules(tables.save(rule_df.select("antecedent", "consequent")))
     # One row per distinct antecedent with all its consequents, keyed by its rarest item.
     bodies = rule_df.groupBy("antecedent").agg(F.collect_set("consequent").alias("consequents"))
     keyed = (
@@ -163,19 +178,16 @@ def suggest(basket_df: DataFrame, rule_df: DataFrame, item_freq: DataFrame, key_
         .agg(F.min(F.struct("freq", "item"))["item"].alias("item"), F.first("consequents").alias("consequents"))
     )
     # Saved, so that checking their size and joining them doesn't work the rules out twice.
-    keyed = SavedTables(rule_df.sparkSession, "keyed_rules").save(keyed)
+    keyed = tables.save(keyed)
     exploded = items.select(key_col, "items", F.explode("items").alias("item"))
     held = lookup_join(exploded, keyed, "item", "inner", max_rows=RULES_BROADCAST_ROWS).where(
         F.size(F.array_except("antecedent", "items")) == 0
     )
-    hits = (
-        held.select(key_col, "items", F.explode("consequents").alias("c"))
-        .where(~F.array_contains("items", F.col("c")))
-        .groupBy(key_col)
-        .agg(F.array_sort(F.collect_set("c")).alias("suggestions"))
-    )
+    # The products of whole rules are merged per basket: one row for each would be far more than there are baskets.
+    hits = held.groupBy(key_col).agg(F.flatten(F.collect_list("consequents")).alias("found"))
+    found = F.coalesce("found", F.array().cast("array<int>"))
     return items.join(hits, key_col, "left").select(
-        key_col, "items", F.coalesce("suggestions", F.array().cast("array<int>")).alias("suggestions")
+        key_col, "items", F.array_sort(F.array_except(found, F.col("items"))).alias("suggestions")
     )
 
 

@@ -62,6 +62,13 @@ def test_only_items_of_larger_sets_reach_the_trees(spark):
     assert got == _brute_force([frozenset(b) for b in held], 3.5 / len(held))
 
 
+def test_rules_that_add_no_suggestion_are_left_out(spark):
+    rules = [([1], 3), ([1, 2], 3), ([1, 2], 4), ([2], 5), ([6, 7], 5)]
+    table = spark.createDataFrame(rules, "antecedent array<int>, consequent int")
+    left = sorted((r.antecedent, r.consequent) for r in bk.needed_rules(table).collect())
+    assert left == [([1], 3), ([1, 2], 4), ([2], 5), ([6, 7], 5)]
+
+
 def test_itemsets_rules_and_suggestions_match_brute_force(spark, small_dir):
     baskets = {r.order_id: frozenset(r.items) for r in od.build_baskets(spark, small_dir).collect()}
     expected = _brute_force(list(baskets.values()), od.MIN_SUPPORT)
