@@ -1,5 +1,7 @@
 import math
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.sql import functions as F
 
 from tessera.operators import models as md
@@ -20,6 +22,14 @@ def test_delay_classifiers_and_reload(spark, sf001, tmp_path):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+def test_wide_training_rows_are_spread_over_partitions(spark):
+    texts = spark.range(40).select(F.concat(F.lit("word"), "id").alias("text")).coalesce(1)
+    stages = [Tokenizer(inputCol="text", outputCol="words"), HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 20)]
+    _, (train, test) = md.fit_features_once(Pipeline(stages=stages), texts, texts)
+    assert train.rdd.getNumPartitions() == 3 and test.rdd.getNumPartitions() == 1  # 40 rows of 4 MB in parts of up to 64 MB
+    assert sorted(r.text for r in train.collect()) == sorted(r.text for r in texts.collect())
+
+
 def test_feature_importance_sums_to_one(spark, sf001):
     rows = fm.flight_delay_feature_importance(spark, sf001).collect()
     assert sorted(r.feature for r in rows) == sorted(fm.NUMERIC + fm.CATEGORIES)
