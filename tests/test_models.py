@@ -30,6 +30,20 @@ def test_wide_training_rows_are_spread_over_partitions(spark):
     assert sorted(r.text for r in train.collect()) == sorted(r.text for r in texts.collect())
 
 
+def test_feature_importance_spreads_its_training_rows(spark, sf001, monkeypatch):
+    parts, fit = [], md.fit_features_once
+
+    def noted(*args):
+        fitted, splits = fit(*args)
+        parts.append(splits[0].rdd.getNumPartitions())
+        return fitted, splits
+
+    monkeypatch.setattr(md, "PARTITION_BYTES", 1 << 20)
+    monkeypatch.setattr(md, "fit_features_once", noted)
+    fm.flight_delay_feature_importance(spark, sf001)
+    assert parts and parts[0] > 8
+
+
 def test_feature_importance_sums_to_one(spark, sf001):
     rows = fm.flight_delay_feature_importance(spark, sf001).collect()
     assert sorted(r.feature for r in rows) == sorted(fm.NUMERIC + fm.CATEGORIES)
