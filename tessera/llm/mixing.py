@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read, running_total, save, shuffle_width
+from tessera.llm.common import read, running_total, save, shuffle_width, total_over_ranges
 
 WEIGHTS = (3.0, 1.0, 2.0)  # of the sources in order of their names, repeating
 VOLUME = 1.5  # words of the mix for each word of the corpus
@@ -95,24 +95,63 @@ def mix(
     )
 
 
+def first_words(text: Column, n: Column) -> Column:
+    """The text up to the end of its ``n``-th word."""
+    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0)), 1, n), "")
+
+
+def in_training_order(marked: DataFrame, plan: DataFrame, text_col: str = "text", whole: bool = True) -> DataFrame:
+    """The rows of ``marked`` in training order, each as often as ``plan`` uses it, and their place ``_at``.
+
+    ``plan`` is a mix of the same rows that kept ``_mark``, a hash of all columns. Rows with the same mark are
+    equal, so one of them serves for all. Columns of ``plan`` whose names begin with ``_`` are kept. Either documents are used whole, and a last
+    use of less than half of one is left out, or a last use is cut to the words that are still wanted.
+    """
+    share = F.col("taken") / F.col("size")
+    uses = (F.round(share) if whole else F.ceil(share)).cast("int")
+    at = (F.col("before") - F.col("first") + F.col("n") * F.col("source_size")) / F.greatest("target", F.lit(1.0))
+    copies = plan.where("taken > 0").where(uses > 0).withColumn("n", F.explode(F.sequence(F.lit(0), uses - 1)))
+    left = (F.col("taken") - F.col("n") * F.col("size")).cast("int")
+    order = copies.select(
+        *[c for c in plan.columns if c.startswith("_")], position(F.least(at, F.lit(1.0)), F.col("start"), F.col("end")).alias("_at"),
+        F.when(left < F.col("size"), left).alias("_words"),
+    )
+    used = marked.dropDuplicates(["_mark"]).join(order, "_mark")
+    if not whole:
+        text = F.col(text_col)
+        used = used.withColumn(text_col, F.when(F.col("_words").isNull(), text).otherwise(first_words(text, F.col("_words"))))
+    return used.drop("_words").repartitionByRange(shuffle_width(marked), "_at", "_mark").sortWithinPartitions("_at", "_mark")
+
+
 def curriculum(docs: DataFrame, **options) -> DataFrame:
     """The documents in training order, each as often as the mix uses it, with the columns of ``docs``.
 
     Documents are used whole: a last use of less than half of a document is left out. Rows are told apart by
-    a hash of all their columns, and rows that are equal by their number, so ids may repeat or be NULL. Saved
-    as files, the result keeps its order by file name and row.
+    a hash of all their columns, so ids may repeat or be NULL. Saved as files, the result keeps its order by
+    file name and row.
     """
     marked = docs.withColumn("_mark", F.xxhash64(*docs.columns))
-    numbered = lambda rows, order: rows.withColumn("_nth", F.row_number().over(Window.partitionBy("_mark").orderBy(order)))
-    plan = numbered(mix(marked, keep=("_mark",), **options), "before").where("taken > 0")
-    uses = F.round(F.col("taken") / F.col("size")).cast("int")
-    at = (F.col("before") - F.col("first") + F.col("n") * F.col("source_size")) / F.greatest("target", F.lit(1.0))
-    copies = plan.where(uses > 0).withColumn("n", F.explode(F.sequence(F.lit(0), uses - 1)))
-    order = copies.select("_mark", "_nth", position(F.least(at, F.lit(1.0)), F.col("start"), F.col("end")).alias("_at"))
-    ordered = numbered(marked, "_mark").join(order, ["_mark", "_nth"]).repartitionByRange(shuffle_width(docs), "_at", "_mark")
-    return ordered.sortWithinPartitions("_at", "_mark").select(*docs.columns)
+    return in_training_order(marked, mix(marked, keep=("_mark",), **options), options.get("text_col", "text")).select(*docs.columns)
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """What training reads of each document, counted in the mixed texts: one row per document.
+
+    Columns: doc_id, size, source_size, target, taken and position as in ``mix``, and words_before, the number of
+    words that training reads before it comes to the document (NULL if it isn't used).
+    """
+    marked = docs.select("doc_id", "text", "source").withColumn("_mark", F.xxhash64("doc_id", "text", "source"))
+    number = F.row_number().over(Window.partitionBy("_mark").orderBy("before"))  # tells equal rows apart
+    plan = save(mix(marked, keep=("_mark",)).withColumn("_nth", number), "mix")
+    texts = in_training_order(marked, plan, whole=False)
+    read_ = save(texts.select("_mark", "_nth", "_at", n_words(F.col("text")).alias("words"), F.spark_partition_id().alias("_range")), "training_order")
+    placed = total_over_ranges(read_, "_range", ["_at", "_mark", "_nth"], "words", "words_before")
+    found = placed.groupBy("_mark", "_nth").agg(F.sum("words").alias("taken"), F.min("words_before").alias("words_before"))
+    return plan.drop("taken").join(found, ["_mark", "_nth"], "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"), "position", "words_before"
+    )
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document training uses, and when."""
-    return mix(read(spark, data_dir, "documents")).drop("source", "start", "end", "first", "before")
+    """How many words of each document training reads, and when."""
+    return mixed_documents(read(spark, data_dir, "documents"))

@@ -36,6 +36,7 @@ OPERATORS = {
     "signatures": spot_signatures.edited_fingerprints,
     "segmentations": lambda d: segmentations.sample_segmentations(d, segmentations.model_file(), k=1),
     "mix": mixing.mix,
+    "mixed documents": mixing.mixed_documents,
     "languages": lambda d: languages.predict_languages(d, languages.fit_languages(d)),
     "toxicity": lambda d: toxicity.score_documents(d, toxicity.fit_sentences(d, d.selectExpr("doc_id", "0 toxic"))),
 }
@@ -196,6 +197,16 @@ def test_mix_reaches_its_targets(docs):
     assert all(abs(target - taken) <= 0.5 for target, taken in sources.values())
 
 
+def test_mixed_documents_are_counted_in_training_order(docs):
+    planned = {(r.doc_id, r.size, r.taken, r.position) for r in mixing.mix(docs).collect()}
+    rows = mixing.mixed_documents(docs).collect()
+    assert {(r.doc_id, r.size, r.taken, r.position) for r in rows} == planned
+    used = sorted((r for r in rows if r.taken), key=lambda r: r.words_before)
+    assert [r.position for r in used] == sorted(r.position for r in used)
+    assert used[0].words_before == 0 and len({r.words_before for r in used}) == len(used)
+    assert all(r.words_before is None for r in rows if not r.taken)
+
+
 def test_pages_lose_furniture_and_what_their_site_repeats(spark):
     page = "<nav>menu</nav><div class=x>Our site</div><p>Text &amp; more<p>of page {}</p><script>'</p>'</script><div id=comments>hi</div>"
     rows = [(i, "http://h.example/", page.format(i)) for i in range(6)] + [(9, None, None), (10, "http://o.example/", "<p>only")]
