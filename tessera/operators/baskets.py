@@ -186,8 +186,9 @@ def suggest(basket_df: DataFrame, rule_df: DataFrame, item_freq: DataFrame, key_
     # The products of whole rules are merged per basket: one row for each would be far more than there are baskets.
     hits = held.groupBy(key_col).agg(F.flatten(F.collect_list("consequents")).alias("found"))
     found = F.coalesce("found", F.array().cast("array<int>"))
+    # sort_array compares numbers directly; array_sort would call a function for each comparison.
     return items.join(hits, key_col, "left").select(
-        key_col, "items", F.array_sort(F.array_except(found, F.col("items"))).alias("suggestions")
+        key_col, "items", F.sort_array(F.array_except(found, F.col("items"))).alias("suggestions")
     )
 
 
