@@ -104,7 +104,7 @@ def mine_itemsets(basket_df: DataFrame, basket_count: int, min_support: float, m
 
 def bracketed(c: str) -> F.Column:
     """An int array as text: '[' + ascending values joined by ', ' + ']' ('[]' when empty)."""
-    return F.concat(F.lit("["), F.array_join(F.array_sort(F.col(c)), ", "), F.lit("]"))
+    return F.concat(F.lit("["), F.array_join(F.sort_array(F.col(c)), ", "), F.lit("]"))
 
 
 def rules_from_itemsets(frequent: DataFrame, basket_count: int, min_confidence: float) -> DataFrame:
