@@ -11,7 +11,9 @@ Everything here is made of Spark SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import components, read, running_total, save
@@ -28,7 +30,8 @@ ANCHORS = (
 
 LEAST = 0.8  # similarity from which two fingerprints are linked
 COMMON = 5  # signatures in so many sets are looked for last
-FEW = 4  # comparisons for each place of a set that may be left when all of them are made
+FEW = 1  # comparisons for each place of a set that may be left when all of them are made
+CLASSES = 8  # classes of length between a set and the shortest that it can be alike to
 GAP = 8  # after so many content words in a row the next chain starts without a common word
 
 
@@ -75,12 +78,15 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
 
 
 def meeting_places(sets: DataFrame, least: float) -> DataFrame:
-    """Where sets meet that can be alike: (place, set, size, at, own), ``at`` being the signature's position.
+    """Where sets meet that can be alike: (place, set, size, at, side), ``at`` being the signature's position.
+
+    Two sets that are alike share one of their first ``size - least * size + 1`` signatures, whatever the order;
+    here rare ones come first, so few others have them. Sets are dealt into classes of length, and a place is a
+    signature with two classes. All that two sets share comes after the first signature they share, so a set only
+    goes to places where enough of it is left to be alike to the shortest set of the other class. Near copies with
+    many words of their own thus stay away from each other, however many there are.
 
-    Sets are dealt into classes of length, each ``1 / least`` times as long as the one before, so that a set can
-    only be alike to others of its class and the two beside it. Every class also takes in the sets of the class
-    below, with ``own`` false. Two sets that are alike share one of their first ``size - least * size + 1``
-    signatures, whatever the order; here rare ones come first, so few others have them.
+    ``side`` is -1 for sets of the place's shorter class, 1 for those of the longer one, and 0 if both are the same.
     """
     signs = sets.select("set", F.explode("signs").alias("sign"))
     often = signs.groupBy("sign").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON)
@@ -89,10 +95,19 @@ def meeting_places(sets: DataFrame, least: float) -> DataFrame:
     rows = sets.join(common, "set", "left").withColumn("common", F.coalesce("common.sign", F.array().cast("array<int>")))
     size = F.size("signs")
     first = F.slice(F.concat(F.array_except("signs", "common"), "common"), 1, size - F.ceil(least * size - 1e-9).cast("int") + 1)
-    kind = F.floor(F.log(size) / (F.log(F.lit(1 / least)) + 1e-9))
-    rows = rows.where(size > 0).select("set", size.alias("size"), kind.alias("kind"), F.posexplode(first).alias("at", "sign"))
-    rows = rows.select("set", "size", "at", "sign", "kind", F.explode(F.array(F.lit(0), F.lit(1))).alias("up"))
-    return rows.select(F.xxhash64("sign", F.col("kind") + F.col("up")).alias("place"), "set", "size", "at", (F.col("up") == 0).alias("own"))
+    firsts = rows.where(size > 0).select("set", size.alias("size"), F.posexplode(first).alias("at", "sign"))
+    shared = firsts.withColumn("n", F.count("*").over(Window.partitionBy("sign"))).where("n > 1")
+    step = math.log(1 / least) / CLASSES + 1e-9
+    kinds = shared.withColumn("kind", F.floor(F.log("size") / step + 1e-9).cast("int"))
+    kinds = kinds.withColumn("other", F.explode(F.sequence(F.col("kind") - CLASSES, F.col("kind") + CLASSES)))
+    shortest = F.greatest(F.ceil(F.exp(F.col("other") * step) - 1e-6), F.ceil(least * F.col("size") - 1e-9))
+    kinds = kinds.where(F.col("size") - F.col("at") >= least / (1 + least) * (F.col("size") + shortest) - 1e-9)
+    kinds = kinds.withColumn("side", F.signum(F.col("kind") - F.col("other")).cast("int"))
+    kinds = kinds.withColumn("low", F.least("kind", "other")).withColumn("high", F.greatest("kind", "other"))
+    # Rows of a signature are together already, so places where no two sets meet go before anything is written.
+    here = Window.partitionBy("sign", "low", "high")
+    kinds = kinds.select("*", F.count("*").over(here).alias("sets"), F.min("side").over(here).alias("least"), F.max("side").over(here).alias("most"))
+    return kinds.where("sets > 1 AND least = -most").select(F.xxhash64("sign", "low", "high").alias("place"), "set", "size", "at", "side")
 
 
 def alike_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -106,8 +121,8 @@ def linked_sets(sets: DataFrame, least: float = LEAST) -> DataFrame:
     """(node, component): groups of the distinct ``sets`` (set, signs) that are linked by a similarity of ``least``.
 
     Groups are those of all links, but pairs within a group needn't all be made: in each round, the sets that meet
-    in a place are compared with one of them and grouped. Once few pairs are left between different groups,
-    or a round leaves over half of them, all that are left are compared.
+    in a place are compared with one of them, one with few signatures of its own, and grouped. Once few pairs are
+    left between different groups, or a round leaves over half of them, all that are left are compared.
     """
     places = save(meeting_places(sets, least), "signature_places")
     groups = sets.sparkSession.createDataFrame([], "node bigint, component bigint")
@@ -117,28 +132,30 @@ def linked_sets(sets: DataFrame, least: float = LEAST) -> DataFrame:
     fits = rest >= least / (1 + least) * (F.col("size") + F.col("other_size")) - 1e-9
     while True:
         known = places.drop("group").join(groups.withColumnRenamed("node", "set"), "set", "left")
-        known = known.select("place", "set", "size", "at", "own", F.coalesce("component", "set").alias("group"))
-        by_group = known.groupBy("place", "group").agg(F.count("*").alias("n"), F.max("own").alias("own"))
-        open_ = by_group.groupBy("place").agg(F.count("*").alias("groups"), F.max("own").alias("own"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
-        open_ = save(open_.where("groups > 1 AND own").select("place", "n", "same"), "open_places")
+        known = known.select("place", "set", "size", "at", "side", F.coalesce("component", "set").alias("group"))
+        by_group = known.groupBy("place", "group").agg(F.count("*").alias("n"), F.count_if(F.col("side") <= 0).alias("short"), F.count_if(F.col("side") >= 0).alias("long"))
+        # In places of one class all sets count as short and as long, so each pair counts twice.
+        twice = F.when(F.sum("short") + F.sum("long") > F.sum("n"), 2).otherwise(1)
+        between = F.sum("short") * F.sum("long") - F.sum(F.col("short") * F.col("long"))
+        open_ = by_group.groupBy("place").agg(F.sum("n").alias("n"), (between / twice).alias("pairs"))
+        open_ = save(open_.where("pairs > 0"), "open_places")
         places = save(known.join(open_.select("place"), "place", "left_semi"), "signature_places")
-        rows, left = open_.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2)).first()
+        rows, left = open_.agg(F.sum("n"), F.sum("pairs")).first()
         if not rows:
             return groups
         done = left <= FEW * rows or left > before / 2
+        others = places.where("side >= 0").select("place", *(F.col(c).alias(f"other_{c}") for c in ("set", "size", "at", "side", "group")))
         if done:
             # Groups meet first, then their members, so that no pair within a group is made.
-            meet = places.groupBy("place", "group").agg(F.max("own").alias("any_own"))
-            other = meet.select("place", F.col("group").alias("other_group"), F.col("any_own").alias("other_own"))
-            meet = meet.join(other, "place").where("group < other_group AND (any_own OR other_own)").select("place", "group", "other_group")
-            others = places.select("place", F.col("group").alias("other_group"), F.col("set").alias("other"), F.col("size").alias("other_size"), F.col("at").alias("other_at"), F.col("own").alias("other_own"))
-            pairs = places.join(meet, ["place", "group"]).join(others, ["place", "other_group"]).where("own OR other_own")
+            meet = places.where("side <= 0").select("place", "side", "group").distinct()
+            meet = meet.join(others.select("place", "other_group").distinct(), "place")
+            meet = meet.where("group < other_group OR (side < 0 AND group > other_group)").drop("side")
+            pairs = places.where("side <= 0").join(meet, ["place", "group"]).join(others, ["place", "other_group"])
         else:
-            one = F.min_by(F.struct("set", "size", "at", "group"), F.xxhash64("set", F.lit(turn)))
-            ones = places.where("own").groupBy("place").agg(one.alias("one"))
-            ones = ones.select("place", F.col("one.set").alias("other"), F.col("one.size").alias("other_size"), F.col("one.at").alias("other_at"), F.col("one.group").alias("other_group"))
-            pairs = places.join(ones, "place").where("group <> other_group")
-        pairs = pairs.where(fits).select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b"))
+            one = F.min_by(F.struct("set", "size", "at", "group"), F.struct("at", F.xxhash64("set", F.lit(turn))))
+            ones = places.where("side <= 0").groupBy("place").agg(one.alias("one")).select("place", "one.*")
+            pairs = ones.join(others, "place").where("group <> other_group")
+        pairs = pairs.where(fits).select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b"))
         found = save(alike_pairs(pairs, sets, least), "alike_sets")
         groups = components(found.union(groups)).select("node", "component")
         if done:

@@ -49,6 +49,14 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, least, few):
     assert {key: found.get(key, key) for key in sets} == groups_by_brute_force(sets, least)
 
 
+def test_copies_with_many_words_of_their_own_never_meet(spark):
+    sets = [(key, [*range(40), *range(100 * key, 100 * key + 10)]) for key in range(1, 61)]
+    near = [(key, [*range(9000, 9040), 100 * key]) for key in range(101, 104)]
+    places = spot_signatures.meeting_places(spark.createDataFrame(sets + near, SETS), 0.8)
+    meet = places.alias("a").join(places.alias("b"), "place").where("a.side = -b.side").selectExpr("least(a.set, b.set) AS one", "greatest(a.set, b.set) AS other")
+    assert sorted(map(tuple, meet.where("one < other").distinct().collect())) == [(101, 102), (101, 103), (102, 103)]
+
+
 def test_fingerprints_of_documents_and_their_edited_copies(spark):
     pick = random.Random(4)
     words = [f"{a}{b}" for a in "river stone lamp winter garden".split() for b in "abcdefghij"]
