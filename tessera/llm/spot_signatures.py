@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import components, read, running_total, save
+from tessera.llm.common import components, read, running_total, save, shuffle_width
 from tessera.operators.joins import lookup_join
 
 #: Very common words of English, German, French and Spanish.
@@ -173,11 +174,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     made = add_signatures(rows, "text", "signs").select("id", F.xxhash64("text").alias("mark"), F.xxhash64("signs").alias("set"), "signs")
     made = save(made, "signatures")
-    sets = save(made.groupBy("set").agg(F.first("signs").alias("signs"), F.min("id").alias("first")), "signature_sets")
+    # Every step below looks sets up by ``set``, so they are dealt out by it once and stay so on the executors' disks.
+    sets = made.groupBy("set").agg(F.first("signs").alias("signs"), F.min("id").alias("first"))
+    sets = sets.repartition(shuffle_width(sets), "set").persist(StorageLevel.DISK_ONLY)
     grouped = sets.select("set", "first").join(linked_sets(sets.select("set", "signs"), least).withColumnRenamed("node", "set"), "set", "left")
     grouped = grouped.select("set", "first", F.coalesce("component", "set").alias("group"))
     names = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
-    named = grouped.join(names, "group").select("set", "component_id")
+    named = save(grouped.join(names, "group").select("set", "component_id"), "named_sets")
+    sets.unpersist()
     return made.select("id", "mark", "set").join(named, "set").select(F.col("id").alias(id_col), "mark", "component_id")
 
 

@@ -57,6 +57,24 @@ def test_copies_with_many_words_of_their_own_never_meet(spark):
     assert sorted(map(tuple, meet.where("one < other").distinct().collect())) == [(101, 102), (101, 103), (102, 103)]
 
 
+def test_rounds_look_sets_up_without_shuffling_them(spark, monkeypatch):
+    compare, plans = spot_signatures.alike_pairs, []
+
+    def alike_pairs(pairs, sets, least):
+        plan = sets.groupBy("set").count()._jdf.queryExecution().executedPlan().toString()
+        plans.append(plan.partition("InMemoryRelation")[0])
+        return compare(pairs, sets, least)
+
+    monkeypatch.setattr(spot_signatures, "alike_pairs", alike_pairs)
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    text = " ".join(f"the word{i} other{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, text), (2, text + " the river stone"), (3, text), (3, text), (4, None), (None, "alone")], "doc_id bigint, text string")
+    found = spot_signatures.near_duplicates(docs).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 1), (2, 1), (3, 1), (3, 1), (4, 4), (None, None)]
+    assert plans and not any("Exchange" in plan for plan in plans)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
 def test_fingerprints_of_documents_and_their_edited_copies(spark):
     pick = random.Random(4)
     words = [f"{a}{b}" for a in "river stone lamp winter garden".split() for b in "abcdefghij"]
