@@ -1,7 +1,7 @@
 """Product-review jobs: rating statistics, text features, stand-in prediction metrics, SQL report.
 
 Every job keeps each ``review_id`` once (copies are identical rows). Text jobs
-tokenise with JVM expressions and aggregate in two levels, (review, term) then
+tokenise with JVM expressions and aggregate in two levels, within a review and then by
 term, so the terms of a hot product or a very long review never meet in one
 task's memory.
 """
@@ -240,16 +240,15 @@ GROUP BY bigram HAVING count(*) >= 5
 def review_bigram_counts(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
     """Word pairs occurring at least ``min_count`` times across all review texts."""
     r = unique_reviews(spark, data_dir, "review_text").where(F.col("review_text").isNotNull())
-    # Tokens are materialised once per review: the pair expression reads them by index.
-    per_review = (
-        r.select("review_id", tx.word_tokens("review_text").alias("tokens"))
-        .select("review_id", F.explode(tx.bigrams(F.col("tokens"))).alias("bigram"))
-        .groupBy("review_id", "bigram")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    # A review's pairs come sorted, so a pair counts the review where it differs from the one before it.
+    texts = r.groupBy("review_id").agg(F.collect_list("review_text").alias("texts"))
+    tokens = F.transform("texts", tx.word_tokens)
+    pairs = texts.select(F.sort_array(F.flatten(F.transform(tokens, tx.bigrams))).alias("pairs"))
+    marked = F.transform("pairs", lambda pair, i: F.struct(pair.alias("bigram"), (~pair.eqNullSafe(F.get("pairs", i - 1))).alias("first")))
     return (
-        per_review.groupBy("bigram")
-        .agg(F.sum("c").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("reviews"))
+        pairs.select(F.inline(marked))
+        .groupBy("bigram")
+        .agg(F.count(F.lit(1)).alias("occurrences"), F.count_if("first").alias("reviews"))
         .where(F.col("occurrences") >= min_count)
     )
 

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from conftest import DATA_ROOT
 from oracle import duck_rows, same_rows
@@ -67,3 +69,15 @@ def test_idf_weighting_reused_on_new_text(spark, sf001, tmp_path):
     new = spark.createDataFrame([(1, "fabric", 2), (1, "zzzunseen", 1)], "review_id bigint, term string, tf int")
     rows = {r.term: r for r in rv.apply_idf(new, weights).collect()}
     assert rows["zzzunseen"].df == 0 and rows["zzzunseen"].weight > 0
+
+
+def test_bigrams_are_shuffled_only_after_they_are_counted(spark, tmp_path):
+    # Made-up reviews: copies, one id with two texts, reviews without an id, and texts too short for a pair.
+    texts = [(1, "red hat, red HAT"), (1, "red hat, red HAT"), (2, "red hat"), (2, "a red hat"), (None, "red hat"), (None, "hat red hat")]
+    texts += [(3, "red"), (4, ""), (5, None)]
+    spark.createDataFrame(texts, "review_id bigint, review_text string").write.parquet(f"{tmp_path}/reviews.parquet")
+    found = rv.review_bigram_counts(spark, str(tmp_path), min_count=2)
+    assert sorted(map(tuple, found.collect())) == [("hat red", 2, 2), ("red hat", 6, 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert {re.sub(r"#\w+", "", keys) for keys in dealt if "bigram" in keys} == {"bigram"}
