op10_embedding_near_duplicates: build distance tables in one matrix product

Symptom: Most of the vector search's CPU time went into building distance tables and reading them, not into comparing vectors.
Evidence: Run alone over 51,282 vectors on one core, with a quarter of the lists searched and scaled up, look-ups took 46 s of about 57 s.
Fix: A table is now one single-precision matrix product plus the codes' own lengths, with a row for each code, so a look-up copies the distances of all queries in one piece. Parts that are the same for all codes are added once, and squares are compared without taking roots. Vectors that pass are still compared exactly.
Effect: at 0.6 GB of input CPU 408 -> 303 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5785 -> 2061 s, shuffle 12.92 -> 12.87 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 68 -> 23 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 0.6 GB of input CPU 346 -> 306 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -76,12 +76,17 @@ class Quantiser:
         return codes, np.sqrt(left)
 
     def lookup(self, queries: np.ndarray, nearest: int, codes: np.ndarray) -> np.ndarray:
-        """Distances from exact queries to the coded vectors of one list, summed from tables."""
-        rest = queries - self.centres[nearest]
-        total = np.zeros((len(queries), codes.shape[1]), np.float32)
+        """Squared distances from the coded vectors of one list (rows) to exact queries (columns), summed from tables.
+
+        Tables hold |code|^2 - 2 code * query, a row for each code; |query|^2 is the same for all codes and added once.
+        Single precision keeps sums right to about 1e-6.
+        """
+        rest = (queries - self.centres[nearest]).astype(np.float32)
+        total = np.repeat((rest * rest).sum(1)[None], codes.shape[1], axis=0)
         for p, book, code in zip(self.parts, self.books, codes):
-            total += distances(rest[:, p], book).astype(np.float32)[:, code]
-        return np.sqrt(total)
+            book = book.astype(np.float32)
+            total += ((book * book).sum(1)[:, None] - 2 * book @ rest[:, p].T)[code]
+        return total
 
     def probes(self, rows: np.ndarray, radius: float, reach: np.ndarray, exact: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each row's own list, and the pairs (row, list) that a search within ``radius`` visits.
@@ -179,7 +184,8 @@ def linked_vectors(vectors: DataFrame, cosine: float, lists: int | None = None,
                     # By the triangle inequality, neighbours lie about as far from the centroid.
                     low = away.searchsorted(asked_away[asked[0]] - radius - 1e-6)
                     high = away.searchsorted(asked_away[asked[-1]] + radius + 1e-6)
-                    query, hit = np.nonzero(coder.lookup(asking, nearest, codes[:, low:high]) <= radius + error[low:high] + 1e-3)
+                    bound = ((radius + error[low:high] + 1e-3) ** 2 + 1e-5).astype(np.float32)
+                    hit, query = np.nonzero(coder.lookup(asking, nearest, codes[:, low:high]) <= bound[:, None])
                     hit += low
                     near = np.concatenate([
                         np.einsum("ij,ij->i", asking[query[i : i + 65536]], rows[hit[i : i + 65536]]) >= cosine

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -297,3 +298,22 @@ def test_vectors_are_linked_as_by_brute_force(spark):
     links = (unit @ unit.T >= 0.9).sum(1) - 1
     assert [found[i].n_links for i in range(len(rows))] == links.tolist()
     assert all(found[1000 + i].n_links == 0 and found[1000 + i].kept for i in range(len(odd)))
+
+
+def test_table_lookups_equal_distances_to_coded_vectors():
+    pick = np.random.default_rng(8)
+    rows = quantised.unit_rows(pa.array(pick.normal(size=(600, 20)).tolist()))
+    coder = quantised.Quantiser(rows, 3)
+    held = rows[quantised.nearest_of(rows, coder.centres) == 1]
+    codes, _ = coder.encode(held, 1)
+    coded = coder.centres[1] + np.concatenate([book[code] for book, code in zip(coder.books, codes)], axis=1)
+    found = coder.lookup(rows, 1, codes)
+    assert found.shape == (len(held), len(rows)) and found.dtype == np.float32
+    assert np.abs(found - quantised.distances(coded, rows)).max() < 5e-6
+
+
+def test_vectors_of_one_direction_are_linked_at_the_highest_cosine(spark):
+    rows = np.random.default_rng(9).normal(size=(300, 16)).astype(np.float32)
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate([*rows, *(4 * rows)])], "vec_id bigint, embedding array<float>")
+    found = quantised.near_duplicates(table, cosine=1 - 1e-12).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (1, i % 300) for i in range(600)}
